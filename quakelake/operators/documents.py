@@ -31,6 +31,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer splits than the cluster has task
     slots (a single small file), so decoding runs on every core. Large inputs
     already arrive in many splits and pass through untouched."""
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
