@@ -1,0 +1,102 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement reads views named after the raw tables and computes the
+expected rows directly, independently of the Spark plans; the test suite
+compares the two as multisets of rows.
+"""
+
+from __future__ import annotations
+
+# One row per fetch run: attempts, final status, and the first answered attempt.
+FEED_WINDOW_SCAN = """
+SELECT fetch_run_id, any_value(feed) AS feed, any_value(window_start) AS window_start,
+       any_value(window_end) AS window_end, CAST(count(*) AS INTEGER) AS attempts,
+       arg_max(status, attempt) AS final_status,
+       coalesce(bool_or(status = 200), false) AS ok,
+       arg_min(response_id, attempt) FILTER (WHERE status = 200) AS ok_response_id
+FROM feed_responses GROUP BY fetch_run_id
+"""
+
+# Feed windows with no answered attempt at all.
+FETCH_FAILURE_WINDOWS = """
+SELECT feed, window_start, window_end, count(DISTINCT fetch_run_id) AS fetch_runs, count(*) AS attempts,
+       arg_max(status, (requested_at, response_id)) AS last_status, max(requested_at) AS last_requested_at
+FROM feed_responses GROUP BY feed, window_start, window_end
+HAVING NOT coalesce(bool_or(status = 200), false)
+"""
+
+# Integer arrival date per folder combination.
+INGEST_DATE = """
+SELECT partition_0, partition_1, partition_2, partition_3,
+       CASE WHEN regexp_full_match(partition_0 || partition_1 || partition_2, '[0-9]{8}')
+            THEN CAST(partition_0 || partition_1 || partition_2 AS INTEGER) END AS ingest_date,
+       count(*) AS rows
+FROM landing_lines GROUP BY ALL
+"""
+
+# Files, lines, bytes and arrival span per folder combination.
+LANDING_PARTITION_COUNTS = """
+SELECT partition_0, partition_1, partition_2, partition_3, count(DISTINCT file_path) AS files,
+       count(*) AS lines, sum(octet_length(encode(line)) + 1) AS bytes,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM landing_lines GROUP BY ALL
+"""
+
+# Lines whose folder levels give no arrival date.
+INVALID_PARTITION_ROWS = """
+SELECT DISTINCT ON (file_path, line_no) file_path, line_no, partition_0, partition_1, partition_2, partition_3
+FROM landing_lines
+WHERE partition_0 IS NULL OR partition_1 IS NULL OR partition_2 IS NULL
+   OR NOT regexp_full_match(partition_0 || partition_1 || partition_2, '[0-9]{8}')
+"""
+
+# Alerts of failed job runs matching an enabled rule, one per event.
+JOB_FAILURE_ALERT = """
+WITH ev AS (SELECT DISTINCT * FROM run_events WHERE source = 'job'),
+r AS (SELECT * FROM alarm_rules WHERE enabled AND source = 'job')
+SELECT DISTINCT ev.event_id, r.rule_id, ev.event_time,
+       substr(ev.resource_name, 1, 60) || ' - ' || coalesce(ev.environment, r.environment) AS subject,
+       'ALARM:' || chr(10) || ' ' || substr(ev.resource_name, 1, 60) || ' failed in '
+         || coalesce(ev.environment, r.environment) || '!' AS message,
+       r.topic
+FROM ev JOIN r ON ev.resource_name = r.resource_name AND ev.state = r.match_state
+"""
+
+# Failed crawls of watched crawlers.
+CRAWLER_FAILURE_ALERT = """
+WITH ev AS (SELECT DISTINCT * FROM run_events WHERE source = 'crawler'),
+r AS (SELECT * FROM alarm_rules WHERE enabled AND source = 'crawler')
+SELECT DISTINCT ev.event_id, r.rule_id, ev.run_id, ev.resource_name, ev.event_time, ev.message, r.topic
+FROM ev JOIN r ON ev.resource_name = r.resource_name AND ev.state = r.match_state
+"""
+
+# Minutes with errors reported by a function.
+INGEST_ERROR_ALARM = """
+WITH p AS (SELECT DISTINCT * FROM run_events WHERE source = 'function' AND metric = 'Errors')
+SELECT resource_name, time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE AS window_end,
+       sum(metric_value) AS errors
+FROM p GROUP BY ALL HAVING sum(metric_value) > 0
+"""
+
+# Daily failure picture per resource.
+FAILURES_PER_RESOURCE_DAILY = """
+WITH ev AS (SELECT DISTINCT * FROM run_events)
+SELECT resource_name, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+       count(DISTINCT run_id) FILTER (WHERE state IN ('FAILED', 'TIMEOUT', 'ERROR', 'Failed')) AS failed_runs,
+       coalesce(sum(metric_value) FILTER (WHERE metric = 'Errors'), 0) AS error_points,
+       count(*) AS events
+FROM ev GROUP BY ALL
+"""
+
+ORACLES = {
+    "feed_window_scan": FEED_WINDOW_SCAN,
+    "fetch_failure_windows": FETCH_FAILURE_WINDOWS,
+    "ingest_date": INGEST_DATE,
+    "landing_partition_counts": LANDING_PARTITION_COUNTS,
+    "invalid_partition_rows": INVALID_PARTITION_ROWS,
+    "job_failure_alert": JOB_FAILURE_ALERT,
+    "crawler_failure_alert": CRAWLER_FAILURE_ALERT,
+    "ingest_error_alarm": INGEST_ERROR_ALARM,
+    "failures_per_resource_daily": FAILURES_PER_RESOURCE_DAILY,
+}
