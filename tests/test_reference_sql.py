@@ -1,0 +1,35 @@
+"""Queries with reference SQL agree with DuckDB over the same tables."""
+
+import duckdb
+import pytest
+
+from quakelake.operators import feed_audits, landing, run_log
+from quakelake.reference_sql import ORACLES
+from tests.helpers import rows_of
+
+QUERIES = {
+    "feed_window_scan": feed_audits.feed_window_scan,
+    "fetch_failure_windows": feed_audits.fetch_failure_windows,
+    "ingest_date": landing.ingest_date,
+    "landing_partition_counts": landing.landing_partition_counts,
+    "invalid_partition_rows": landing.invalid_partition_rows,
+    "job_failure_alert": run_log.job_failure_alert,
+    "crawler_failure_alert": run_log.crawler_failure_alert,
+    "ingest_error_alarm": run_log.ingest_error_alarm,
+    "failures_per_resource_daily": run_log.failures_per_resource_daily,
+}
+
+TABLES = ("feed_responses", "landing_lines", "run_events", "alarm_rules")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, data_dir, folder, name):
+    root = f"{data_dir}/{folder}"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    expected = con.execute(ORACLES[name]).fetchall()
+    got = [tuple(r) for r in QUERIES[name](spark, root).collect()]
+    assert rows_of(got) == rows_of(expected)
