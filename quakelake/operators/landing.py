@@ -28,7 +28,7 @@ from quakelake.functions.json_values import (
 )
 from quakelake.functions.time_parts import ingest_date as ingest_date_of
 from quakelake.functions.time_parts import utc_date
-from quakelake.operators.documents import materialize
+from quakelake.operators.documents import materialize, spread
 from quakelake.sources.tables import landing_lines
 
 PARTITIONS = ("partition_0", "partition_1", "partition_2", "partition_3")
@@ -42,7 +42,7 @@ LATE_ARRIVAL_HOURS = 24
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``value`` (the line as a JSON object, null when it is not one) and ``parsed``."""
     value = F.try_parse_json(F.col("line"))
-    return lines.withColumn("value", F.when(is_object(value), value)).withColumn(
+    return spread(lines).withColumn("value", F.when(is_object(value), value)).withColumn(
         "parsed", F.col("value").isNotNull()
     )
 
