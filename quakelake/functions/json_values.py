@@ -147,8 +147,11 @@ def lax_double(x: Column) -> Column:
 
 
 def lax_double_array(x: Column) -> Column:
-    """Each element of array ``x`` read with :func:`lax_double`, order kept."""
-    return F.transform(as_array(x), lax_double)
+    """Array ``x`` read as doubles, order kept: numbers by value, numeric
+    strings by their decimal reading. One native cast of the whole array; use
+    it on arrays already checked with :func:`all_numeric` (or known numeric),
+    since the cast would also read a boolean as 1.0."""
+    return F.try_variant_get(x, "$", "array<double>")
 
 
 def all_numeric(x: Column) -> Column:

@@ -1,14 +1,14 @@
 """The ingest job: fetched feed documents to landed JSON lines.
 
-One pass over the responses, with no shuffle on the main path:
+No shuffle on the main path:
 
 1. decode each status-200 body and validate the document whole;
-2. write rejected documents, with stage and reason, to a quarantine table;
-3. flatten accepted documents to one record per feature, encode each as one
+2. flatten accepted documents to one record per feature, encode each as one
    JSON line (nulls kept) and assign delivery batches under the record and
    byte caps;
-4. append the lines under year/month/day/hour folders of the arrival time;
-5. write the number of records submitted per response.
+3. append the lines under year/month/day/hour folders of the arrival time;
+4. write rejected documents, with stage and reason, to a quarantine table,
+   and the number of records submitted per response.
 
 The same transformation serves batch and streaming inputs.
 """
@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 from quakelake.functions.time_parts import hour_folders
 from quakelake.operators.documents import (
     checked_documents,
-    delivery_counts_of,
     materialize,
     record_columns,
-    rejects_of,
     with_header,
 )
 from quakelake.operators.encode import KEEP_NULLS, MAX_BATCH_BYTES, MAX_BATCH_RECORDS, batch_of, batch_starts, line_bytes
@@ -88,11 +86,38 @@ def write_landing(records: DataFrame, landing_path: str) -> None:
     )
 
 
+def document_outcomes(responses: DataFrame) -> DataFrame:
+    """One small row per status-200 response: its verdict and the records it submits."""
+    docs = checked_documents(responses).select(
+        "response_id",
+        "feed",
+        "window_start",
+        "stage",
+        "reason",
+        "position",
+        "accepted",
+        F.when(F.col("accepted"), F.size("features")).cast("bigint").alias("records"),
+    )
+    return materialize(docs)
+
+
 def ingest(spark: SparkSession, responses: DataFrame, landing_path: str, quarantine_path: str, report_path: str) -> None:
-    """Run the ingest job over ``responses`` into the three given folders."""
-    rejects_of(responses).write.mode("append").parquet(quarantine_path)
-    delivery_counts_of(responses).write.mode("append").parquet(report_path)
+    """Run the ingest job over ``responses`` into the three given folders.
+
+    Two passes over the documents: one lands the lines, one writes the small
+    per-document outcomes, from which the quarantine rows and the submitted
+    counts are then split without touching the documents again.
+    """
     write_landing(landing_records(responses), landing_path)
+    outcomes_path = f"{report_path.rstrip('/')}.outcomes"
+    document_outcomes(responses).write.mode("overwrite").parquet(outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
+    outcomes.filter(~F.col("accepted")).select(
+        "response_id", "feed", "window_start", "stage", "reason", "position"
+    ).write.mode("append").parquet(quarantine_path)
+    outcomes.filter("accepted").select("response_id", "feed", "window_start", "records").write.mode(
+        "append"
+    ).parquet(report_path)
 
 
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
