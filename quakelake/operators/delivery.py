@@ -16,12 +16,25 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_RESENDS = 5
 
 DELIVERY_SCHEMA = "response_id long, position int, batch_no int, attempts int"
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Serialise functions of ``module_name`` (and its submodules) by value in
+    Python tasks, so workers run them without importing the package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(module_name)
+    if module is not None and module_name not in cloudpickle.list_registry_pickle_by_value():
+        cloudpickle.register_pickle_by_value(module)
+
+
 class DeliveryClient(Protocol):
     def put_record_batch(self, records: list[bytes]) -> dict: ...
 
@@ -59,7 +72,12 @@ def deliver(
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Send every batch of ``encoded_docs`` (rows with ``response_id``, ``lines``
-    and batch ``starts``) and return the attempts each record took."""
+    and batch ``starts``) and return the attempts each record took.
+
+    The library is shipped to the Python workers with the task itself, so
+    executors need no separate install of it.
+    """
+    ship_with_tasks("quakelake")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -74,7 +92,8 @@ def deliver(
                         out.append((response_id, lo + offset, batch_no, n))
             yield pd.DataFrame(out, columns=["response_id", "position", "batch_no", "attempts"])
 
-    return encoded_docs.select("response_id", "lines", "starts").mapInPandas(run, DELIVERY_SCHEMA)
+    docs = encoded_docs.filter(F.size("lines") > 0).select("response_id", "lines", "starts")
+    return docs.mapInPandas(run, DELIVERY_SCHEMA)
 
 
 class FolderDeliveryClient:
