@@ -97,22 +97,26 @@ def deliver(
 
 
 class FolderDeliveryClient:
-    """A delivery service that appends each batch as one file in a folder."""
+    """A delivery service that writes each batch as one file into a folder.
+
+    The folder may be any URI pyarrow understands (a shared file system,
+    HDFS, an object store), so batches sent from executors land in one place.
+    """
 
     def __init__(self, folder: str):
-        import os
         import uuid
 
-        self.folder = folder
+        from pyarrow import fs
+
+        uri = folder if "://" in folder else f"file://{folder}"
+        self.fs, self.path = fs.FileSystem.from_uri(uri)
+        self.fs.create_dir(self.path, recursive=True)
         self.prefix = uuid.uuid4().hex
         self.sent = 0
-        os.makedirs(folder, exist_ok=True)
 
     def put_record_batch(self, records: list[bytes]) -> dict:
-        import os
-
-        path = os.path.join(self.folder, f"{self.prefix}-{self.sent:08d}.jsonl")
-        with open(path, "wb") as out:
-            out.writelines(records)
+        name = f"{self.path}/{self.prefix}-{self.sent:08d}.jsonl"
+        with self.fs.open_output_stream(name) as out:
+            out.write(b"".join(records))
         self.sent += 1
         return {"FailedPutCount": 0, "RequestResponses": [{} for _ in records]}

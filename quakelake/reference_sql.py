@@ -11,7 +11,7 @@ from __future__ import annotations
 FEED_WINDOW_SCAN = """
 SELECT fetch_run_id, any_value(feed) AS feed, any_value(window_start) AS window_start,
        any_value(window_end) AS window_end, CAST(count(*) AS INTEGER) AS attempts,
-       arg_max(status, attempt) AS final_status,
+       arg_max_null(status, attempt) AS final_status,
        coalesce(bool_or(status = 200), false) AS ok,
        arg_min(response_id, attempt) FILTER (WHERE status = 200) AS ok_response_id
 FROM feed_responses GROUP BY fetch_run_id
@@ -20,7 +20,7 @@ FROM feed_responses GROUP BY fetch_run_id
 # Feed windows with no answered attempt at all.
 FETCH_FAILURE_WINDOWS = """
 SELECT feed, window_start, window_end, count(DISTINCT fetch_run_id) AS fetch_runs, count(*) AS attempts,
-       arg_max(status, (requested_at, response_id)) AS last_status, max(requested_at) AS last_requested_at
+       arg_max_null(status, (requested_at, response_id)) AS last_status, max(requested_at) AS last_requested_at
 FROM feed_responses GROUP BY feed, window_start, window_end
 HAVING NOT coalesce(bool_or(status = 200), false)
 """
@@ -89,7 +89,51 @@ SELECT resource_name, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
 FROM ev GROUP BY ALL
 """
 
+# One row per job or crawler run from its state events.
+RUN_STATE_TIMELINE = """
+WITH ev AS (SELECT DISTINCT * FROM run_events WHERE run_id IS NOT NULL)
+SELECT run_id, any_value(resource_name) AS resource_name, any_value(source) AS source,
+       any_value(environment) AS environment, min(event_time) AS started, max(event_time) AS ended,
+       arg_max_null(state, (event_time, event_id)) AS final_state,
+       coalesce(arg_max_null(state, (event_time, event_id))
+                IN ('SUCCEEDED', 'FAILED', 'TIMEOUT', 'STOPPED', 'ERROR', 'Succeeded', 'Failed'), false) AS finished,
+       epoch_us(max(event_time) - min(event_time)) / 1e6 AS duration_s,
+       count(*) AS events
+FROM ev GROUP BY run_id
+"""
+
+# Delay between the end of a window and its first document, per feed and day.
+FEED_FRESHNESS = """
+WITH runs AS (
+  SELECT fetch_run_id, any_value(feed) AS feed, any_value(window_end) AS window_end,
+         arg_min(requested_at, attempt) FILTER (WHERE status = 200) AS got
+  FROM feed_responses GROUP BY fetch_run_id HAVING bool_or(status = 200))
+SELECT feed, CAST(timezone('UTC', window_end) AS DATE) AS window_date, count(*) AS fetches,
+       max(epoch_us(got - window_end) / 1e6) AS max_delay_s,
+       count(*) FILTER (WHERE epoch_us(got - window_end) / 1e6 > 3600) AS late
+FROM runs GROUP BY ALL
+"""
+
+# JSON kind of each properties value of landed lines, per key and arrival day.
+SCHEMA_DRIFT_REPORT = """
+WITH l AS (
+  SELECT CAST(line AS JSON) AS j, arrival_ts FROM landing_lines
+  WHERE json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'),
+p AS (SELECT j -> '$.properties' AS p, arrival_ts FROM l WHERE json_type(j, '$.properties') = 'OBJECT'),
+kv AS (SELECT unnest(json_keys(p)) AS key, p, arrival_ts FROM p)
+SELECT key,
+       CASE json_type(p, '$."' || key || '"')
+         WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'fraction'
+         WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' END AS kind,
+       CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_date, count(*) AS rows
+FROM kv GROUP BY ALL
+"""
+
 ORACLES = {
+    "run_state_timeline": RUN_STATE_TIMELINE,
+    "feed_freshness": FEED_FRESHNESS,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT,
     "feed_window_scan": FEED_WINDOW_SCAN,
     "fetch_failure_windows": FETCH_FAILURE_WINDOWS,
     "ingest_date": INGEST_DATE,
