@@ -128,17 +128,20 @@ def load(spark: SparkSession, lines: DataFrame, destination: str, quarantine: st
     )
 
 
-def _run_into_scratch(spark: SparkSession, root: str, lines: DataFrame, purpose: str) -> DataFrame:
+def _run_into_scratch(
+    spark: SparkSession, root: str, lines: DataFrame, purpose: str, seed: bool = True
+) -> DataFrame:
     folder = scratch_dir(spark, purpose)
     destination = f"{folder}/warehouse"
-    seed_destination(spark, warehouse_current(spark, root), destination)
+    if seed:
+        seed_destination(spark, warehouse_current(spark, root), destination)
     load(spark, lines, destination, quarantine=f"{folder}/quarantine")
     return read_warehouse(spark, destination)
 
 
 def process_landing_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Run the daily load over all landed lines and return the destination table."""
-    return _run_into_scratch(spark, root, landing_lines(spark, root), "process_landing_to_warehouse")
+    """Run the daily load over all landed lines into a fresh destination and return it."""
+    return _run_into_scratch(spark, root, landing_lines(spark, root), "process_landing_to_warehouse", seed=False)
 
 
 def truncate_load(spark: SparkSession, root: str) -> DataFrame:
