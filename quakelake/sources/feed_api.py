@@ -10,8 +10,8 @@ seconds. A window that never answers 200 is still reported, with its last
 status, so failed windows stay visible downstream.
 
 The transport is injected: option ``transport`` names a callable
-``"package.module:factory"`` that the executor imports and calls with the
-reader options; the object it returns has ``get(url, timeout) -> (status,
+``"package.module:factory"``, resolved when the query is planned and called
+on the executor with the reader options; the object it returns has ``get(url, timeout) -> (status,
 body)``. The default uses the standard library's HTTP client.
 
 Rows: ``feed, window_start, window_end, url, status, attempts, body``.
@@ -60,12 +60,14 @@ class HttpTransport:
             return err.code, None
 
 
-def make_transport(options: dict):
+def transport_factory(options: dict):
+    """The callable named by option ``transport``, resolved where the query is
+    planned and shipped to the executors with the reader."""
     spec = options.get("transport")
     if not spec:
-        return HttpTransport(options)
+        return HttpTransport
     module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)(options)
+    return getattr(importlib.import_module(module), name)
 
 
 class WindowPartition(InputPartition):
@@ -94,6 +96,7 @@ def fetch_window(transport, url: str, attempts: int, min_wait: float, max_wait:
 class FeedWindowReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
+        self.make_transport = transport_factory(options)
 
     def partitions(self):
         start, end = _instant(self.options["start"]), _instant(self.options["end"])
@@ -107,7 +110,7 @@ class FeedWindowReader(DataSourceReader):
 
     def read(self, partition: WindowPartition):
         o = self.options
-        transport = make_transport(o)
+        transport = self.make_transport(o)
         fmt = "%Y-%m-%dT%H:%M:%S"
         for start_text, end_text in partition.windows:
             start, end = _instant(start_text), _instant(end_text)
