@@ -9,9 +9,9 @@ retried after an exponential wait between ``min_wait`` and ``max_wait``
 seconds. A window that never answers 200 is still reported, with its last
 status, so failed windows stay visible downstream.
 
-The transport is injected: option ``transport`` names a callable
-``"package.module:factory"``, resolved when the query is planned and called
-on the executor with the reader options; the object it returns has ``get(url, timeout) -> (status,
+The transport is injected, either at registration or through option
+``transport`` naming a callable ``"package.module:factory"``; it is called on
+the executor with the reader options; the object it returns has ``get(url, timeout) -> (status,
 body)``. The default uses the standard library's HTTP client.
 
 Rows: ``feed, window_start, window_end, url, status, attempts, body``.
@@ -94,9 +94,9 @@ def fetch_window(transport, url: str, attempts: int, min_wait: float, max_wait:
 
 
 class FeedWindowReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, make_transport=None):
         self.options = options
-        self.make_transport = transport_factory(options)
+        self.make_transport = make_transport or transport_factory(options)
 
     def partitions(self):
         start, end = _instant(self.options["start"]), _instant(self.options["end"])
@@ -129,6 +129,9 @@ class FeedWindowReader(DataSourceReader):
 class FeedWindowSource(DataSource):
     """Data source ``feed_windows``: one row per fetched feed window."""
 
+    # Transport factory fixed at registration; None means option ``transport``.
+    transport = None
+
     @classmethod
     def name(cls) -> str:
         return "feed_windows"
@@ -137,12 +140,21 @@ class FeedWindowSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> FeedWindowReader:
-        return FeedWindowReader(dict(self.options))
+        factory = type(self).transport
+        return FeedWindowReader(dict(self.options), factory)
+
 
+def register(spark, transport=None) -> None:
+    """Make ``spark.read.format("feed_windows")`` available in this session.
 
-def register(spark) -> None:
-    """Make ``spark.read.format("feed_windows")`` available in this session."""
+    ``transport``, when given, is a factory called with the reader options on
+    the executors; it travels with the source, so the workers need not be
+    able to import the code that defines it.
+    """
     from quakelake.operators.delivery import ship_with_tasks
 
     ship_with_tasks("quakelake")
-    spark.dataSource.register(FeedWindowSource)
+    source = FeedWindowSource
+    if transport is not None:
+        source = type("FeedWindowSource", (FeedWindowSource,), {"transport": staticmethod(transport)})
+    spark.dataSource.register(source)
