@@ -245,3 +245,36 @@ def feed_coverage_gaps(
         "feed", F.explode(F.sequence("window_start", F.col("window_end") - hour, hour)).alias("hour_start")
     )
     return grid.join(covered, ["feed", "hour_start"], "left_anti")
+
+
+# DuckDB statement of the rows: One row per fetch run: attempts, final status, and the first answered attempt.
+FETCH_RUN_SUMMARY_SQL = """
+SELECT fetch_run_id, any_value(feed) AS feed, any_value(window_start) AS window_start,
+       any_value(window_end) AS window_end, CAST(count(*) AS INTEGER) AS attempts,
+       arg_max_null(status, attempt) AS final_status,
+       coalesce(bool_or(status = 200), false) AS ok,
+       arg_min(response_id, attempt) FILTER (WHERE status = 200) AS ok_response_id
+FROM feed_responses GROUP BY fetch_run_id
+"""
+
+
+# DuckDB statement of the rows: Feed windows with no answered attempt at all.
+UNANSWERED_WINDOWS_SQL = """
+SELECT feed, window_start, window_end, count(DISTINCT fetch_run_id) AS fetch_runs, count(*) AS attempts,
+       arg_max_null(status, (requested_at, response_id)) AS last_status, max(requested_at) AS last_requested_at
+FROM feed_responses GROUP BY feed, window_start, window_end
+HAVING NOT coalesce(bool_or(status = 200), false)
+"""
+
+
+# DuckDB statement of the rows: Delay between the end of a window and its first document, per feed and day.
+FETCH_DELAY_BY_DAY_SQL = """
+WITH runs AS (
+  SELECT fetch_run_id, any_value(feed) AS feed, any_value(window_end) AS window_end,
+         arg_min(requested_at, attempt) FILTER (WHERE status = 200) AS got
+  FROM feed_responses GROUP BY fetch_run_id HAVING bool_or(status = 200))
+SELECT feed, CAST(timezone('UTC', window_end) AS DATE) AS window_date, count(*) AS fetches,
+       max(epoch_us(got - window_end) / 1e6) AS max_delay_s,
+       count(*) FILTER (WHERE epoch_us(got - window_end) / 1e6 > 3600) AS late
+FROM runs GROUP BY ALL
+"""

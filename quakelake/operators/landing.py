@@ -266,3 +266,48 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("key", kind(F.col("v")).alias("kind"), utc_date(F.col("arrival_ts")).alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# DuckDB statement of the rows: Integer arrival date per folder combination.
+ARRIVAL_DATE_BY_FOLDER_SQL = """
+SELECT partition_0, partition_1, partition_2, partition_3,
+       CASE WHEN regexp_full_match(partition_0 || partition_1 || partition_2, '[0-9]{8}')
+            THEN CAST(partition_0 || partition_1 || partition_2 AS INTEGER) END AS ingest_date,
+       count(*) AS rows
+FROM landing_lines GROUP BY ALL
+"""
+
+
+# DuckDB statement of the rows: Files, lines, bytes and arrival span per folder combination.
+FOLDER_SUMMARY_SQL = """
+SELECT partition_0, partition_1, partition_2, partition_3, count(DISTINCT file_path) AS files,
+       count(*) AS lines, sum(octet_length(encode(line)) + 1) AS bytes,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM landing_lines GROUP BY ALL
+"""
+
+
+# DuckDB statement of the rows: Lines whose folder levels give no arrival date.
+UNDATED_LINES_SQL = """
+SELECT DISTINCT ON (file_path, line_no) file_path, line_no, partition_0, partition_1, partition_2, partition_3
+FROM landing_lines
+WHERE partition_0 IS NULL OR partition_1 IS NULL OR partition_2 IS NULL
+   OR NOT regexp_full_match(partition_0 || partition_1 || partition_2, '[0-9]{8}')
+"""
+
+
+# DuckDB statement of the rows: JSON kind of each properties value of landed lines, per key and arrival day.
+PROPERTY_KINDS_BY_DAY_SQL = """
+WITH l AS (
+  SELECT CAST(line AS JSON) AS j, arrival_ts FROM landing_lines
+  WHERE json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'),
+p AS (SELECT j -> '$.properties' AS p, arrival_ts FROM l WHERE json_type(j, '$.properties') = 'OBJECT'),
+kv AS (SELECT unnest(json_keys(p)) AS key, p, arrival_ts FROM p)
+SELECT key,
+       CASE json_type(p, '$."' || key || '"')
+         WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'fraction'
+         WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' END AS kind,
+       CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_date, count(*) AS rows
+FROM kv GROUP BY ALL
+"""

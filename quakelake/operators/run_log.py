@@ -232,3 +232,60 @@ def state_changes(evaluated: DataFrame) -> DataFrame:
 def alarm_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Alarm state transitions, which are what notifications are sent on."""
     return state_changes(evaluate_rules(run_events(spark, root), alarm_rules(spark, root)))
+
+
+# DuckDB statement of the rows: Alerts of failed job runs matching an enabled rule, one per event.
+JOB_ALERT_ROWS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_events WHERE source = 'job'),
+r AS (SELECT * FROM alarm_rules WHERE enabled AND source = 'job')
+SELECT DISTINCT ev.event_id, r.rule_id, ev.event_time,
+       substr(ev.resource_name, 1, 60) || ' - ' || coalesce(ev.environment, r.environment) AS subject,
+       'ALARM:' || chr(10) || ' ' || substr(ev.resource_name, 1, 60) || ' failed in '
+         || coalesce(ev.environment, r.environment) || '!' AS message,
+       r.topic
+FROM ev JOIN r ON ev.resource_name = r.resource_name AND ev.state = r.match_state
+"""
+
+
+# DuckDB statement of the rows: Failed crawls of watched crawlers.
+CRAWLER_ALERT_ROWS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_events WHERE source = 'crawler'),
+r AS (SELECT * FROM alarm_rules WHERE enabled AND source = 'crawler')
+SELECT DISTINCT ev.event_id, r.rule_id, ev.run_id, ev.resource_name, ev.event_time, ev.message, r.topic
+FROM ev JOIN r ON ev.resource_name = r.resource_name AND ev.state = r.match_state
+"""
+
+
+# DuckDB statement of the rows: Minutes with errors reported by a function.
+ERROR_MINUTES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM run_events WHERE source = 'function' AND metric = 'Errors')
+SELECT resource_name, time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE AS window_end,
+       sum(metric_value) AS errors
+FROM p GROUP BY ALL HAVING sum(metric_value) > 0
+"""
+
+
+# DuckDB statement of the rows: Daily failure picture per resource.
+DAILY_FAILURES_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_events)
+SELECT resource_name, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+       count(DISTINCT run_id) FILTER (WHERE state IN ('FAILED', 'TIMEOUT', 'ERROR', 'Failed')) AS failed_runs,
+       coalesce(sum(metric_value) FILTER (WHERE metric = 'Errors'), 0) AS error_points,
+       count(*) AS events
+FROM ev GROUP BY ALL
+"""
+
+
+# DuckDB statement of the rows: One row per job or crawler run from its state events.
+RUN_TIMELINE_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_events WHERE run_id IS NOT NULL)
+SELECT run_id, any_value(resource_name) AS resource_name, any_value(source) AS source,
+       any_value(environment) AS environment, min(event_time) AS started, max(event_time) AS ended,
+       arg_max_null(state, (event_time, event_id)) AS final_state,
+       coalesce(arg_max_null(state, (event_time, event_id))
+                IN ('SUCCEEDED', 'FAILED', 'TIMEOUT', 'STOPPED', 'ERROR', 'Succeeded', 'Failed'), false) AS finished,
+       epoch_us(max(event_time) - min(event_time)) / 1e6 AS duration_s,
+       count(*) AS events
+FROM ev GROUP BY run_id
+"""

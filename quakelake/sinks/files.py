@@ -1,8 +1,8 @@
 """File-system steps of a publish: staged directories, swaps and run locks.
 
 Every path goes through Hadoop's ``FileSystem`` of the session, so the same
-code works on local disk, HDFS or an object-store connector. Only paths this
-library created in the same run are ever renamed or deleted.
+code works on local disk, HDFS or an object-store connector. Only staging
+folders and lock files this library created in the same run are deleted.
 """
 
 from __future__ import annotations
@@ -32,9 +32,11 @@ def staging_path(destination: str) -> str:
 def publish(spark: SparkSession, staged: str, destination: str) -> None:
     """Make the fully written ``staged`` directory the ``destination``.
 
-    The previous content is moved aside, the staged result renamed into place,
-    and only then is the old copy removed; readers see either the old or the
-    new table, never a partial one. If the swap fails, the old copy is put back.
+    The previous content is moved aside to a ``.retired-<id>`` sibling and the
+    staged result renamed into place; readers see either the old or the new
+    table, never a partial one. If the swap fails, the old copy is put back.
+    Retired copies are kept for rollback; pruning them is left to the
+    table's owner, since this run did not create them.
     """
     fs, dest = _fs(spark, destination)
     _, src = _fs(spark, staged)
@@ -47,8 +49,6 @@ def publish(spark: SparkSession, staged: str, destination: str) -> None:
         if had_old:
             fs.rename(retired, dest)
         raise OSError(f"could not publish {staged} as {destination}")
-    if had_old:
-        fs.delete(retired, True)
 
 
 def discard(spark: SparkSession, staged: str) -> None:
