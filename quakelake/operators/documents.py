@@ -21,6 +21,9 @@ RESPONSE_COLUMNS = ("response_id", "fetch_run_id", "feed", "window_start", "wind
 
 OK_STATUS = 200
 
+# Pieces per task slot when a small input is spread over the cluster.
+SPREAD_FACTOR = 4
+
 
 def fetched_bodies(responses: DataFrame) -> DataFrame:
     """Answered attempts (status 200) whose body should hold a document."""
@@ -35,7 +38,9 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        # Several pieces per slot, so one very large document does not hold
+        # back a whole slot's share of the input.
+        return df.repartition(slots * SPREAD_FACTOR)
     return df
 
 

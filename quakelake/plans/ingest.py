@@ -19,13 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.functions.time_parts import hour_folders
-from quakelake.operators.documents import (
-    checked_documents,
-    materialize,
-    record_columns,
-    with_header,
-)
-from quakelake.operators.encode import KEEP_NULLS, MAX_BATCH_BYTES, MAX_BATCH_RECORDS, batch_of, batch_starts, line_bytes
+from quakelake.operators.documents import checked_documents, materialize
+from quakelake.operators.encode import MAX_BATCH_BYTES, MAX_BATCH_RECORDS, batch_of, encoded_documents
 from quakelake.session import scratch_dir
 from quakelake.sources import landing_files
 from quakelake.sources.tables import feed_responses
@@ -34,56 +29,51 @@ PARTITIONS = landing_files.PARTITIONS
 RECORD_FIELDS = ("generated", "properties", "geometry_type", "geometry_coordinates", "bbox")
 
 
-def landed_record(record: Column, response_id: Column, position: Column) -> Column:
-    """The landed JSON line: the five record fields, then the lineage keys
-    ``response_id`` and ``position`` that trace it to its fetch."""
-    fields = [record[name].alias(name) for name in RECORD_FIELDS]
-    return F.to_json(F.struct(*fields, response_id.alias("response_id"), position.alias("position")), KEEP_NULLS)
+def landed_line(payload: Column, response_id: Column, position: Column) -> Column:
+    """The landed JSON line: the encoded record's five fields, then the lineage
+    keys ``response_id`` and ``position`` that trace it to its fetch, spliced in
+    before the closing brace (the record encoding always ends with '}')."""
+    return F.concat(
+        F.left(payload, F.length(payload) - 1),
+        F.lit(',"response_id":'),
+        response_id.cast("string"),
+        F.lit(',"position":'),
+        position.cast("string"),
+        F.lit("}"),
+    )
 
 
 def landing_records(
     responses: DataFrame, max_records: int = MAX_BATCH_RECORDS, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """One row per record of accepted documents: lineage, typed record,
-    landed line, delivery batch and the four arrival folders."""
-    docs = with_header(checked_documents(responses))
-    docs = materialize(
-        docs.select(
-            "response_id",
-            "requested_at",
-            F.transform(
-                F.when(F.col("accepted"), F.col("features")),
-                lambda f: F.struct(*record_columns(f, F.col("generated"), F.col("bbox"))),
-            ).alias("records"),
-        ),
-        F.col("records").isNotNull(),
-    )
-    docs = docs.withColumn(
-        "payload_bytes",
-        F.transform("records", lambda r: line_bytes(F.to_json(r, KEEP_NULLS))),
-    )
-    docs = materialize(docs.withColumn("starts", batch_starts(F.col("payload_bytes"), max_records, max_bytes)))
+    """One row per record of accepted documents: lineage, landed line, delivery
+    batch and the four arrival folders. Built on the encoded documents, so each
+    record is serialised once."""
+    docs = encoded_documents(responses, max_records=max_records, max_bytes=max_bytes)
     rows = docs.select(
         "response_id",
         "requested_at",
         "starts",
-        F.posexplode(F.arrays_zip("records", "payload_bytes")).alias("position", "rec"),
+        F.posexplode("lines").alias("position", "payload"),
     )
     return rows.select(
         "response_id",
         "position",
-        *[F.col("rec.records")[name].alias(name) for name in RECORD_FIELDS],
-        landed_record(F.col("rec.records"), F.col("response_id"), F.col("position")).alias("line"),
+        landed_line(F.col("payload"), F.col("response_id"), F.col("position")).alias("line"),
         batch_of(F.col("position"), F.col("starts")).alias("batch_no"),
         *hour_folders(F.col("requested_at")),
     )
 
 
 def write_landing(records: DataFrame, landing_path: str) -> None:
-    """Append landed lines under partition_0..3 folders; existing folders keep their files."""
-    records.select(F.col("line").alias("value"), *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).text(
-        landing_path
-    )
+    """Append landed lines under partition_0..3 folders; existing folders keep their files.
+
+    Rows are rebalanced on the folder levels first, so each folder is written
+    by few tasks (few, large files) while adaptive execution still splits a
+    hot arrival hour over several writers.
+    """
+    lines = records.select(F.col("line").alias("value"), *PARTITIONS)
+    lines.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).text(landing_path)
 
 
 def document_outcomes(responses: DataFrame) -> DataFrame:
