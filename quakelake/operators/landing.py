@@ -311,3 +311,76 @@ SELECT key,
        CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_date, count(*) AS rows
 FROM kv GROUP BY ALL
 """
+
+
+# DuckDB statement of the rows: lines read, parsed and kept by the load.
+LOAD_COUNTS_SQL = """
+WITH l AS (
+  SELECT line, partition_0, partition_1, partition_2, partition_3,
+         coalesce(json_valid(line) AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT', false) AS parsed
+  FROM landing_lines),
+k AS (
+  SELECT DISTINCT TRY_CAST(line AS JSON) -> '$.generated' AS g, TRY_CAST(line AS JSON) -> '$.properties' AS p,
+         TRY_CAST(line AS JSON) ->> '$.geometry_type' AS t, TRY_CAST(line AS JSON) -> '$.geometry_coordinates' AS c,
+         TRY_CAST(line AS JSON) -> '$.bbox' AS b, partition_0, partition_1, partition_2, partition_3
+  FROM l WHERE parsed)
+SELECT (SELECT count(*) FROM l) AS source_rows, (SELECT count(*) FROM l WHERE parsed) AS parsed_rows,
+       (SELECT count(*) FROM k) AS output_rows
+"""
+
+# DuckDB statement of the rows: landed, unparseable, kept and removed lines per folder.
+REPEATS_BY_FOLDER_SQL = """
+WITH l AS (
+  SELECT line, partition_0, partition_1, partition_2, partition_3,
+         coalesce(json_valid(line) AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT', false) AS parsed
+  FROM landing_lines),
+k AS (
+  SELECT partition_0, partition_1, partition_2, partition_3, count(*) AS kept FROM (
+    SELECT DISTINCT TRY_CAST(line AS JSON) -> '$.generated' AS g, TRY_CAST(line AS JSON) -> '$.properties' AS p,
+           TRY_CAST(line AS JSON) ->> '$.geometry_type' AS t, TRY_CAST(line AS JSON) -> '$.geometry_coordinates' AS c,
+           TRY_CAST(line AS JSON) -> '$.bbox' AS b, partition_0, partition_1, partition_2, partition_3
+    FROM l WHERE parsed) GROUP BY ALL),
+a AS (
+  SELECT partition_0, partition_1, partition_2, partition_3, count(*) AS landed,
+         count(*) FILTER (WHERE NOT parsed) AS unparseable
+  FROM l GROUP BY ALL)
+SELECT a.partition_0, a.partition_1, a.partition_2, a.partition_3, landed, unparseable,
+       coalesce(kept, 0) AS kept, landed - unparseable - coalesce(kept, 0) AS removed
+FROM a LEFT JOIN k ON a.partition_0 IS NOT DISTINCT FROM k.partition_0
+  AND a.partition_1 IS NOT DISTINCT FROM k.partition_1 AND a.partition_2 IS NOT DISTINCT FROM k.partition_2
+  AND a.partition_3 IS NOT DISTINCT FROM k.partition_3
+"""
+
+# DuckDB statement of the rows: lines, lines without a time, late lines and largest lag per arrival day.
+LATE_LINES_BY_DAY_SQL = """
+WITH l AS (
+  SELECT TRY_CAST(line AS JSON) AS j, arrival_ts FROM landing_lines
+  WHERE json_valid(line) AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT'),
+t AS (
+  SELECT arrival_ts,
+         CASE WHEN json_type(j, '$.properties') = 'OBJECT'
+               AND json_type(j, '$.properties.time') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(j ->> '$.properties.time' AS DOUBLE) END AS time_ms
+  FROM l)
+SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_date, count(*) AS lines,
+       count(*) FILTER (WHERE time_ms IS NULL) AS no_time,
+       count(*) FILTER (WHERE (epoch_us(arrival_ts) / 1000.0 - time_ms) / 3600000.0 > 24) AS late,
+       max((epoch_us(arrival_ts) / 1000.0 - time_ms) / 3600000.0) AS max_lag_hours
+FROM t GROUP BY ALL
+"""
+
+# DuckDB statement of the rows: load rows and distinct event codes per arrival date.
+LOAD_ROWS_BY_DATE_SQL = """
+WITH l AS (
+  SELECT line, partition_0, partition_1, partition_2, partition_3 FROM landing_lines
+  WHERE json_valid(line) AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT'),
+k AS (
+  SELECT DISTINCT TRY_CAST(line AS JSON) -> '$.generated' AS g, TRY_CAST(line AS JSON) -> '$.properties' AS p,
+         TRY_CAST(line AS JSON) ->> '$.geometry_type' AS t, TRY_CAST(line AS JSON) -> '$.geometry_coordinates' AS c,
+         TRY_CAST(line AS JSON) -> '$.bbox' AS b, partition_0, partition_1, partition_2, partition_3
+  FROM l)
+SELECT CASE WHEN regexp_full_match(partition_0 || partition_1 || partition_2, '[0-9]{8}')
+            THEN CAST(partition_0 || partition_1 || partition_2 AS INTEGER) END AS ingest_date,
+       count(*) AS rows, count(DISTINCT p ->> '$.code') AS events
+FROM k GROUP BY ALL
+"""

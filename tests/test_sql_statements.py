@@ -7,6 +7,10 @@ from quakelake.operators import feed_audits, landing, run_log
 from tests.helpers import rows_of
 
 QUERIES = {
+    "row_count": (landing.row_count, landing.LOAD_COUNTS_SQL),
+    "duplicate_delivery_audit": (landing.duplicate_delivery_audit, landing.REPEATS_BY_FOLDER_SQL),
+    "late_arrival_report": (landing.late_arrival_report, landing.LATE_LINES_BY_DAY_SQL),
+    "rows_per_ingest_date": (landing.rows_per_ingest_date, landing.LOAD_ROWS_BY_DATE_SQL),
     "feed_window_scan": (feed_audits.feed_window_scan, feed_audits.FETCH_RUN_SUMMARY_SQL),
     "fetch_failure_windows": (feed_audits.fetch_failure_windows, feed_audits.UNANSWERED_WINDOWS_SQL),
     "feed_freshness": (feed_audits.feed_freshness, feed_audits.FETCH_DELAY_BY_DAY_SQL),
