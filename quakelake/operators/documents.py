@@ -21,8 +21,9 @@ RESPONSE_COLUMNS = ("response_id", "fetch_run_id", "feed", "window_start", "wind
 
 OK_STATUS = 200
 
-# Pieces per task slot when a small input is spread over the cluster.
-SPREAD_FACTOR = 4
+# Pieces per task slot when a small input is spread over the cluster; more
+# pieces even out very large documents but add task overhead.
+SPREAD_FACTOR = 1
 
 
 def fetched_bodies(responses: DataFrame) -> DataFrame:
@@ -38,8 +39,6 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        # Several pieces per slot, so one very large document does not hold
-        # back a whole slot's share of the input.
         return df.repartition(slots * SPREAD_FACTOR)
     return df
 
