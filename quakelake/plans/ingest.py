@@ -68,12 +68,12 @@ def landing_records(
 def write_landing(records: DataFrame, landing_path: str) -> None:
     """Append landed lines under partition_0..3 folders; existing folders keep their files.
 
-    Rows are rebalanced on the folder levels first, so each folder is written
-    by few tasks (few, large files) while adaptive execution still splits a
-    hot arrival hour over several writers.
+    An hourly run lands one folder, written by every task in parallel with no
+    shuffle; a backfill spanning many hours leaves small files per task and
+    folder, which ``plans.compaction`` rewrites into a few large ones.
     """
     lines = records.select(F.col("line").alias("value"), *PARTITIONS)
-    lines.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).text(landing_path)
+    lines.write.mode("append").partitionBy(*PARTITIONS).text(landing_path)
 
 
 def document_outcomes(responses: DataFrame) -> DataFrame:
