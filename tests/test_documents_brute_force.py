@@ -150,3 +150,51 @@ def test_verdicts_and_records(spark, data_dir, folder):
         for pos, rec in records(body)
     }
     assert got_records == want_records
+
+
+HEADER = ("generated", "url", "title", "status", "api", "count")
+
+
+def text_of(v):
+    if isinstance(v, str):
+        return v
+    if isinstance(v, int) and not isinstance(v, bool):
+        return str(v)
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_fields_and_features(spark, data_dir, folder):
+    table = spark.read.parquet(f"{data_dir}/{folder}/feed_responses.parquet")
+    bodies = {r.response_id: r.body for r in table.filter("status = 200").select("response_id", "body").collect()}
+    want_meta = {}
+    for rid, body in bodies.items():
+        doc = decode(body)
+        if doc is None or not isinstance(doc.get("metadata"), dict):
+            continue
+        m = doc["metadata"]
+        extra = sorted(k for k in m if k not in HEADER)
+        want_meta[rid] = (
+            lax_int(m.get("generated")) if m.get("generated") is not None else None,
+            text_of(m.get("url")),
+            text_of(m.get("title")),
+            lax_int(m.get("status")) if m.get("status") is not None else None,
+            text_of(m.get("api")),
+            lax_int(m.get("count")) if m.get("count") is not None else None,
+            ",".join(extra) if extra else None,
+        )
+    got_meta = {r[0]: tuple(r[1:]) for r in D.metadata_extract(spark, f"{data_dir}/{folder}").collect()}
+    assert got_meta == want_meta
+
+    want_feats = {}
+    for rid, body in bodies.items():
+        if verdict(body) != (None, None, None):
+            continue
+        feats = decode(body)["features"]
+        for pos, f in enumerate(feats):
+            want_feats[(rid, pos)] = (text_of(f.get("id")), text_of(f.get("type")), len(feats))
+    got_feats = {
+        (r.response_id, r.position): (r.feature_id, r.feature_type, r.feature_count)
+        for r in D.explode_features(spark, f"{data_dir}/{folder}").collect()
+    }
+    assert got_feats == want_feats
