@@ -72,9 +72,6 @@ def is_array(x: Column) -> Column:
     return as_array(x).isNotNull()
 
 
-def is_json_null(x: Column) -> Column:
-    """True when ``x`` is present and JSON null (false when absent)."""
-    return F.coalesce(F.is_variant_null(x), F.lit(False))
 
 
 def is_absent_or_null(x: Column) -> Column:
@@ -137,13 +134,6 @@ def lax_text(x: Column) -> Column:
     return F.when(is_string_or_number(x), F.try_variant_get(x, "$", "string"))
 
 
-def lax_double(x: Column) -> Column:
-    """Double reading of a number or decimal string ``x``; else null."""
-    k = kind(x)
-    text = F.when(k == "string", F.try_variant_get(x, "$", "string"))
-    return F.when(k.isin("integer", "fraction"), F.try_variant_get(x, "$", "double")).otherwise(
-        F.when(F.regexp_like(text, F.lit(DECIMAL_TEXT)), text.try_cast("double"))
-    )
 
 
 def lax_double_array(x: Column) -> Column:
@@ -158,8 +148,3 @@ def all_numeric(x: Column) -> Column:
     """True when ``x`` is an array whose elements are all numbers or decimal strings."""
     arr = as_array(x)
     return F.coalesce(arr.isNotNull() & F.forall(arr, is_number_or_decimal_text), F.lit(False))
-
-
-def object_json(x: Column) -> Column:
-    """``x`` as JSON text when it is an object; null when absent, null or another kind."""
-    return F.when(is_object(x), F.to_json(x))

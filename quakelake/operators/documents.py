@@ -92,22 +92,6 @@ def accepted_documents(responses: DataFrame) -> DataFrame:
     return materialize(checked_documents(responses), F.col("accepted"))
 
 
-def features_of(docs: DataFrame, *carry: str) -> DataFrame:
-    """One row per feature of ``docs`` in array order: ``position`` from 0 and
-    ``feature`` (a variant), plus the columns named in ``carry``."""
-    return docs.select(*carry, F.posexplode("features").alias("position", "feature"))
-
-
-def accepted_features(responses: DataFrame, *carry: str) -> DataFrame:
-    """Features of accepted documents. The acceptance test is folded into the
-    generator (a rejected document explodes nothing), so the verdict is
-    computed once per document rather than again in a pushed-down filter."""
-    docs = checked_documents(responses)
-    return docs.select(
-        *carry, F.posexplode(F.when(F.col("accepted"), F.col("features"))).alias("position", "feature")
-    )
-
-
 def record_columns(feature: Column, generated: Column, bbox: Column) -> list[Column]:
     """The flat five-field record of a feature: header ``generated``, the
     feature's ``properties``, its geometry type and coordinates, and the

@@ -110,3 +110,12 @@ def test_properties_pass_through_unchanged(spark, value, expected):
     body = doc(features=[feature(properties={"tz": value})])
     row = D.with_properties_text(D.flat_records(responses(spark, [body]))).collect()[0]
     assert json.loads(row.properties) == {"tz": expected}
+
+
+def test_reasons_come_from_the_documented_lists(spark):
+    from quakelake.operators import validate as V
+
+    bodies = [doc(features=[feature(geometry=None)]), "{", doc(metadata=None)]
+    stages = {"envelope": V.ENVELOPE_REASONS, "feature": V.FEATURE_REASONS, "record": V.RECORD_REASONS}
+    for stage, reason, _ in verdicts(spark, bodies).values():
+        assert reason in stages[stage]
