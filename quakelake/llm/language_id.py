@@ -10,7 +10,7 @@ almost equally near are flagged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quakelake.llm.storage import ship_library
 from quakelake.sources.tables import read_table
@@ -76,8 +77,8 @@ def _pieces(lowered: bytes) -> Iterator[np.ndarray]:
         yield ngram_buckets(lowered[start : start + _PIECE])
 
 
-def _lowered(texts: pd.Series) -> list[bytes]:
-    return [(text or "").lower().encode("utf-8", "replace") for text in texts]
+def _lowered(text: str) -> bytes:
+    return text.lower().encode("utf-8", "replace")
 
 
 def codewords(count: int, seed: int = 7) -> np.ndarray:
@@ -123,8 +124,9 @@ def train(spark: SparkSession, labelled: DataFrame, texts_per_language: int = TE
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((len(order), BUCKETS), np.float64)
         for batch in batches:
-            for lowered, language in zip(_lowered(batch["text"]), batch["lang"]):
-                seen = sum((np.bincount(ids, minlength=BUCKETS) for ids in _pieces(lowered)), np.zeros(BUCKETS))
+            for text, language in zip(batch["text"], batch["lang"]):
+                pieces = _pieces(_lowered(text))
+                seen = sum((np.bincount(ids, minlength=BUCKETS) for ids in pieces), np.zeros(BUCKETS))
                 sums[order[language]] += seen / max(1, seen.sum())
         rows = [(language, sums[i].astype("<f4").tobytes()) for language, i in order.items() if sums[i].any()]
         yield pd.DataFrame(rows, columns=["lang", "profile"])
@@ -159,8 +161,26 @@ def decode(model: LanguageModel, margins: np.ndarray) -> np.ndarray:
     return likely / likely.sum()
 
 
-def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score, ambiguous) of every document.
+_NOTHING = (UNDETERMINED, 0.0, False)
+_ADDED = ("lang_pred", "score", "ambiguous")
+
+
+def judge(model: LanguageModel, text: str) -> tuple[str, float, bool]:
+    """(language, its probability, whether another is about as likely) of a text with letters."""
+    if not model.languages:
+        return _NOTHING
+    total, count = 0.0, 0
+    for ids in _pieces(_lowered(text)):
+        total = total + model.weights.take(ids, axis=0).sum(axis=0)
+        count += len(ids)
+    likely = decode(model, total / count)
+    order = np.argsort(-likely, kind="stable")
+    lead = likely[order[0]] - (likely[order[1]] if len(order) > 1 else 0.0)
+    return model.languages[order[0]], float(likely[order[0]]), bool(lead < AMBIGUOUS_LEAD)
+
+
+def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns named in ``carry`` with lang_pred, score and ambiguous, for every document.
 
     ``score`` is the probability of the language. A text that is null or has
     no letter is ``und`` with score 0 and not ambiguous; so is every text when
@@ -169,29 +189,19 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            letters = pc.match_substring_regex(pa.array(batch["text"], pa.large_string()), r"\p{L}")
-            out = []
-            for lowered, letter in zip(_lowered(batch["text"]), letters.to_pylist()):
-                if not letter or not model.languages:
-                    out.append((UNDETERMINED, 0.0, False))
-                    continue
-                total, count = 0.0, 0
-                for ids in _pieces(lowered):
-                    total = total + model.weights.take(ids, axis=0).sum(axis=0)
-                    count += len(ids)
-                likely = decode(model, total / count)
-                order = np.argsort(-likely, kind="stable")
-                lead = likely[order[0]] - (likely[order[1]] if len(order) > 1 else 0.0)
-                out.append((model.languages[order[0]], float(likely[order[0]]), bool(lead < AMBIGUOUS_LEAD)))
-            found = pd.DataFrame(out, columns=["lang_pred", "score", "ambiguous"])
-            found.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield found
-
-    schema = "doc_id long, lang_pred string, score double, ambiguous boolean"
-    return docs.select("doc_id", "text").mapInPandas(predict, schema)
+            texts = batch.column("read_text")
+            letters = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
+            found = [judge(model, text) if letter else _NOTHING for text, letter in zip(texts.to_pylist(), letters)]
+            languages, scores, flags = zip(*found) if found else ((), (), ())
+            made = [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(flags, pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *made], [*batch.schema.names[1:], *_ADDED])
+
+    kept = docs.select(*carry)
+    schema = StructType(kept.schema.fields + StructType.fromDDL("lang_pred string, score double, ambiguous boolean").fields)
+    return docs.select(F.col("text").alias("read_text"), *carry).mapInArrow(predict, schema)
 
 
 def _held_out() -> Column:

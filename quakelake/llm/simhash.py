@@ -20,7 +20,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake.llm.components import connected_components
@@ -223,6 +223,15 @@ def near_duplicate_groups(
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of every near-duplicate group: the one with the smallest doc_id."""
+    groups = near_duplicate_groups(spark, docs)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = docs.join(kept, docs["doc_id"] == kept["kept_id"])
+    copy = F.row_number().over(Window.partitionBy("kept_id").orderBy("kept_id"))
+    return rows.withColumn("kept_id", copy).where("kept_id = 1").drop("kept_id")
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, with its fingerprint as 16 hex digits."""
     found = near_duplicate_groups(spark, read_table(spark, root, "documents"))
