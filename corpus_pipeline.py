@@ -40,9 +40,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenizes the documents and packs them into sequences, token ids included."""
+    """Tokenizes the documents and packs them into sequences, token ids included.
+
+    Pieces are packed by their lengths alone; the ids join them afterwards, so
+    no task holds the ids of a whole group.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    return packing.pack(spark, packing.token_pieces(spark, docs, tokenizer, with_ids=True))
+    pieces = stored(spark, packing.token_pieces(spark, docs, tokenizer, with_ids=True), "corpus")
+    places = packing.pack(spark, pieces.select("doc_id", "piece", "length"))
+    return pieces.join(places.drop("length"), ["doc_id", "piece"])
 
 
 STAGES = [
