@@ -30,8 +30,8 @@ from quakelake.sources.tables import read_table
 
 # A word with this share of all tokens is a context of its own: 200 words at most.
 CONTEXT_SHARE = 0.005
-# A word with this share is scored where the text is read: 10,000 words at most. Others are joined.
-HEAD_SHARE = 1e-4
+# A word with this share is scored where the text is read: 20,000 words at most. Others are joined.
+HEAD_SHARE = 5e-5
 
 # Discount and strength of each level, the root first.
 DISCOUNTS = (0.6, 0.75, 0.8)
