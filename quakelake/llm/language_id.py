@@ -89,9 +89,8 @@ def codewords(count: int, seed: int = 7) -> np.ndarray:
     """
     if count < 2:
         return np.ones((count, 1))
-    splits = 2 ** (count - 1) - 1 if count < 31 else MAX_CODE_BITS
-    if splits <= MAX_CODE_BITS:
-        bits = [[1] + [1 if (k >> i) & 1 else -1 for i in range(count - 1)] for k in range(splits)]
+    if 2 ** (count - 1) - 1 <= MAX_CODE_BITS:
+        bits = [[1] + [1 if (k >> i) & 1 else -1 for i in range(count - 1)] for k in range(2 ** (count - 1) - 1)]
         return np.array(bits, float).T
     rng = np.random.default_rng(seed)
     bits = max(MAX_CODE_BITS, int(8 * np.log2(count)))
