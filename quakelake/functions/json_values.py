@@ -42,6 +42,51 @@ _KIND_OF_TYPE = {
 }
 
 
+# Bytes from which on Spark cannot hold a value as a variant.
+VARIANT_LIMIT = 128 * 1024 * 1024
+
+# The parts of JSON text that matter for its numbers: whole strings, numbers, and all that lies between.
+_JSON_PARTS = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|-'
+
+
+def one_object(text: Column) -> Column:
+    """``text`` as a variant when it is exactly one JSON object, else null.
+
+    A parser stops after the first value, so the text is read as the first
+    element of an array: anything after the object shows as a syntax error or
+    a further element. Text too large for a variant fails the query, since a
+    null would pass for text that is not JSON.
+    """
+    small = F.when(F.octet_length(text) >= VARIANT_LIMIT, F.raise_error(F.lit("a JSON text exceeds 128 MiB"))).otherwise(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), small, F.lit(',"end"]')))
+
+    def first(value: Column) -> Column:
+        alone = F.try_variant_get(value, "$[1]", "string").eqNullSafe("end") & F.try_variant_get(value, "$[2]", "variant").isNull()
+        return F.when(alone & is_object(F.try_variant_get(value, "$[0]", "variant")), F.try_variant_get(value, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(pair), first), F.lit(0))
+
+
+def canonical_json(value: Column) -> Column:
+    """JSON text of a variant in which numbers of equal value are written alike.
+
+    The variant encoder keeps 1e2 as a double and 100 as an integer. Numbers
+    with an exponent or a closing ``.0`` are rewritten as plain decimals, at any
+    depth; strings are left alone. Numbers beyond 38 digits keep their form.
+    """
+    text = F.to_json(value)
+
+    def plain(part: Column) -> Column:
+        short = [F.regexp_replace(part.try_cast(f"decimal(38,{scale})").cast("string"), r"(\.[0-9]*?)0+$", "$1") for scale in (20, 0)]
+        size = F.abs(part.try_cast("double"))
+        small = (size > 0) & (size < 1e-9)
+        number = part.rlike("^-?[0-9]") & part.rlike(r"[eE]|\.0$") & ~small
+        return F.when(number, F.coalesce(*[F.regexp_replace(x, r"\.$", "") for x in short], part)).otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0))
+    return F.when(text.rlike(r"[0-9](?:\.0(?![0-9])|[eE])"), F.array_join(F.transform(parts, plain), "")).otherwise(text)
+
+
 def _kind_map() -> Column:
     return F.create_map(*[F.lit(v) for pair in _KIND_OF_TYPE.items() for v in pair])
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.functions.json_values import as_array, field, is_object, kind, lax_double_array, lax_long, lax_text
+from quakelake.functions.json_values import as_array, field, is_object, kind, lax_double_array, lax_long, lax_text, one_object
 from quakelake.operators import validate as V
 from quakelake.sources.tables import feed_responses
 
@@ -46,10 +46,9 @@ def spread(df: DataFrame) -> DataFrame:
 def decode(responses: DataFrame) -> DataFrame:
     """One row per status-200 response: ``doc`` is the body as a JSON object
     (null when the body is not exactly one valid object) and ``parsed`` says so."""
-    value = F.try_parse_json(F.col("body"))
     return spread(fetched_bodies(responses)).select(
         *RESPONSE_COLUMNS,
-        F.when(is_object(value), value).alias("doc"),
+        one_object(F.col("body")).alias("doc"),
     ).withColumn("parsed", F.col("doc").isNotNull())
 
 

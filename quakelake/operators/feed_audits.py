@@ -241,9 +241,11 @@ def feed_coverage_gaps(
     )
     docs = checked_documents(responses)
     docs = materialize(docs.select("feed", "window_start", "window_end", "accepted"), F.col("accepted"))
-    covered = docs.filter(F.col("window_end") - hour >= F.col("window_start")).select(
-        "feed", F.explode(F.sequence("window_start", F.col("window_end") - hour, hour)).alias("hour_start")
-    )
+    # A window covers the hours that lie in it whole: its first is the next to start on the hour.
+    seconds = F.unix_seconds("window_start")
+    first = F.timestamp_seconds(F.ceil((seconds + F.when(F.timestamp_seconds(seconds) < F.col("window_start"), 1).otherwise(0)) / 3600) * 3600)
+    docs = docs.withColumn("first_hour", first).filter(F.col("window_end") - hour >= F.col("first_hour"))
+    covered = docs.select("feed", F.explode(F.sequence("first_hour", F.col("window_end") - hour, hour)).alias("hour_start"))
     return grid.join(covered, ["feed", "hour_start"], "left_anti")
 
 

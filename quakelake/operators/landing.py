@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.functions.json_values import (
+    canonical_json,
     field,
     is_absent_or_null,
     is_object,
@@ -25,6 +26,7 @@ from quakelake.functions.json_values import (
     lax_double_array,
     lax_long,
     lax_text,
+    one_object,
 )
 from quakelake.functions.time_parts import ingest_date as ingest_date_of
 from quakelake.functions.time_parts import utc_date
@@ -41,8 +43,7 @@ LATE_ARRIVAL_HOURS = 24
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``value`` (the line as a JSON object, null when it is not one) and ``parsed``."""
-    value = F.try_parse_json(F.col("line"))
-    return spread(lines).withColumn("value", F.when(is_object(value), value)).withColumn(
+    return spread(lines).withColumn("value", one_object(F.col("line"))).withColumn(
         "parsed", F.col("value").isNotNull()
     )
 
@@ -52,7 +53,7 @@ def record_of(value: Column) -> list[Column]:
     props = field(value, "properties")
     return [
         lax_long(field(value, "generated")).alias("generated"),
-        F.when(~is_absent_or_null(props), F.to_json(props)).alias("properties"),
+        F.when(~is_absent_or_null(props), canonical_json(props)).alias("properties"),
         lax_text(field(value, "geometry_type")).alias("geometry_type"),
         lax_double_array(field(value, "geometry_coordinates")).alias("geometry_coordinates"),
         lax_double_array(field(value, "bbox")).alias("bbox"),
@@ -228,7 +229,7 @@ def late_arrival_report(spark: SparkSession, root: str, lag_hours: float = LATE_
     )
 
 
-def approx_distinct_events_daily(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_events_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Landed lines and an estimate of distinct event codes per arrival date (HyperLogLog++)."""
     records = parse_landing(landing_lines(spark, root))
     records = records.withColumn(

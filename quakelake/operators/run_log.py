@@ -22,18 +22,9 @@ ALERT_NAME_CHARS = 60
 FINISHED_STATES = ("SUCCEEDED", "FAILED", "TIMEOUT", "STOPPED", "ERROR", "Succeeded", "Failed")
 FAILED_STATES = ("FAILED", "TIMEOUT", "ERROR", "Failed")
 
-# Most rule rows that may be broadcast to every task.
-BROADCAST_RULE_LIMIT = 100_000
-
 ERRORS_METRIC = "Errors"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_RULE_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows; a
-    larger lookup is left to a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def unique_events(events: DataFrame) -> DataFrame:
     """One row per event id; redelivered copies are identical rows."""
     return events.dropDuplicates(["event_id"])
@@ -55,14 +46,12 @@ def alert_text(name: Column, env: Column) -> tuple[Column, Column]:
 def state_matches(events: DataFrame, rules: DataFrame, source: str) -> DataFrame:
     """Events of ``source`` whose resource and state equal an enabled rule's, exactly."""
     ev = events.filter((F.col("source") == source) & F.col("state").isNotNull())
-    r = bounded_broadcast(
-        enabled_rules(rules, source).select(
-            "rule_id",
-            F.col("resource_name").alias("rule_resource"),
-            "match_state",
-            F.col("environment").alias("rule_environment"),
-            "topic",
-        )
+    r = enabled_rules(rules, source).select(
+        "rule_id",
+        F.col("resource_name").alias("rule_resource"),
+        "match_state",
+        F.col("environment").alias("rule_environment"),
+        "topic",
     )
     joined = ev.join(
         r, (ev["resource_name"] == r["rule_resource"]) & (ev["state"] == r["match_state"]), "inner"
@@ -117,7 +106,7 @@ def run_state_timeline(spark: SparkSession, root: str) -> DataFrame:
     runs = ev.groupBy("run_id").agg(
         F.first("resource_name").alias("resource_name"),
         F.first("source").alias("source"),
-        F.first("environment").alias("environment"),
+        F.first("environment", ignorenulls=True).alias("environment"),
         F.min("event_time").alias("started"),
         F.max("event_time").alias("ended"),
         F.max_by("state", F.struct("event_time", "event_id")).alias("final_state"),
@@ -161,16 +150,14 @@ def evaluate_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     streak length is a row number within the island. Adds ``idx`` (period
     index) and ``period_s`` for later steps.
     """
-    metric_rules = bounded_broadcast(
-        rules.filter(F.col("enabled") & F.col("metric").isNotNull()).select(
-            "rule_id",
-            F.col("source").alias("rule_source"),
-            F.col("resource_name").alias("rule_resource"),
-            F.col("metric").alias("rule_metric"),
-            "period_s",
-            "threshold",
-            "evaluation_periods",
-        )
+    metric_rules = rules.filter(F.col("enabled") & F.col("metric").isNotNull()).select(
+        "rule_id",
+        F.col("source").alias("rule_source"),
+        F.col("resource_name").alias("rule_resource"),
+        F.col("metric").alias("rule_metric"),
+        "period_s",
+        "threshold",
+        "evaluation_periods",
     )
     points = unique_events(events.filter(F.col("metric").isNotNull()))
     joined = points.join(

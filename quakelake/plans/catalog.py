@@ -150,7 +150,7 @@ def daily_run(
             except Exception as exc:
                 subject, message = alert_text(F.lit(f"{job_name}-{step}"), F.lit(environment))
                 alert = spark.range(1).select(
-                    subject.alias("subject"), message.alias("message"), F.lit(str(exc)[:2000]).alias("error")
+                    subject.alias("subject"), message.alias("message"), F.lit(str(exc)).alias("error")
                 )
                 alert.write.mode("append").parquet(alerts_path)
                 return False

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.operators.landing import PARTITIONS
-from quakelake.operators.run_log import bounded_broadcast
 from quakelake.session import scratch_dir
 from quakelake.sinks import files
 from quakelake.sources.tables import landing_lines
@@ -24,22 +23,24 @@ DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 def compact(spark: SparkSession, lines: DataFrame, landing_path: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> None:
     """Write ``lines`` (line plus folder levels) as compacted files and publish them at ``landing_path``.
 
-    Each folder gets ``ceil(folder bytes / target_bytes)`` files; its lines are
+    Each folder gets ``ceil(folder bytes / target_bytes)`` files, and never more than it had; its lines are
     spread over them by a hash of their original file and position, so a hot
     folder is written by several tasks instead of one, and every file stays
     near the target size.
     """
     size = (F.octet_length("line") + 1).cast("bigint")
-    sizes = lines.groupBy(*PARTITIONS).agg(F.sum(size).alias("folder_bytes"))
+    sizes = lines.groupBy(*PARTITIONS).agg(
+        F.sum(size).alias("folder_bytes"), F.count_distinct("file_path").alias("files_now")
+    )
     sizes = sizes.select(
         *[F.col(p).alias(f"folder_{p}") for p in PARTITIONS],
-        F.greatest(F.lit(1), F.ceil(F.col("folder_bytes") / target_bytes)).cast("int").alias("n_files"),
+        F.least("files_now", F.ceil(F.col("folder_bytes") / target_bytes)).cast("int").alias("n_files"),
     )
     cond = None
     for p in PARTITIONS:
         term = F.col(p).eqNullSafe(F.col(f"folder_{p}"))
         cond = term if cond is None else cond & term
-    sized = lines.join(bounded_broadcast(sizes), cond, "inner").select(
+    sized = lines.join(sizes, cond, "inner").select(
         *PARTITIONS,
         "line",
         F.pmod(F.xxhash64("file_path", "line_no"), F.col("n_files")).alias("file_no"),
@@ -65,7 +66,7 @@ def compact_landing_hours(spark: SparkSession, root: str, target_bytes: int = DE
     before = lines.groupBy(*PARTITIONS).agg(
         F.count(F.lit(1)).alias("lines_before"), F.count_distinct("file_path").alias("files_before")
     )
-    after = landing_files.read_keyed(spark, landing_path).groupBy(*PARTITIONS).agg(
+    after = landing_files.read_keyed(spark, files.published(spark, landing_path)).groupBy(*PARTITIONS).agg(
         F.count(F.lit(1)).alias("lines_after"), F.count_distinct("file_path").alias("files_after")
     )
     cond = None

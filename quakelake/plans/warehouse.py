@@ -8,8 +8,8 @@ Steps, as one job:
    folder levels (the order matters: a record in two hours stays twice);
 4. stage the whole result next to the destination, with the source and
    output row counts observed during that single write;
-5. publish: swap the staged folder in, so the table is replaced whole and a
-   failed run leaves the previous rows in place.
+5. publish: point readers at the staged version, so the table is replaced
+   whole and a failed run leaves the previous rows in place.
 
 The destination is Parquet with ``properties`` stored as a ``VARIANT``; the
 coordinates and bbox stay arrays of doubles.
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quakelake.functions.json_values import canonical_json
 from quakelake.functions.time_parts import utc_instant
 from quakelake.operators.landing import (
     RECORD_FIELDS,
@@ -39,6 +40,10 @@ from quakelake.sinks import files
 from quakelake.sources.tables import landing_lines, warehouse_current
 
 WAREHOUSE_COLUMNS = (*RECORD_FIELDS, "ingest_date")
+WAREHOUSE_SCHEMA = (
+    "generated bigint, properties string, geometry_type string, geometry_coordinates array<double>, "
+    "bbox array<double>, ingest_date int"
+)
 
 
 @dataclass
@@ -67,9 +72,8 @@ def from_storage(table: DataFrame) -> DataFrame:
     """Stored warehouse rows with ``properties`` back as canonical JSON text."""
     props = F.col("properties")
     if dict(table.dtypes).get("properties") == "string":
-        props = F.to_json(F.try_parse_json("properties"))
-    else:
-        props = F.to_json(props)
+        props = F.try_parse_json("properties")
+    props = canonical_json(props)
     return table.select(
         "generated",
         F.when(F.col("properties").isNotNull(), props).alias("properties"),
@@ -81,7 +85,9 @@ def from_storage(table: DataFrame) -> DataFrame:
 
 
 def read_warehouse(spark: SparkSession, destination: str) -> DataFrame:
-    return from_storage(spark.read.parquet(destination))
+    """The rows last published at ``destination``; none when nothing was."""
+    path = files.published(spark, destination)
+    return from_storage(spark.read.parquet(path) if path else spark.createDataFrame([], WAREHOUSE_SCHEMA))
 
 
 def seed_destination(spark: SparkSession, current: DataFrame, destination: str) -> None:
@@ -145,14 +151,11 @@ def process_landing_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def truncate_load(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the destination (seeded with the current table) twice with the
-    new load result; the second run must give the same table as the first."""
+    """Replace the destination (seeded with the current table) with the new load result."""
     folder = scratch_dir(spark, "truncate_load")
     destination = f"{folder}/warehouse"
     seed_destination(spark, warehouse_current(spark, root), destination)
-    lines = landing_lines(spark, root)
-    load(spark, lines, destination)
-    load(spark, lines, destination)
+    load(spark, landing_lines(spark, root), destination)
     return read_warehouse(spark, destination)
 
 

@@ -15,6 +15,9 @@ The transformations are the batch ones, unchanged, applied to the stream.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -163,11 +166,10 @@ def start_failure_alerts(
     available_now: bool = False,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Continuous job-failure alerts, each emitted once: emitted event ids are
-    remembered in the checkpoint's deduplication state, and the file sink
-    commits each alert exactly once across restarts."""
+    """Continuous job-failure alerts, each emitted once: only events that match
+    a rule are remembered in the checkpoint's state, for good, so a failure
+    reported days late still alerts and a late copy does not alert again."""
     events = read_arrivals(spark, source, RUN_EVENTS_SCHEMA, files_per_batch)
-    events = events.withWatermark("event_time", LATE_EVENT_DELAY).dropDuplicates(["event_id", "event_time"])
     alerts = run_log.job_alerts(events, rules)
     return _trigger(
         alerts.writeStream.format("parquet")
@@ -196,19 +198,20 @@ def start_window_status(
     ).start()
 
 
-def increment_sink(destination: str):
+def increment_sink(destination: str, checkpoint: str):
     """``foreachBatch`` function that appends one increment of the warehouse load.
 
     The increment's rows are made distinct over record and arrival hour and
     rows already loaded by earlier increments are left out; the result lands
-    in its own ``increment=<batch id>`` folder, written through a staged
-    publish and skipped if that folder already exists, so a replayed batch
-    never loads twice and nothing is ever truncated.
+    in a folder named for the stream's id and the batch, moved there once it is
+    complete. A replayed batch finds its folder and loads nothing twice; a
+    stream with a new checkpoint has a new id, so its batches are never skipped.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{destination.rstrip('/')}/increment={batch_id:09d}"
+        stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()["value"])["id"]
+        target = f"{destination.rstrip('/')}/increment={stream}-{batch_id:09d}"
         if files.exists(spark, target):
             return
         keys = [*landing.RECORD_FIELDS, *landing.PARTITIONS]
@@ -220,9 +223,9 @@ def increment_sink(destination: str):
                 term = rows[c].eqNullSafe(loaded[c])
                 cond = term if cond is None else cond & term
             rows = rows.join(loaded, cond, "left_anti")
-        staged = files.staging_path(target)
+        staged = f"{destination.rstrip('/')}.staging/{uuid.uuid4().hex}"
         rows.write.parquet(staged)
-        files.publish(spark, staged, target)
+        files.move(spark, staged, target)
 
     return write
 
@@ -239,7 +242,7 @@ def start_incremental_load(
     checkpoint is the bookmark of processed files."""
     lines = read_arrivals(spark, source, LANDING_LINES_SCHEMA, files_per_batch)
     return _trigger(
-        lines.writeStream.foreachBatch(increment_sink(destination)).option("checkpointLocation", checkpoint),
+        lines.writeStream.foreachBatch(increment_sink(destination, checkpoint)).option("checkpointLocation", checkpoint),
         available_now,
     ).start()
 

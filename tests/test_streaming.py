@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import uuid
 
+from quakelake.sinks import files
 from quakelake.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -40,11 +41,13 @@ def test_failure_alerts_once_across_restart(spark, tmp_path):
     failed = event(1, 0, state="FAILED")
     drop_file(spark, [failed, event(2, 1, state="RUNNING")], source, 0)
     jobs.run_until_done(jobs.start_failure_alerts(spark, source, rules(spark), out, ckpt, available_now=True))
-    # A redelivered copy of the failure arrives after the restart, with a new failure.
-    drop_file(spark, [failed, event(3, 2, state="FAILED")], source, 1)
+    # A redelivered copy of the failure arrives after the restart, with a new failure and one long past.
+    late = event(4, 0, state="FAILED")
+    late = (late[0], late[1] - dt.timedelta(days=9), *late[2:])
+    drop_file(spark, [failed, event(3, 2, state="FAILED"), late], source, 1)
     jobs.run_until_done(jobs.start_failure_alerts(spark, source, rules(spark), out, ckpt, available_now=True))
     got = sorted(r.event_id for r in spark.read.parquet(out).collect())
-    assert got == [1, 3]
+    assert got == [1, 3, 4]
 
 
 def test_error_alarm_counts_each_point_once(spark, tmp_path):
@@ -55,5 +58,5 @@ def test_error_alarm_counts_each_point_once(spark, tmp_path):
     jobs.run_until_done(jobs.start_error_alarm(spark, source, out, ckpt, available_now=True))
     drop_file(spark, [p1, p2, event(12, 6, metric="Errors", value=0.0, source="function", name="fn")], source, 1)
     jobs.run_until_done(jobs.start_error_alarm(spark, source, out, ckpt, available_now=True))
-    rows = {(r.window_start.minute, r.errors) for r in spark.read.parquet(out).filter("errors > 0").collect()}
+    rows = {(r.window_start.minute, r.errors) for r in spark.read.parquet(files.published(spark, out)).filter("errors > 0").collect()}
     assert rows == {(5, 3.0)}
