@@ -181,6 +181,17 @@ def lax_text(x: Column) -> Column:
 
 
 
+def number_text(x: Column) -> Column:
+    """Text reading of ``x`` that keeps how a number was written: an integer
+    gives its digits, any other number the shortest decimal of its double with
+    one fraction digit at least (``5.0``, ``100.0``)."""
+    shortest = F.try_variant_get(x, "$", "double").cast("string")
+    plain = F.regexp_replace(shortest.try_cast("decimal(38,21)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    size = F.abs(shortest.cast("double"))
+    written = F.when(F.contains(shortest, F.lit("E")) & (size >= 1e-4) & (size < 1e16), plain).otherwise(shortest)
+    return F.when(kind(x) == "fraction", written).otherwise(lax_text(x))
+
+
 def lax_double_array(x: Column) -> Column:
     """Array ``x`` read as doubles, order kept: numbers by value, numeric
     strings by their decimal reading. One native cast of the whole array; use

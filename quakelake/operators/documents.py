@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.functions.json_values import as_array, field, is_object, kind, lax_double_array, lax_long, lax_text, one_object
+from quakelake.functions.json_values import as_array, field, is_object, kind, lax_double_array, lax_long, lax_text, number_text, one_object
 from quakelake.operators import validate as V
 from quakelake.sources.tables import feed_responses
 
@@ -214,10 +214,10 @@ def metadata_extract(spark: SparkSession, root: str) -> DataFrame:
     return docs.select(
         "response_id",
         lax_long(field(m, "generated")).alias("generated"),
-        lax_text(field(m, "url")).alias("url"),
-        lax_text(field(m, "title")).alias("title"),
+        number_text(field(m, "url")).alias("url"),
+        number_text(field(m, "title")).alias("title"),
         lax_long(field(m, "status")).alias("status"),
-        lax_text(field(m, "api")).alias("api"),
+        number_text(field(m, "api")).alias("api"),
         lax_long(field(m, "count")).alias("count"),
         F.when(F.size(extra) > 0, F.array_join(extra, ",")).alias("extra_keys"),
     )

@@ -103,13 +103,17 @@ def ingest_error_alarm(spark: SparkSession, root: str) -> DataFrame:
 def run_state_timeline(spark: SparkSession, root: str) -> DataFrame:
     """One row per job or crawler run: start, end, final state and duration."""
     ev = unique_events(run_events(spark, root).filter(F.col("run_id").isNotNull()))
+    moment = F.struct("event_time", "event_id")
+
+    def latest(column: str) -> Column:
+        """The column's value in the latest event that has one."""
+        return F.max_by(column, F.when(F.col(column).isNotNull(), moment)).alias(column)
+
     runs = ev.groupBy("run_id").agg(
-        F.first("resource_name").alias("resource_name"),
-        F.first("source").alias("source"),
-        F.first("environment", ignorenulls=True).alias("environment"),
+        *[latest(column) for column in ("resource_name", "source", "environment")],
         F.min("event_time").alias("started"),
         F.max("event_time").alias("ended"),
-        F.max_by("state", F.struct("event_time", "event_id")).alias("final_state"),
+        F.max_by("state", moment).alias("final_state"),
         F.count(F.lit(1)).alias("events"),
     )
     return runs.select(
@@ -267,8 +271,9 @@ FROM ev GROUP BY ALL
 # DuckDB statement of the rows: One row per job or crawler run from its state events.
 RUN_TIMELINE_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM run_events WHERE run_id IS NOT NULL)
-SELECT run_id, any_value(resource_name) AS resource_name, any_value(source) AS source,
-       any_value(environment) AS environment, min(event_time) AS started, max(event_time) AS ended,
+SELECT run_id, arg_max(resource_name, (event_time, event_id)) AS resource_name,
+       arg_max(source, (event_time, event_id)) AS source,
+       arg_max(environment, (event_time, event_id)) AS environment, min(event_time) AS started, max(event_time) AS ended,
        arg_max_null(state, (event_time, event_id)) AS final_state,
        coalesce(arg_max_null(state, (event_time, event_id))
                 IN ('SUCCEEDED', 'FAILED', 'TIMEOUT', 'STOPPED', 'ERROR', 'Succeeded', 'Failed'), false) AS finished,

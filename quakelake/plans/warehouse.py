@@ -17,6 +17,7 @@ coordinates and bbox stay arrays of doubles.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -159,6 +160,27 @@ def truncate_load(spark: SparkSession, root: str) -> DataFrame:
     return read_warehouse(spark, destination)
 
 
+def quarantine(spark: SparkSession, lines: DataFrame, path: str) -> tuple[int, int]:
+    """Write the lines that are not one JSON object to ``path``, one row for each
+    place in a file with its copies; return the numbers of lines read and rejected."""
+    read = Observation("read")
+    seen = lines.observe(read, F.count(F.lit(1)).alias("lines"))
+    rejected = unparseable_lines(seen).groupBy("file_path", "line_no").agg(
+        F.first("arrival_ts").alias("arrival_ts"), F.first("line").alias("line"), F.count(F.lit(1)).alias("copies")
+    )
+    counted = Observation("rejected")
+    rejected.observe(counted, F.coalesce(F.sum("copies"), F.lit(0)).alias("lines")).write.parquet(path)
+    return int(read.get["lines"]), int(counted.get["lines"])
+
+
+def landing_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine every landed line that is not a record, so that a load loses nothing unseen."""
+    path = f"{scratch_dir(spark, 'landing_rejects')}/rejects"
+    read, rejected = quarantine(spark, landing_lines(spark, root), path)
+    logging.getLogger(__name__).info("%d of %d landed lines rejected", rejected, read)
+    return spark.read.parquet(path)
+
+
 # Default arrival range of empty_guard, which selects no landed line.
 EMPTY_GUARD_RANGE = ("2026-06-01T00:00:00Z", "2026-06-01T00:00:00Z")
 

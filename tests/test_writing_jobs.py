@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quakelake.functions.json_values import number_text
 from quakelake.operators.feed_audits import feed_coverage_gaps
+from quakelake.operators.landing import landing_scan
 from quakelake.plans import compaction, ingest, warehouse
 from quakelake.sinks import files
 from quakelake.sources import landing_files
@@ -51,6 +53,21 @@ def test_an_empty_selection_loads_nothing(spark, tmp_path, data_dir):
     assert warehouse.process_landing_to_warehouse(spark, root).count() == 0
 
 
+def test_rejected_lines_and_records_add_up(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_dir}/{folder}"
+        rejects = warehouse.landing_rejects(spark, root).collect()
+        total = spark.read.parquet(f"{root}/landing_lines.parquet").count()
+        assert rejects and sum(r["copies"] for r in rejects) + landing_scan(spark, root).count() == total
+
+
+def test_numbers_in_headers_keep_their_form(spark):
+    written = {"5": "5", "5.0": "5.0", "1.50": "1.5", "1e2": "100.0", "12345678901.5": "12345678901.5", "2e10": "20000000000.0", "0.0002": "0.0002", '"x"': "x"}
+    rows = spark.createDataFrame([(k,) for k in written], "t string")
+    read = rows.select("t", number_text(F.parse_json("t")).alias("text")).collect()
+    assert {r["t"]: r["text"] for r in read} == written
+
+
 def test_no_accepted_document_lands_nothing(spark, tmp_path, data_dir):
     root = f"{tmp_path}/tables"
     responses = spark.read.parquet(f"{data_dir}/sf0.001/feed_responses.parquet")
