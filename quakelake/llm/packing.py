@@ -6,11 +6,12 @@ whole sequence, the emptiest one gives its pieces away: it moves them, or
 exchanges one for a smaller one or for two smaller ones of another underfull
 sequence. Every exchange raises the sum of squared fills, so it ends, and
 sequences empty. What stays half empty in the groups is dealt again in the
-next pass, together.
+next pass, together, as long as a pass fills a good part of what it was dealt.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from bisect import bisect_right
@@ -33,6 +34,9 @@ END_OF_DOCUMENT = 0
 GROUP_PIECES = 20_000
 OPEN_BELOW = 7 / 8
 
+# Dealing ends once a pass leaves more than this share of its pieces in half-empty sequences.
+STALLED = 3 / 4
+
 
 def token_pieces(
     spark: SparkSession, docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False
@@ -169,18 +173,19 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE_TOKENS
     ship_library(spark)
     names = pieces.columns
     shape = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    waiting, done, turn = stored(spark, pieces, "packing"), [], 0
+    waiting, done, turn, before = stored(spark, pieces, "packing"), [], 0, math.inf
     while True:
-        groups = max(1, -(-waiting.count() // GROUP_PIECES))
-
+        count = waiting.count()
+        groups = max(1, -(-count // GROUP_PIECES))
+        last = groups == 1 or count > STALLED * before
         dealt = waiting.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)))
-        fill = _filler(names, capacity, turn, last=groups == 1)
+        fill = _filler(names, capacity, turn, last)
         filled = dealt.groupBy("dealt").applyInPandas(fill, f"{shape}, sequence_id long, offset long, again boolean")
         filled = stored(spark, filled, "packing")
         done.append(filled.where("not again").drop("again"))
-        if groups == 1:
+        if last:
             break
-        waiting, turn = filled.where("again").select(names), turn + 1
+        waiting, turn, before = filled.where("again").select(names), turn + 1, count
     packed = done[0]
     for more in done[1:]:
         packed = packed.unionByName(more)

@@ -70,6 +70,13 @@ def test_packing_is_exact_and_tight(spark):
     assert rows["sequence_id"].nunique() <= -(-rows["length"].sum() // 512) + 1
 
 
+def test_packing_ends_when_no_two_pieces_share_a_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 5)
+    pieces = spark.range(30).selectExpr("id AS doc_id", "0 AS piece", "60L AS length")
+    rows = packing.pack(spark, pieces, 100).collect()
+    assert len(rows) == len({r["sequence_id"] for r in rows}) == 30 and {r["offset"] for r in rows} == {0}
+
+
 def test_exchanges_empty_a_sequence():
     lengths = [5, 3, 6, 2, 4]
     bins = packing.empty_bins([[0, 1], [2, 3], [4]], lengths, 10)
