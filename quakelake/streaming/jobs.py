@@ -6,9 +6,9 @@ to a sink that survives restarts:
 
 * append-only outputs go to Spark's file sink, whose commit log makes each
   micro-batch land exactly once;
-* running aggregates are written as full snapshots through a staged publish
-  inside ``foreachBatch``, so a replayed micro-batch just rewrites the same
-  snapshot.
+* running aggregates add only the rows that a micro-batch changed, in a folder
+  named for the stream and the batch, so a replayed micro-batch adds nothing
+  twice; ``latest_rows`` reads the current state.
 
 The transformations are the batch ones, unchanged, applied to the stream.
 """
@@ -58,17 +58,35 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=FLUSH_INTERVAL)
 
 
-def snapshot_sink(destination: str):
-    """``foreachBatch`` function that publishes each batch's full result as the table."""
+def changes_sink(destination: str, checkpoint: str):
+    """``foreachBatch`` function that adds the changed rows of each micro-batch to ``destination``.
+
+    Rows appear once their folder is complete. The folder is named for the
+    stream's id and the batch: a replayed batch finds it and adds nothing, and a
+    stream with a new checkpoint has a new id, so its batches are never skipped.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = files.staging_path(destination)
-        batch.write.parquet(staged)
-        files.publish(batch.sparkSession, staged, destination)
+        spark = batch.sparkSession
+        stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()["value"])["id"]
+        target = f"{destination.rstrip('/')}/stream={stream}/batch={batch_id}"
+        if files.exists(spark, target):
+            return
+        staged = f"{destination.rstrip('/')}.staging/{uuid.uuid4().hex}"
+        batch.withColumn("changed_at", F.current_timestamp()).write.parquet(staged)
+        files.move(spark, staged, target)
 
     return write
 
 
+def latest_rows(spark: SparkSession, destination: str, *keys: str) -> DataFrame:
+    """The current row of every key in a table that ``changes_sink`` writes."""
+    rows = spark.read.parquet(destination)
+    values = [c for c in rows.columns if c not in (*keys, "changed_at", "stream", "batch")]
+    newest = F.max_by(F.struct(*values), F.struct("changed_at", "batch"))
+    return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
+
+
 def start_feed_ingest(
     spark: SparkSession,
     source: str,
@@ -111,10 +129,12 @@ def start_landing_dedup(
 
     No watermark: a late line still joins its hour's row, so the state holds
     one entry per distinct record and hour (use a RocksDB state store at scale).
+    Rows are keyed by ``record_key``, a hash of the record, and the folder levels.
     """
     lines = read_arrivals(spark, source, LANDING_LINES_SCHEMA, files_per_batch)
     grouped = landing.distinct_records(landing.parse_landing(lines))
     result = grouped.select(
+        F.sha2(F.to_json(F.struct(*landing.RECORD_FIELDS)), 256).alias("record_key"),
         "generated",
         landing.event_code(F.col("properties")).alias("event_code"),
         "geometry_type",
@@ -122,8 +142,8 @@ def start_landing_dedup(
         "copies",
     )
     return _trigger(
-        result.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_sink(destination))
+        result.writeStream.outputMode("update")
+        .foreachBatch(changes_sink(destination, checkpoint))
         .option("checkpointLocation", checkpoint),
         available_now,
     ).start()
@@ -137,9 +157,9 @@ def start_error_alarm(
     available_now: bool = False,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Continuous per-minute error alarm. Copies of an event are dropped with
-    state bounded by the late-arrival delay; minute sums are kept for every
-    window (a few per function and minute), so late points still count."""
+    """Continuous per-minute error alarm, keyed by ``resource_name`` and
+    ``window_start``. Copies of an event are dropped and late points counted
+    within the late-arrival delay, which bounds the state."""
     events = read_arrivals(spark, source, RUN_EVENTS_SCHEMA, files_per_batch)
     points = events.filter((F.col("source") == "function") & (F.col("metric") == run_log.ERRORS_METRIC))
     points = points.withWatermark("event_time", LATE_EVENT_DELAY).dropDuplicates(["event_id", "event_time"])
@@ -150,8 +170,8 @@ def start_error_alarm(
         "resource_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "errors"
     )
     return _trigger(
-        result.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_sink(destination))
+        result.writeStream.outputMode("update")
+        .foreachBatch(changes_sink(destination, checkpoint))
         .option("checkpointLocation", checkpoint),
         available_now,
     ).start()
@@ -187,49 +207,17 @@ def start_window_status(
     available_now: bool = False,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Continuous outcome of each fetch run, updated as attempts arrive."""
+    """Continuous outcome of each fetch run, keyed by ``fetch_run_id``, updated as attempts arrive."""
     responses = read_arrivals(spark, source, FEED_RESPONSES_SCHEMA, files_per_batch)
     status = feed_audits.fetch_runs(responses).drop("ok_requested_at")
     return _trigger(
-        status.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_sink(destination))
+        status.writeStream.outputMode("update")
+        .foreachBatch(changes_sink(destination, checkpoint))
         .option("checkpointLocation", checkpoint),
         available_now,
     ).start()
 
 
-def increment_sink(destination: str, checkpoint: str):
-    """``foreachBatch`` function that appends one increment of the warehouse load.
-
-    The increment's rows are made distinct over record and arrival hour and
-    rows already loaded by earlier increments are left out; the result lands
-    in a folder named for the stream's id and the batch, moved there once it is
-    complete. A replayed batch finds its folder and loads nothing twice; a
-    stream with a new checkpoint has a new id, so its batches are never skipped.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()["value"])["id"]
-        target = f"{destination.rstrip('/')}/increment={stream}-{batch_id:09d}"
-        if files.exists(spark, target):
-            return
-        keys = [*landing.RECORD_FIELDS, *landing.PARTITIONS]
-        rows = landing.parse_landing(batch).select(*keys).distinct()
-        if files.exists(spark, destination):
-            loaded = spark.read.parquet(destination).select(*keys)
-            cond = None
-            for c in keys:
-                term = rows[c].eqNullSafe(loaded[c])
-                cond = term if cond is None else cond & term
-            rows = rows.join(loaded, cond, "left_anti")
-        staged = f"{destination.rstrip('/')}.staging/{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
-        files.move(spark, staged, target)
-
-    return write
-
-
 def start_incremental_load(
     spark: SparkSession,
     source: str,
@@ -239,10 +227,16 @@ def start_incremental_load(
     files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Load only landing files not processed before; the file source's
-    checkpoint is the bookmark of processed files."""
+    checkpoint is the bookmark of processed files.
+
+    Records already loaded for their arrival hour are known from the
+    checkpoint's state, so an increment never reads the destination (use a
+    RocksDB state store at scale).
+    """
     lines = read_arrivals(spark, source, LANDING_LINES_SCHEMA, files_per_batch)
+    records = landing.parse_landing(lines).select(*landing.RECORD_FIELDS, *landing.PARTITIONS).dropDuplicates()
     return _trigger(
-        lines.writeStream.foreachBatch(increment_sink(destination, checkpoint)).option("checkpointLocation", checkpoint),
+        records.writeStream.format("parquet").option("path", destination).option("checkpointLocation", checkpoint),
         available_now,
     ).start()
 

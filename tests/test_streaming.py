@@ -1,13 +1,13 @@
 """Streaming jobs resume from their checkpoint without loss or repeats.
 
-The run events below are made up for the test.
+The run events and landed lines below are made up for the test.
 """
 
 import datetime as dt
 import os
 import uuid
 
-from quakelake.sinks import files
+from quakelake.operators import landing
 from quakelake.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -18,8 +18,8 @@ def event(event_id, minute, state=None, metric=None, value=None, source="job", n
     return (event_id, t, t, source, name, "prod", f"run{event_id}" if source == "job" else None, state, metric, value, None)
 
 
-def drop_file(spark, rows, source, n):
-    df = spark.createDataFrame(rows, jobs.RUN_EVENTS_SCHEMA)
+def drop_file(spark, rows, source, n, schema=jobs.RUN_EVENTS_SCHEMA):
+    df = spark.createDataFrame(rows, schema)
     tmp = f"{source}-tmp-{uuid.uuid4().hex}"
     df.coalesce(1).write.parquet(tmp)
     part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
@@ -58,5 +58,26 @@ def test_error_alarm_counts_each_point_once(spark, tmp_path):
     jobs.run_until_done(jobs.start_error_alarm(spark, source, out, ckpt, available_now=True))
     drop_file(spark, [p1, p2, event(12, 6, metric="Errors", value=0.0, source="function", name="fn")], source, 1)
     jobs.run_until_done(jobs.start_error_alarm(spark, source, out, ckpt, available_now=True))
-    rows = {(r.window_start.minute, r.errors) for r in spark.read.parquet(files.published(spark, out)).filter("errors > 0").collect()}
-    assert rows == {(5, 3.0)}
+    rows = jobs.latest_rows(spark, out, "resource_name", "window_start").collect()
+    assert sorted((r.window_start.minute, r.errors) for r in rows) == [(5, 3.0), (6, 0.0)]
+
+
+def landed(number, hour, line_no):
+    line = f'{{"generated": {number}, "properties": {{"code": "c{number}"}}, "geometry_type": null}}'
+    return (line, "2026", "04", "10", hour, f"file-{hour}", line_no, dt.datetime(2026, 4, 10, tzinfo=UTC))
+
+
+def test_landed_records_across_restart(spark, tmp_path):
+    source, counts, loaded = (str(tmp_path / name) for name in ("src", "counts", "loaded"))
+    first = [landed(1, "03", 1), landed(1, "03", 2), landed(2, "03", 3)]
+    second = [landed(1, "03", 4), landed(1, "04", 1), landed(3, None, 1), ("{cut", *landed(4, "04", 2)[1:])]
+    for n, rows in enumerate([first, second]):
+        drop_file(spark, rows, source, n, jobs.LANDING_LINES_SCHEMA)
+        jobs.run_until_done(jobs.start_landing_dedup(spark, source, counts, f"{counts}-state", available_now=True))
+        jobs.run_until_done(jobs.start_incremental_load(spark, source, loaded, f"{loaded}-state", available_now=True))
+    rows = jobs.latest_rows(spark, counts, "record_key", *landing.PARTITIONS).collect()
+    assert {(r.event_code, r.partition_3, r.copies) for r in rows} == {
+        ("c1", "03", 3), ("c2", "03", 1), ("c1", "04", 1), ("c3", None, 1)
+    }
+    assert len(rows) == 4
+    assert sorted(r.generated for r in jobs.read_increments(spark, loaded).collect()) == [1, 1, 2, 3]
