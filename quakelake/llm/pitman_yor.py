@@ -16,7 +16,8 @@ averaged over the last passes, and so add up to one.
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,6 +48,8 @@ START = 256
 _FIRST_WORD = 257
 # Distinct strings a task counts before it hands them on.
 _COUNTED = 400_000
+# Tokens a task holds as numbers before it counts them.
+_HELD = 2_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -84,8 +87,12 @@ class Totals:
     root_tables: float
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word binary, n) of all texts, counted in each task before they are summed."""
+def frequent_words(docs: DataFrame) -> list[bytes]:
+    """Words with a share of all tokens of ``CONTEXT_SHARE`` or more, in order.
+
+    A task counts all its words and hands on those that reach a tenth of that
+    share there, so a word's share is at most that tenth too low.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -93,35 +100,57 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for text in batch.column("text"):
                 seen.update(tokens(text.as_py()))
                 if len(seen) > _COUNTED:
-                    yield _counted(seen)
+                    yield _often(seen)
                     seen.clear()
-        yield _counted(seen)
+        yield _often(seen)
 
-    def _counted(seen: Counter) -> pa.RecordBatch:
-        columns = [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())]
+    def _often(seen: Counter) -> pa.RecordBatch:
+        total = seen.total()
+        often = {word: n for word, n in seen.items() if n >= CONTEXT_SHARE / 10 * total and word != END}
+        columns = [pa.array([None, *often], pa.binary()), pa.array([total, *often.values()], pa.int64())]
         return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
+    # The row without a word counts all tokens.
     partial = docs.select("text").mapInArrow(count, "word binary, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
+    counts = {row["word"]: row["n"] for row in partial.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    total = counts.pop(None, 0)
+    return sorted(bytes(word) for word, n in counts.items() if n >= CONTEXT_SHARE * total)
 
 
 def context_counts(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
     """One row per word with the contexts it followed and how often: (word, contexts, counts)."""
+    size = _FIRST_WORD + len(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context_of, seen = ContextOf(frequent), Counter()
+        context_of = ContextOf(frequent)
+        # The end of a text comes before the next one, and so stands for its start.
+        context_of[END] = START
+        number_of, texts, held = _numbering(), [], 0
         for batch in batches:
             for text in batch.column("text"):
                 words = tokens(text.as_py())
-                seen.update(zip(words, context_of.before(words)))
-                if len(seen) > _COUNTED:
-                    yield _counted(seen)
-                    seen.clear()
-        yield _counted(seen)
-
-    def _counted(seen: Counter) -> pa.RecordBatch:
-        words, contexts = zip(*seen.keys()) if seen else ((), ())
-        columns = [pa.array(words, pa.binary()), pa.array(contexts, pa.int32()), pa.array(seen.values(), pa.int64())]
+                texts.append(np.fromiter(map(number_of.__getitem__, words), np.int64, len(words)))
+                held += len(words)
+                if held > _HELD:
+                    yield _counted(number_of, context_of, texts)
+                    number_of, texts, held = _numbering(), [], 0
+        yield _counted(number_of, context_of, texts)
+
+    def _numbering() -> defaultdict:
+        """Numbers words as they come; the end of a text is 0."""
+        number_of = defaultdict(itertools.count().__next__)
+        number_of[END]
+        return number_of
+
+    def _counted(number_of: defaultdict, context_of: ContextOf, texts: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate([np.zeros(1, np.int64), *texts])
+        contexts = np.fromiter(map(context_of.__getitem__, number_of), np.int64, len(number_of))
+        pairs, counts = np.unique(words[1:] * size + contexts[words[:-1]], return_counts=True)
+        columns = [
+            pa.array(list(number_of), pa.binary()).take(pa.array(pairs // size)),
+            pa.array((pairs % size).astype(np.int32)),
+            pa.array(counts.astype(np.int64)),
+        ]
         return pa.RecordBatch.from_arrays(columns, ["word", "context", "n"])
 
     partial = docs.select("text").mapInArrow(count, "word binary, context int, n long").repartition("word")
@@ -304,13 +333,11 @@ class PitmanYor:
 def train(spark: SparkSession, docs: DataFrame) -> PitmanYor:
     """Learn from all texts of ``docs``. A null text is an empty one: its only token is the end."""
     ship_library(spark)
-    counts = StoredTable(spark, word_counts(docs), "pitman-yor")
-    total, known = counts.rows.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.rows.where((F.col("n") >= CONTEXT_SHARE * total) & (F.octet_length("word") > 0))
-    frequent = sorted(bytes(row["word"]) for row in often.collect())
-    counts.drop()
-    parent, unseen = parents(frequent), 1 / (known + 1)
+    frequent = frequent_words(docs)
     counted = stored(spark, context_counts(docs, frequent), "pitman-yor")
+    in_all = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    total, known = counted.agg(F.coalesce(F.sum(in_all), F.lit(0)), F.count("*")).first()
+    parent, unseen = parents(frequent), 1 / (known + 1)
     # Before the first sweep every restaurant has as many tables as an even share of the words would take.
     size = len(parent)
     totals = Totals(np.full(size, total / size), np.full(size, known / size), float(known), float(known))
@@ -383,7 +410,7 @@ def score(spark: SparkSession, docs: DataFrame, model: PitmanYor) -> DataFrame:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = tokens(text.as_py())
                 contexts = context_of.before(words)
-                numbers = np.fromiter((number_of.get(word, -1) for word in words), np.int64, len(words))
+                numbers = np.fromiter(map(number_of.get, words, itertools.repeat(-1)), np.int64, len(words))
                 common = numbers >= 0
                 number, context = numbers[common], np.array(contexts, np.int64)[common]
                 base = np.log10((scorer.n[number] + 1) / room).sum() if len(number) else 0.0
