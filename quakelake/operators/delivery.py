@@ -96,6 +96,29 @@ def deliver(
     return docs.mapInPandas(run, DELIVERY_SCHEMA)
 
 
+def with_deliveries(docs: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add to encoded documents what a delivery service's recorded answers say of them.
+
+    ``sent`` is the number of records sent: a record refused on its first send and
+    all resends fails its batch, and no later batch is sent. ``refused`` lists the
+    positions of such records. Sends without an answer were accepted whole.
+    """
+    sends = answers.select("response_id", "send_no", F.explode("failed_positions").alias("position"))
+    refused = sends.filter(F.col("send_no").between(1, MAX_RESENDS + 1)).groupBy("response_id", "position").agg(
+        F.count_distinct("send_no").alias("sends")
+    )
+    refused = refused.filter(F.col("sends") == MAX_RESENDS + 1).groupBy("response_id").agg(
+        F.collect_set("position").alias("refused")
+    )
+    joined = docs.join(refused, "response_id", "left")
+    records = F.size("lines")
+    inside = F.filter(F.coalesce("refused", F.array().cast("array<int>")), lambda p: p < records)
+    joined = joined.withColumn("refused", inside)
+    next_batch = F.array_min(F.filter("starts", lambda start: start > F.array_min("refused")))
+    sent = F.coalesce(next_batch, records)
+    return joined.withColumn("sent", sent).withColumn("refused", F.filter("refused", lambda p: p < F.col("sent")))
+
+
 class FolderDeliveryClient:
     """A delivery service that writes each batch as one file into a folder.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.functions.json_values import field, is_object, kind, lax_text
-from quakelake.functions.time_parts import epoch_millis, seconds_between, utc_date, utc_instant
+from quakelake.functions.time_parts import epoch_millis, period_start, seconds_between, utc_date, utc_instant
 from quakelake.operators.documents import (
     OK_STATUS,
     checked_documents,
@@ -227,6 +227,43 @@ def late_published_events(spark: SparkSession, root: str) -> DataFrame:
 COVERAGE_SPAN = ("2026-04-01T00:00:00Z", "2026-05-01T00:00:00Z")
 
 
+# The span over which feed_fetch_plan expects one fetch of every feed an hour.
+FETCH_PLAN_SPAN = ("2026-04-01T00:00:00Z", "2026-05-01T00:00:00Z")
+
+
+def fetch_plan(responses: DataFrame, start: str, end: str) -> DataFrame:
+    """Every whole hour of [start, end) for each feed, with the fetch runs of
+    exactly that window and those of wider windows that contain it."""
+    hour = F.expr("interval 1 hour")
+    first, last = utc_instant(start), utc_instant(end) - hour
+    runs = responses.groupBy("feed", "fetch_run_id", "window_start", "window_end").agg(F.min("requested_at").alias("requested_at"))
+    # Whole hours inside the window and the span.
+    start_hour = F.greatest(period_start(F.col("window_start") + F.expr("interval 1 hour - interval 1 microsecond"), 3_600), first)
+    last_hour = F.least(period_start(F.col("window_end"), 3_600) - hour, last)
+    hours = F.when(start_hour <= last_hour, F.sequence(start_hour, last_hour, hour))
+    fetched = runs.select("*", F.explode(hours).alias("hour"))
+    exact = (F.col("window_start") == F.col("hour")) & (F.col("window_end") == F.col("hour") + hour)
+    fetched = fetched.select(
+        "feed",
+        "hour",
+        F.when(exact, F.col("fetch_run_id")).alias("own_run"),
+        F.when(exact, F.col("requested_at")).alias("requested_at"),
+        F.when(~exact, F.col("fetch_run_id")).alias("wider_run"),
+    )
+    planned = responses.select("feed").distinct().select("feed", F.explode(F.sequence(first, last, hour)).alias("hour"))
+    return fetched.unionByName(planned, allowMissingColumns=True).groupBy("feed", F.col("hour").alias("window_start")).agg(
+        (F.first("hour") + hour).alias("window_end"),
+        F.count_distinct("own_run").alias("fetch_runs"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.count_distinct("wider_run").alias("wider_runs"),
+    )
+
+
+def feed_fetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Every window an hourly schedule should have requested, to find missed and repeated fetches."""
+    return fetch_plan(feed_responses(spark, root), *FETCH_PLAN_SPAN)
+
+
 def feed_coverage_gaps(
     spark: SparkSession, root: str, span_start: str = COVERAGE_SPAN[0], span_end: str = COVERAGE_SPAN[1]
 ) -> DataFrame:

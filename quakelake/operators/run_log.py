@@ -100,9 +100,9 @@ def ingest_error_alarm(spark: SparkSession, root: str) -> DataFrame:
     return minute_error_windows(error_points(run_events(spark, root)))
 
 
-def run_state_timeline(spark: SparkSession, root: str) -> DataFrame:
+def run_timelines(events: DataFrame) -> DataFrame:
     """One row per job or crawler run: start, end, final state and duration."""
-    ev = unique_events(run_events(spark, root).filter(F.col("run_id").isNotNull()))
+    ev = unique_events(events.filter(F.col("run_id").isNotNull()))
     moment = F.struct("event_time", "event_id")
 
     def latest(column: str) -> Column:
@@ -130,6 +130,41 @@ def run_state_timeline(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_state_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Start, end, final state and duration of every job or crawler run."""
+    return run_timelines(run_events(spark, root))
+
+
+def overlapping_runs(runs: DataFrame) -> DataFrame:
+    """Runs that started while others of the same resource were going, with their number.
+
+    A start adds one to the runs in progress and an end takes one away, so their
+    number is a running sum. It is taken within each day and carried from day to
+    day, so that a busy job's history is spread over many tasks. Of runs that
+    start together, the one with the lesser id counts as the earlier.
+    """
+    lasting = F.col("ended") > F.col("started")
+    start = F.struct(
+        F.col("started").alias("at"), F.lit(1).alias("starts"), "run_id", F.when(lasting, 1).otherwise(0).alias("change")
+    )
+    end = F.struct(F.col("ended").alias("at"), F.lit(0).alias("starts"), "run_id", F.lit(-1).alias("change"))
+    points = runs.select("resource_name", F.explode(F.when(lasting, F.array(start, end)).otherwise(F.array(start))).alias("point"))
+    points = points.select("resource_name", "point.*").withColumn("day", utc_date(F.col("at")))
+    days = points.groupBy("resource_name", "day").agg(F.sum("change").alias("change"))
+    earlier_days = Window.partitionBy("resource_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("resource_name", "day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("carried"))
+    earlier = Window.partitionBy("resource_name", "day").orderBy("at", "starts", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    points = points.withColumn("going", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+    counted = points.filter(F.col("starts") == 1).join(days, ["resource_name", "day"])
+    others = (F.col("carried") + F.col("going")).alias("others")
+    return counted.select("run_id", "resource_name", F.col("at").alias("started"), others).filter("others > 0")
+
+
+def concurrent_job_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Job runs that started while another run of the same job was going."""
+    return overlapping_runs(run_state_timeline(spark, root).filter(F.col("source") == "job"))
+
+
 def failures_per_resource_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per resource and UTC day: failed runs and summed function errors."""
     ev = unique_events(run_events(spark, root))

@@ -32,14 +32,12 @@ def _as_map(v: F.Column) -> F.Column:
 def field_kinds(lines: DataFrame) -> DataFrame:
     """One row per (line, field path): each top-level key and each
     ``properties.<key>``, with the JSON kind of its value."""
-    decoded = decode_lines(lines).filter("parsed")
     value = F.col("value")
-    top = decoded.select(F.explode(_as_map(value)).alias("field_path", "v"))
     props = field(value, "properties")
-    nested = decoded.select(F.explode(F.when(is_object(props), _as_map(props))).alias("key", "v")).select(
-        F.concat(F.lit("properties."), F.col("key")).alias("field_path"), "v"
-    )
-    return top.unionByName(nested).select("field_path", kind(F.col("v")).alias("kind"))
+    nested = F.transform_keys(F.when(is_object(props), _as_map(props)), lambda key, _: F.concat(F.lit("properties."), key))
+    entries = F.concat(F.map_entries(_as_map(value)), F.coalesce(F.map_entries(nested), F.array()))
+    rows = decode_lines(lines).filter("parsed").select(F.inline(entries).alias("field_path", "v"))
+    return rows.select("field_path", kind(F.col("v")).alias("kind"))
 
 
 def widest_type(kinds: F.Column) -> F.Column:
@@ -91,13 +89,18 @@ def partition_actions(lines: DataFrame, known: DataFrame) -> DataFrame:
     return joined.select(*PARTITIONS, action.alias("action"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def refreshed_catalog(actions: DataFrame, known: DataFrame, location_root: str, column_count: int) -> DataFrame:
+def refreshed_catalog(
+    actions: DataFrame, known: DataFrame, location_root: str, column_count: int, keyed: bool = False
+) -> DataFrame:
     """The partition list after a crawl: kept and added partitions, all with
-    the table's current field count (partitions inherit the table schema)."""
+    the table's current field count (partitions inherit the table schema).
+    ``keyed`` says that folders are named ``partition_0=2026`` and so on, as
+    the ingest job writes them, not just ``2026``."""
     live = actions.filter(F.col("action") != "drop")
     previous = known.dropDuplicates(list(PARTITIONS)).select(*PARTITIONS, "location", "registered_at")
     merged = live.join(previous, list(PARTITIONS), "left")
-    location = F.concat_ws("/", F.lit(location_root.rstrip("/")), *PARTITIONS)
+    folders = [F.concat(F.lit(f"{p}="), F.col(p)) if keyed else F.col(p) for p in PARTITIONS]
+    location = F.concat_ws("/", F.lit(location_root.rstrip("/")), *folders)
     return merged.select(
         *PARTITIONS,
         F.coalesce(F.col("location"), F.concat(location, F.lit("/"))).alias("location"),
@@ -106,14 +109,16 @@ def refreshed_catalog(actions: DataFrame, known: DataFrame, location_root: str,
     )
 
 
-def crawl(spark: SparkSession, lines: DataFrame, known: DataFrame, catalog_path: str, location_root: str) -> DataFrame:
+def crawl(
+    spark: SparkSession, lines: DataFrame, known: DataFrame, catalog_path: str, location_root: str, keyed: bool = False
+) -> DataFrame:
     """Infer the schema, then replace the catalog at ``catalog_path`` with the
     refreshed partition list. Returns the partition actions."""
     schema = infer_schema(lines)
     column_count = schema.count()
     actions = partition_actions(lines, known)
     staged = files.staging_path(catalog_path)
-    refreshed_catalog(actions, known, location_root, column_count).write.parquet(staged)
+    refreshed_catalog(actions, known, location_root, column_count, keyed).write.parquet(staged)
     files.publish(spark, staged, catalog_path)
     schema.write.mode("overwrite").parquet(f"{catalog_path}.schema")
     return actions

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.functions.time_parts import hour_folders
-from quakelake.operators.documents import checked_documents, materialize
+from quakelake.operators.delivery import with_deliveries
+from quakelake.operators.documents import OK_STATUS, checked_documents, materialize
 from quakelake.operators.encode import MAX_BATCH_BYTES, MAX_BATCH_RECORDS, batch_of, encoded_documents
 from quakelake.session import scratch_dir
 from quakelake.sources import landing_files
-from quakelake.sources.tables import feed_responses
+from quakelake.sources.tables import delivery_responses, feed_responses
 
 PARTITIONS = landing_files.PARTITIONS
 RECORD_FIELDS = ("generated", "properties", "geometry_type", "geometry_coordinates", "bbox")
@@ -44,18 +45,23 @@ def landed_line(payload: Column, response_id: Column, position: Column) -> Colum
 
 
 def landing_records(
-    responses: DataFrame, max_records: int = MAX_BATCH_RECORDS, max_bytes: int = MAX_BATCH_BYTES
+    responses: DataFrame,
+    max_records: int = MAX_BATCH_RECORDS,
+    max_bytes: int = MAX_BATCH_BYTES,
+    answers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per record of accepted documents: lineage, landed line, delivery
     batch and the four arrival folders. Built on the encoded documents, so each
-    record is serialised once."""
+    record is serialised once. With the delivery service's ``answers``, only
+    records that it took are kept."""
     docs = encoded_documents(responses, max_records=max_records, max_bytes=max_bytes)
-    rows = docs.select(
-        "response_id",
-        "requested_at",
-        "starts",
-        F.posexplode("lines").alias("position", "payload"),
-    )
+    carried = ["response_id", "requested_at", "starts"]
+    if answers is not None:
+        docs = with_deliveries(docs, answers)
+        carried += ["sent", "refused"]
+    rows = docs.select(*carried, F.posexplode("lines").alias("position", "payload"))
+    if answers is not None:
+        rows = rows.filter((F.col("position") < F.col("sent")) & ~F.array_contains("refused", F.col("position")))
     return rows.select(
         "response_id",
         "position",
@@ -91,14 +97,22 @@ def document_outcomes(responses: DataFrame) -> DataFrame:
     return materialize(docs)
 
 
-def ingest(spark: SparkSession, responses: DataFrame, landing_path: str, quarantine_path: str, report_path: str) -> None:
-    """Run the ingest job over ``responses`` into the three given folders.
+def ingest(
+    spark: SparkSession,
+    responses: DataFrame,
+    landing_path: str,
+    quarantine_path: str,
+    report_path: str,
+    answers: DataFrame | None = None,
+) -> None:
+    """Run the ingest job over ``responses`` into the three given folders; with
+    the delivery service's ``answers``, land only what it took.
 
     Two passes over the documents: one lands the lines, one writes the small
     per-document outcomes, from which the quarantine rows and the submitted
     counts are then split without touching the documents again.
     """
-    write_landing(landing_records(responses), landing_path)
+    write_landing(landing_records(responses, answers=answers), landing_path)
     outcomes_path = f"{report_path.rstrip('/')}.outcomes"
     document_outcomes(responses).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
@@ -141,3 +155,33 @@ def landing_write(spark: SparkSession, root: str) -> DataFrame:
     return back.groupBy(*PARTITIONS).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("response_id").alias("responses")
     )
+
+
+def run_report(responses: DataFrame, answers: DataFrame) -> DataFrame:
+    """How each ingest run ended, with its batches and records sent and delivered.
+
+    Batches are counted on the row that holds the document, so its records are
+    never spread out.
+    """
+    answered = F.when(F.col("status") == OK_STATUS, F.struct("attempt", "response_id"))
+    runs = responses.groupBy("fetch_run_id").agg(F.min(answered)["response_id"].alias("response_id"))
+    sent = F.col("sent")
+    docs = with_deliveries(encoded_documents(responses), answers).select(
+        "response_id",
+        F.when(sent > 0, F.size(F.filter("starts", lambda start: start < sent))).otherwise(0).alias("batches"),
+        sent.cast("bigint").alias("submitted"),
+        (sent - F.size("refused")).cast("bigint").alias("delivered"),
+    )
+    outcome = (
+        F.when(F.col("response_id").isNull(), "fetch_failed")
+        .when(F.col("submitted").isNull(), "rejected")
+        .when(F.col("delivered") < F.col("submitted"), "delivery_failed")
+        .otherwise("succeeded")
+    )
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("batches", "submitted", "delivered")]
+    return runs.join(docs, "response_id", "left").select("fetch_run_id", "response_id", outcome.alias("outcome"), *counts)
+
+
+def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of every ingest run, from fetch through validation to delivery."""
+    return run_report(feed_responses(spark, root), delivery_responses(spark, root))

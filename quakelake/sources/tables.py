@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_RESPONSES = "feed_responses"
+DELIVERY_RESPONSES = "delivery_responses"
 LANDING_LINES = "landing_lines"
 RUN_EVENTS = "run_events"
 ALARM_RULES = "alarm_rules"
@@ -30,6 +31,11 @@ def feed_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FEED_RESPONSES)
 
 
+def delivery_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One row per recorded answer of the delivery service, with the records it refused."""
+    return read_table(spark, root, DELIVERY_RESPONSES)
+
+
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed JSON line, with its folder levels and file."""
     return read_table(spark, root, LANDING_LINES)
