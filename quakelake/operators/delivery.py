@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quakelake.operators.encode import batch_rows
+
 MAX_RESENDS = 5
 
 DELIVERY_SCHEMA = "response_id long, position int, batch_no int, attempts int"
@@ -71,8 +73,8 @@ def deliver(
     client_factory: Callable[[], DeliveryClient],
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Send every batch of ``encoded_docs`` (rows with ``response_id``, ``lines``
-    and batch ``starts``) and return the attempts each record took.
+    """Send every batch of ``encoded_docs`` (see ``encode.encoded_documents``), one
+    row at a time, and return the attempts each record took.
 
     The library is shipped to the Python workers with the task itself, so
     executors need no separate install of it.
@@ -83,17 +85,13 @@ def deliver(
         client = client_factory()
         for pdf in batches:
             out = []
-            for response_id, lines, starts in zip(pdf["response_id"], pdf["lines"], pdf["starts"]):
-                lines, starts = list(lines), list(starts) + [len(lines)]
-                for batch_no in range(len(starts) - 1):
-                    lo, hi = starts[batch_no], starts[batch_no + 1]
-                    payload = [(line + "\n").encode("utf-8") for line in lines[lo:hi]]
-                    for offset, n in enumerate(send_batch(client, payload, sleep)):
-                        out.append((response_id, lo + offset, batch_no, n))
+            for batch in pdf.itertuples(index=False):
+                payload = [(line + "\n").encode("utf-8") for line in batch.lines]
+                for offset, n in enumerate(send_batch(client, payload, sleep)):
+                    out.append((batch.response_id, batch.first + offset, batch.batch_no, n))
             yield pd.DataFrame(out, columns=["response_id", "position", "batch_no", "attempts"])
 
-    docs = encoded_docs.filter(F.size("lines") > 0).select("response_id", "lines", "starts")
-    return docs.mapInPandas(run, DELIVERY_SCHEMA)
+    return batch_rows(encoded_docs, "response_id").drop("line_bytes").mapInPandas(run, DELIVERY_SCHEMA)
 
 
 def with_deliveries(docs: DataFrame, answers: DataFrame) -> DataFrame:

@@ -61,9 +61,16 @@ def batch_starts(sizes: Column, max_records: int = MAX_BATCH_RECORDS, max_bytes:
     return F.when(F.size(sizes) > 0, F.aggregate(sizes, init, step, lambda acc: acc["starts"]))
 
 
-def batch_of(position: Column, starts: Column) -> Column:
-    """Batch number of the record at ``position`` given the batch start positions."""
-    return (F.size(F.filter(starts, lambda s: s <= position)) - 1).cast("int")
+def batch_rows(docs: DataFrame, *carry: str) -> DataFrame:
+    """One row per delivery batch of encoded documents: ``batch_no``, the position
+    ``first`` of its first record, its ``lines`` and their ``line_bytes``."""
+
+    def one_batch(start: Column, k: Column) -> Column:
+        count = F.coalesce(F.try_element_at("starts", k + 2), F.size("lines")) - start
+        parts = [F.slice(name, start + 1, count).alias(name) for name in ("lines", "line_bytes")]
+        return F.struct(k.alias("batch_no"), start.alias("first"), *parts)
+
+    return docs.select(*carry, F.inline(F.transform("starts", one_batch)))
 
 
 def encoded_documents(
@@ -91,24 +98,16 @@ def encoded_documents(
 
 def encoded_lines(responses: DataFrame, **caps) -> DataFrame:
     """One row per record: response, ``position``, ``line``, ``line_bytes`` and ``batch_no``."""
-    docs = encoded_documents(responses, **caps)
-    rows = docs.select(
-        "response_id",
-        "feed",
-        "window_start",
-        "requested_at",
-        "starts",
-        F.posexplode(F.arrays_zip("lines", "line_bytes")).alias("position", "rec"),
+    carried = ("response_id", "feed", "window_start", "requested_at")
+    rows = batch_rows(encoded_documents(responses, **caps), *carried).select(
+        *carried, "batch_no", "first", F.posexplode(F.arrays_zip("lines", "line_bytes")).alias("k", "rec")
     )
     return rows.select(
-        "response_id",
-        "feed",
-        "window_start",
-        "requested_at",
-        "position",
+        *carried,
+        (F.col("first") + F.col("k")).alias("position"),
         F.col("rec.lines").alias("line"),
         F.col("rec.line_bytes").alias("line_bytes"),
-        batch_of(F.col("position"), F.col("starts")).alias("batch_no"),
+        "batch_no",
     )
 
 

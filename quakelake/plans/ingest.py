@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quakelake.functions.time_parts import hour_folders
 from quakelake.operators.delivery import with_deliveries
 from quakelake.operators.documents import OK_STATUS, checked_documents, materialize
-from quakelake.operators.encode import MAX_BATCH_BYTES, MAX_BATCH_RECORDS, batch_of, encoded_documents
+from quakelake.operators.encode import MAX_BATCH_BYTES, MAX_BATCH_RECORDS, batch_rows, encoded_documents
 from quakelake.session import scratch_dir
 from quakelake.sources import landing_files
 from quakelake.sources.tables import delivery_responses, feed_responses
@@ -55,18 +55,19 @@ def landing_records(
     record is serialised once. With the delivery service's ``answers``, only
     records that it took are kept."""
     docs = encoded_documents(responses, max_records=max_records, max_bytes=max_bytes)
-    carried = ["response_id", "requested_at", "starts"]
+    carried = ["response_id", "requested_at"]
     if answers is not None:
         docs = with_deliveries(docs, answers)
         carried += ["sent", "refused"]
-    rows = docs.select(*carried, F.posexplode("lines").alias("position", "payload"))
+    rows = batch_rows(docs, *carried).select(*carried, "batch_no", "first", F.posexplode("lines").alias("k", "payload"))
+    rows = rows.withColumn("position", F.col("first") + F.col("k"))
     if answers is not None:
         rows = rows.filter((F.col("position") < F.col("sent")) & ~F.array_contains("refused", F.col("position")))
     return rows.select(
         "response_id",
         "position",
         landed_line(F.col("payload"), F.col("response_id"), F.col("position")).alias("line"),
-        batch_of(F.col("position"), F.col("starts")).alias("batch_no"),
+        "batch_no",
         *hour_folders(F.col("requested_at")),
     )
 

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quakelake.operators.encode import batch_of, batch_starts
+from quakelake.operators.encode import batch_rows, batch_starts
 
 
 def sequential(sizes, max_records=498, max_bytes=4_000_000):
@@ -21,16 +21,13 @@ def sequential(sizes, max_records=498, max_bytes=4_000_000):
 
 
 def packed(spark, cases, **caps):
-    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "doc long, sizes array<int>")
-    df = df.withColumn("starts", batch_starts(F.col("sizes"), **caps))
-    rows = df.select("doc", F.posexplode("sizes").alias("pos", "s"), "starts").select(
-        "doc", "pos", batch_of(F.col("pos"), F.col("starts")).alias("b")
-    )
-    out = {}
-    for r in rows.collect():
-        out.setdefault(r.doc, {}).setdefault(r.b, 0)
-        out[r.doc][r.b] += 1
-    return [[out.get(i, {})[k] for k in sorted(out.get(i, {}))] for i in range(len(cases))]
+    df = spark.createDataFrame([(i, c, c) for i, c in enumerate(cases)], "doc long, lines array<int>, line_bytes array<int>")
+    out = [[] for _ in cases]
+    for r in batch_rows(df.withColumn("starts", batch_starts(F.col("line_bytes"), **caps)), "doc").orderBy("doc", "batch_no").collect():
+        assert r.first == sum(out[r.doc]) and r.batch_no == len(out[r.doc])
+        assert r.lines == r.line_bytes == cases[r.doc][r.first : r.first + len(r.lines)]
+        out[r.doc].append(len(r.lines))
+    return out
 
 
 def test_caps_edge_cases(spark):
