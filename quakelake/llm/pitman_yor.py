@@ -3,21 +3,23 @@
 Every context is a restaurant whose customers are the words that followed it.
 A customer sits at a table that serves its word or opens a new one, and every
 new table sends a customer to the parent restaurant. Contexts form three
-levels: a frequent previous word; the last byte of the previous word, shared
-by all words that end alike; and the root, shared by all. Below the root every
-known word is as likely as one more event that stands for all unknown words.
+levels: the previous word; the last byte of the previous word, shared by all
+words that end alike; and the root, shared by all. The start of a text stands
+beside the last bytes. Below the root every known word is as likely as one
+more event that stands for all unknown words.
 
 Seats are sampled by Gibbs: all customers of one word leave one restaurant and
-take seats again, given everyone else. All that a word needs lies in one row,
-and restaurants meet only through their totals, so words are sampled in
-parallel and the totals renewed after each sweep. Probabilities use the seats
-averaged over the last passes, and so add up to one.
+take seats again, given everyone else. Restaurants meet only through their
+totals, so words are sampled in parallel and the totals renewed after each
+sweep. A customer who is alone with its word after a context always has one
+table: such pairs are only counted, and a word's row lists the repeated ones.
+Probabilities use the seats averaged over the last passes, and so add up to one.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,15 +27,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quakelake.llm.storage import StoredTable, ship_library, stored
 from quakelake.sources.tables import read_table
 
-# A word with this share of all tokens is a context of its own: 200 words at most.
-CONTEXT_SHARE = 0.005
-# A word with this share is scored where the text is read: 20,000 words at most. Others are joined.
-HEAD_SHARE = 5e-5
-
 # Discount and strength of each level, the root first.
 DISCOUNTS = (0.6, 0.75, 0.8)
 STRENGTHS = (10.0, 5.0, 5.0)
@@ -41,14 +39,12 @@ STRENGTHS = (10.0, 5.0, 5.0)
 SWEEPS = 2
 PASSES = 6
 
-# The end of a text is a token without letters, which no word can be.
+# The end of a text is a token without letters, which no word can be. As a context it stands for the start of the next.
 END = b""
-# Contexts 0 to 255 are last bytes, then comes the start of a text, then frequent words.
+# Restaurants of the middle level: 0 to 255 are last bytes, then comes the start of a text.
 START = 256
-_FIRST_WORD = 257
-# Distinct strings a task counts before it hands them on.
-_COUNTED = 400_000
-# Tokens a task holds as numbers before it counts them.
+_MIDDLES = 257
+# Tokens a task holds as numbers before it hands on their pairs.
 _HELD = 2_000_000
 
 
@@ -59,27 +55,20 @@ def tokens(text: str | None) -> list[bytes]:
     return found
 
 
-class ContextOf(dict):
-    """Word -> the context it makes for the next one."""
-
-    def __init__(self, frequent: list[bytes]):
-        super().__init__((word, _FIRST_WORD + k) for k, word in enumerate(frequent))
-
-    def __missing__(self, word: bytes) -> int:
-        return word[-1]
+def _middle() -> Column:
+    """The middle restaurant above ``context``."""
+    last = F.conv(F.hex(F.substring("context", -1, 1)), 16, 10).cast("int")
+    return F.when(F.length("context") == 0, START).otherwise(last)
 
-    def before(self, words: list[bytes]) -> list[int]:
-        return [START, *map(self.__getitem__, words[:-1])]
 
-
-def parents(frequent: list[bytes]) -> np.ndarray:
-    """The parent context of every context; last bytes and the start point at themselves."""
-    return np.array([*range(_FIRST_WORD), *(word[-1] for word in frequent)], np.int64)
+def _repeated() -> Column:
+    """Whether a pair's seats must be sampled: a word met more than once after the same word."""
+    return (F.length("context") > 0) & (F.col("n") > 1)
 
 
 @dataclass
 class Totals:
-    """Customers and tables of every context's restaurant, and of the root."""
+    """Customers and tables of every middle restaurant, and of the root."""
 
     customers: np.ndarray
     tables: np.ndarray
@@ -87,54 +76,25 @@ class Totals:
     root_tables: float
 
 
-def frequent_words(docs: DataFrame) -> list[bytes]:
-    """Words with a share of all tokens of ``CONTEXT_SHARE`` or more, in order.
+def word_pairs(docs: DataFrame, listed: bool) -> DataFrame:
+    """Words with the word before them: (word, context, n), or with the doc_id of every occurrence, (word, context, ids).
 
-    A task counts all its words and hands on those that reach a tenth of that
-    share there, so a word's share is at most that tenth too low.
+    A pair has a row for every few million tokens that hold it.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                seen.update(tokens(text.as_py()))
-                if len(seen) > _COUNTED:
-                    yield _often(seen)
-                    seen.clear()
-        yield _often(seen)
-
-    def _often(seen: Counter) -> pa.RecordBatch:
-        total = seen.total()
-        often = {word: n for word, n in seen.items() if n >= CONTEXT_SHARE / 10 * total and word != END}
-        columns = [pa.array([None, *often], pa.binary()), pa.array([total, *often.values()], pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "n"])
-
-    # The row without a word counts all tokens.
-    partial = docs.select("text").mapInArrow(count, "word binary, n long")
-    counts = {row["word"]: row["n"] for row in partial.groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    total = counts.pop(None, 0)
-    return sorted(bytes(word) for word, n in counts.items() if n >= CONTEXT_SHARE * total)
-
-
-def context_counts(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
-    """One row per word with the contexts it followed and how often: (word, contexts, counts)."""
-    size = _FIRST_WORD + len(frequent)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context_of = ContextOf(frequent)
-        # The end of a text comes before the next one, and so stands for its start.
-        context_of[END] = START
-        number_of, texts, held = _numbering(), [], 0
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number_of, texts, ids, held = _numbering(), [], [], 0
         for batch in batches:
-            for text in batch.column("text"):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = tokens(text.as_py())
                 texts.append(np.fromiter(map(number_of.__getitem__, words), np.int64, len(words)))
+                ids.append(doc_id)
                 held += len(words)
                 if held > _HELD:
-                    yield _counted(number_of, context_of, texts)
-                    number_of, texts, held = _numbering(), [], 0
-        yield _counted(number_of, context_of, texts)
+                    yield _paired(number_of, texts, ids)
+                    number_of, texts, ids, held = _numbering(), [], [], 0
+        if texts:
+            yield _paired(number_of, texts, ids)
 
     def _numbering() -> defaultdict:
         """Numbers words as they come; the end of a text is 0."""
@@ -142,21 +102,25 @@ def context_counts(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
         number_of[END]
         return number_of
 
-    def _counted(number_of: defaultdict, context_of: ContextOf, texts: list[np.ndarray]) -> pa.RecordBatch:
-        words = np.concatenate([np.zeros(1, np.int64), *texts])
-        contexts = np.fromiter(map(context_of.__getitem__, number_of), np.int64, len(number_of))
-        pairs, counts = np.unique(words[1:] * size + contexts[words[:-1]], return_counts=True)
-        columns = [
-            pa.array(list(number_of), pa.binary()).take(pa.array(pairs // size)),
-            pa.array((pairs % size).astype(np.int32)),
-            pa.array(counts.astype(np.int64)),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["word", "context", "n"])
-
-    partial = docs.select("text").mapInArrow(count, "word binary, context int, n long").repartition("word")
-    pairs = partial.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    listed = pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("pairs"))
-    return listed.select("word", F.col("pairs.context").alias("contexts"), F.col("pairs.n").alias("counts"))
+    def _paired(number_of: defaultdict, texts: list[np.ndarray], ids: list) -> pa.RecordBatch:
+        words, size = np.concatenate([np.zeros(1, np.int64), *texts]), len(number_of)
+        keys = words[1:] * size + words[:-1]
+        if listed:
+            order = np.argsort(keys, kind="stable")
+            pairs, starts = np.unique(keys[order], return_index=True)
+            text_of = np.repeat(np.arange(len(texts)), [len(text) for text in texts])[order]
+            ends = pa.array(np.append(starts, len(keys)).astype(np.int32))
+            values = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int64()).take(pa.array(text_of)))
+        else:
+            pairs, counts = np.unique(keys, return_counts=True)
+            values = pa.array(counts.astype(np.int64))
+        names = pa.array(list(number_of), pa.binary())
+        columns = [names.take(pa.array(pairs // size)), names.take(pa.array(pairs % size)), values]
+        return pa.RecordBatch.from_arrays(columns, schema=pa.schema([pa.field(n, c.type, False) for n, c in zip(kind.names, columns)]))
+
+    last = T.StructField("ids", T.ArrayType(T.LongType()), False) if listed else T.StructField("n", T.LongType(), False)
+    kind = T.StructType([T.StructField("word", T.BinaryType(), False), T.StructField("context", T.BinaryType(), False), last])
+    return docs.select("doc_id", "text").mapInArrow(work, kind)
 
 
 def take_seats(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -180,23 +144,25 @@ def take_seats(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np
 
 
 def sample_words(
-    contexts: np.ndarray, counts: np.ndarray, word: np.ndarray, parent: np.ndarray, totals: Totals, unseen: float, seed: int
+    word: np.ndarray, middle: np.ndarray, counts: np.ndarray, own: np.ndarray, tables: np.ndarray, totals: Totals, unseen: float, seed: int
 ) -> tuple[np.ndarray, ...]:
-    """Gibbs passes over some words; ``word`` numbers the word of each (context, count).
+    """Gibbs passes over some words; ``word`` numbers the word of each (middle restaurant, count).
 
-    Returns for every (word, context), parents included: word, context and
-    average customers and tables; then the same averages of each word at the root.
+    Where ``own`` is set the customers sit in a restaurant below the middle one,
+    and ``tables`` has that restaurant's tables; the others come to the middle
+    one directly. Returns the average tables of each word below; word, middle
+    restaurant and average customers and tables there; then the same averages
+    of each word at the root.
     """
     rng = np.random.default_rng(seed)
     words = int(word.max()) + 1
-    own = contexts >= _FIRST_WORD
-    place, at = np.unique(word * _FIRST_WORD + parent[contexts], return_inverse=True)
-    middle_word, middle = place // _FIRST_WORD, place % _FIRST_WORD
+    place, at = np.unique(word * _MIDDLES + middle, return_inverse=True)
+    middle_word, middle = place // _MIDDLES, place % _MIDDLES
     direct = np.bincount(at[~own], counts[~own], len(place))
     (d0, d1, d2), (s0, s1, s2) = DISCOUNTS, STRENGTHS
     pull0 = np.full(words, (s0 + d0 * totals.root_tables) * unseen)
     weight1 = s1 + d1 * totals.tables[middle]
-    weight2 = s2 + d2 * totals.tables[contexts[own]]
+    weight2 = s2 + d2 * tables
     p1 = np.full(len(place), unseen)
     p0 = np.full(words, unseen)
     sums = [0.0] * 5
@@ -212,14 +178,7 @@ def sample_words(
             state = (tables2, customers1, tables1, customers0, tables0)
             sums = [a + b / (PASSES - PASSES // 2) for a, b in zip(sums, state)]
     tables2, customers1, tables1, customers0, tables0 = sums
-    return (
-        np.concatenate([word[own], middle_word]),
-        np.concatenate([contexts[own], middle]),
-        np.concatenate([counts[own], customers1]),
-        np.concatenate([tables2, tables1]),
-        customers0,
-        tables0,
-    )
+    return tables2, middle_word, middle, customers1, tables1, customers0, tables0
 
 
 def _flat(batch: pa.RecordBatch, lists: str, *values: str) -> tuple[np.ndarray, ...]:
@@ -229,156 +188,185 @@ def _flat(batch: pa.RecordBatch, lists: str, *values: str) -> tuple[np.ndarray,
     return rows, *(batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in (lists, *values))
 
 
-_SEATED = "word binary, n long, root_customers float, root_tables float, contexts array<int>, customers array<float>, tables array<float>"
+_SEATED = (
+    "word binary, n long, root_customers float, root_tables float, middles array<int>, customers array<float>, "
+    "tables array<float>, before array<binary>, times array<long>, seats array<float>"
+)
 
 
-def seat(counted: DataFrame, parent: np.ndarray, totals: Totals, unseen: float, sweep: int) -> DataFrame:
+def seat(counted: DataFrame, totals: Totals, unseen: float, sweep: int) -> DataFrame:
     """One sweep: every word of ``counted`` with its average seats in each restaurant."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             if not batch.num_rows:
                 continue
-            word, contexts, counts = _flat(batch, "contexts", "counts")
-            found = sample_words(contexts, counts.astype(float), word, parent, totals, unseen, 1000 * sweep + number)
-            word_of, context, customers, tables, root_customers, root_tables = found
-            order = np.argsort(word_of, kind="stable")
+            word1, middle1, direct = _flat(batch, "direct_middles", "direct")
+            word2, middle2, times, tables = _flat(batch, "own_middles", "times", "own_tables")
+            word, counts = np.concatenate([word1, word2]), np.concatenate([direct, times]).astype(float)
+            middle, own = np.concatenate([middle1, middle2]).astype(np.int64), np.arange(len(word)) >= len(word1)
+            found = sample_words(word, middle, counts, own, tables.astype(float), totals, unseen, 1000 * sweep + number)
+            seats, word_of, middles, customers, shared, root_customers, root_tables = found
+            # The places come in the order of their words.
             ends = np.concatenate([[0], np.cumsum(np.bincount(word_of, minlength=batch.num_rows))]).astype(np.int32)
             lists = [
-                pa.ListArray.from_arrays(ends, pa.array(values[order], kind))
-                for values, kind in ((context, pa.int32()), (customers, pa.float32()), (tables, pa.float32()))
+                pa.ListArray.from_arrays(ends, pa.array(values, kind))
+                for values, kind in ((middles, pa.int32()), (customers, pa.float32()), (shared, pa.float32()))
             ]
+            below = np.concatenate([[0], np.cumsum(np.bincount(word2, minlength=batch.num_rows))]).astype(np.int32)
             columns = [
                 batch.column("word"),
                 pa.array(np.bincount(word, counts, batch.num_rows).astype(np.int64)),
                 pa.array(root_customers, pa.float32()),
                 pa.array(root_tables, pa.float32()),
                 *lists,
+                batch.column("before"),
+                batch.column("times"),
+                pa.ListArray.from_arrays(below, pa.array(seats, pa.float32())),
             ]
-            names = ["word", "n", "root_customers", "root_tables", "contexts", "customers", "tables"]
+            names = [part.split()[0] for part in _SEATED.split(", ")]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return counted.mapInArrow(sample, _SEATED)
 
 
-def add_up(seated: DataFrame, size: int) -> Totals:
-    """Totals of every restaurant; each task sends one row for each context."""
+def add_up(seated: DataFrame) -> Totals:
+    """Totals of the middle restaurants and the root; each task sends one row for each."""
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, size + 1))
+        sums = np.zeros((2, _MIDDLES + 1))
         for batch in batches:
-            _, contexts, customers, tables = _flat(batch, "contexts", "customers", "tables")
-            sums[0, :size] += np.bincount(contexts, customers, size)
-            sums[1, :size] += np.bincount(contexts, tables, size)
-            sums[:, size] += [np.sum(batch.column(f"root_{name}").to_numpy(), dtype=float) for name in ("customers", "tables")]
-        columns = [pa.array(np.arange(size + 1), pa.int32()), pa.array(sums[0]), pa.array(sums[1])]
-        yield pa.RecordBatch.from_arrays(columns, ["context", "customers", "tables"])
+            _, middles, customers, tables = _flat(batch, "middles", "customers", "tables")
+            sums[0, :_MIDDLES] += np.bincount(middles, customers, _MIDDLES)
+            sums[1, :_MIDDLES] += np.bincount(middles, tables, _MIDDLES)
+            sums[:, _MIDDLES] += [np.sum(batch.column(f"root_{name}").to_numpy(), dtype=float) for name in ("customers", "tables")]
+        columns = [pa.array(np.arange(_MIDDLES + 1), pa.int32()), pa.array(sums[0]), pa.array(sums[1])]
+        yield pa.RecordBatch.from_arrays(columns, ["middle", "customers", "tables"])
+
+    partial = seated.select("middles", "customers", "tables", "root_customers", "root_tables")
+    partial = partial.mapInArrow(total, "middle int, customers double, tables double")
+    rows = partial.groupBy("middle").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toPandas()
+    sums = np.zeros((2, _MIDDLES + 1))
+    sums[:, rows["middle"]] = rows[["customers", "tables"]].to_numpy().T
+    return Totals(sums[0, :_MIDDLES], sums[1, :_MIDDLES], sums[0, _MIDDLES], sums[1, _MIDDLES])
+
 
-    partial = seated.mapInArrow(total, "context int, customers double, tables double")
-    rows = partial.groupBy("context").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toPandas()
-    sums = np.zeros((2, size + 1))
-    sums[:, rows["context"]] = rows[["customers", "tables"]].to_numpy().T
-    return Totals(sums[0, :size], sums[1, :size], sums[0, size], sums[1, size])
+def _sampled_pairs(seated: DataFrame) -> DataFrame:
+    """(word, context, customers, tables) of the repeated pairs in ``seated``."""
+    pair = F.explode(F.arrays_zip("before", "times", "seats")).alias("pair")
+    columns = ["word", "pair.before as context", "double(pair.times) as customers", "double(pair.seats) as tables"]
+    return seated.select("word", pair).selectExpr(*columns)
 
 
 @dataclass
 class PitmanYor:
-    """A trained model: seats of every word in a stored table, the rest small."""
+    """A trained model: stored tables of words, of contexts and of pairs; the rest is small.
 
-    seated: DataFrame
-    frequent: list[bytes]
+    words: (word, n, root, middles, likely), a word's probability at the root and in the middle restaurants it was in.
+    contexts: (context, all_customers, all_tables), the totals of every previous word's restaurant.
+    pairs: (word, context, known, base, score), log10 probabilities of every pair that was learnt.
+    """
+
+    words: DataFrame
+    contexts: DataFrame
+    pairs: DataFrame | None
     totals: Totals
     train_tokens: int
     known_words: int
 
-    def backoff(self) -> np.ndarray:
-        """What each context leaves to its parent; last, what the root leaves to words it has not met."""
-        level = np.where(np.arange(len(self.totals.tables)) >= _FIRST_WORD, 2, 1)
-        d, s = np.array(DISCOUNTS)[level], np.array(STRENGTHS)[level]
-        root = (STRENGTHS[0] + DISCOUNTS[0] * self.totals.root_tables) / (STRENGTHS[0] + self.totals.root_customers)
-        return np.append((s + d * self.totals.tables) / (s + self.totals.customers), root)
-
-    def unknown(self) -> float:
-        """Probability of an unknown word at the root."""
-        return float(self.backoff()[-1] / (self.known_words + 1))
-
-    def probabilities(self, rows: DataFrame) -> DataFrame:
-        """(word, n, root, contexts, likely): each word's probability at the root and after each context it followed."""
-        parent, backoff, totals = parents(self.frequent), self.backoff(), self.totals
-        unseen = self.unknown()
-        (d0, d1, d2), (s0, s1, s2) = DISCOUNTS, STRENGTHS
-
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                word, contexts, customers, tables = _flat(batch, "contexts", "customers", "tables")
-                met, shared = (batch.column(f"root_{name}").to_numpy().astype(float) for name in ("customers", "tables"))
-                root = (met - d0 * shared) / (s0 + totals.root_customers) + unseen
-                own = contexts >= _FIRST_WORD
-                d, s = np.where(own, d2, d1), np.where(own, s2, s1)
-                mass = (customers - d * tables) / (s + totals.customers[contexts])
-                likely = mass + backoff[contexts] * root[word]
-                # Frequent words lean on their last byte, whose entry lies among those of the same word.
-                key = word * _FIRST_WORD + contexts
-                middle = np.flatnonzero(~own)
-                middle = middle[np.argsort(key[middle])]
-                wanted = word[own] * _FIRST_WORD + parent[contexts[own]]
-                likely[own] = mass[own] + backoff[contexts[own]] * likely[middle[np.searchsorted(key[middle], wanted)]]
-                lists = pa.ListArray.from_arrays(batch.column("contexts").offsets, pa.array(likely, pa.float64()))
-                columns = [batch.column("word"), batch.column("n"), pa.array(root), batch.column("contexts"), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "n", "root", "contexts", "likely"])
-
-        return rows.mapInArrow(work, "word binary, n long, root double, contexts array<int>, likely array<double>")
+    def scores(self, asked: DataFrame) -> DataFrame:
+        """``asked`` with known, base and score: the log10 probabilities of ``word`` alone and after ``context``."""
+        met = asked.join(self.pairs, ["word", "context"])
+        new = asked.join(self.pairs, ["word", "context"], "left_anti")
+        nobody = F.lit(0.0)
+        return met.unionByName(self.judge(new.withColumns({"customers": nobody, "tables": nobody})))
+
+    def judge(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with known, base and score in place of their customers and tables."""
+        backoff = F.lit(_backoff(self.totals).tolist())
+        (_, _, d), (_, _, s) = DISCOUNTS, STRENGTHS
+        place = F.nullif(F.array_position("middles", _middle()), F.lit(0)).cast("int")
+        root = F.coalesce("root", F.lit(_unknown(self.totals, self.known_words)))
+        up = F.coalesce(F.try_element_at("likely", place), F.element_at(backoff, _middle() + 1) * root)
+        customers, tables = (F.coalesce(name, F.lit(0.0)) for name in ("all_customers", "all_tables"))
+        # A context without customers, and the start of a text, leave all to the middle restaurant.
+        likely = (F.col("customers") - d * F.col("tables") + (s + d * tables) * up) / (s + customers)
+        room = float(self.train_tokens + self.known_words + 1)
+        joined = pairs.join(self.words, "word", "left").join(self.contexts, "context", "left")
+        kept = [name for name in pairs.columns if name not in ("customers", "tables")]
+        base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(room))
+        return joined.select(*kept, F.col("n").isNotNull().alias("known"), base.alias("base"), F.log10(likely).alias("score"))
+
+
+def _backoff(totals: Totals) -> np.ndarray:
+    """What each middle restaurant leaves to the root."""
+    return (STRENGTHS[1] + DISCOUNTS[1] * totals.tables) / (STRENGTHS[1] + totals.customers)
+
+
+def _unknown(totals: Totals, known_words: int) -> float:
+    """Probability of an unknown word at the root."""
+    left = (STRENGTHS[0] + DISCOUNTS[0] * totals.root_tables) / (STRENGTHS[0] + totals.root_customers)
+    return float(left / (known_words + 1))
+
+
+def word_probabilities(seated: DataFrame, totals: Totals, known_words: int) -> DataFrame:
+    """(word, n, root, middles, likely): each word's probability at the root and in the middle restaurants it was in."""
+    backoff, unseen = _backoff(totals), _unknown(totals, known_words)
+    (d0, d1, _), (s0, s1, _) = DISCOUNTS, STRENGTHS
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, middles, customers, tables = _flat(batch, "middles", "customers", "tables")
+            met, shared = (batch.column(f"root_{name}").to_numpy().astype(float) for name in ("customers", "tables"))
+            root = (met - d0 * shared) / (s0 + totals.root_customers) + unseen
+            likely = (customers - d1 * tables) / (s1 + totals.customers[middles]) + backoff[middles] * root[word]
+            lists = pa.ListArray.from_arrays(batch.column("middles").offsets, pa.array(likely, pa.float64()))
+            columns = [batch.column("word"), batch.column("n"), pa.array(root), batch.column("middles"), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "root", "middles", "likely"])
+
+    rows = seated.select("word", "n", "root_customers", "root_tables", "middles", "customers", "tables")
+    return rows.mapInArrow(work, "word binary, n long, root double, middles array<int>, likely array<double>")
 
 
 def train(spark: SparkSession, docs: DataFrame) -> PitmanYor:
     """Learn from all texts of ``docs``. A null text is an empty one: its only token is the end."""
     ship_library(spark)
-    frequent = frequent_words(docs)
-    counted = stored(spark, context_counts(docs, frequent), "pitman-yor")
-    in_all = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
-    total, known = counted.agg(F.coalesce(F.sum(in_all), F.lit(0)), F.count("*")).first()
-    parent, unseen = parents(frequent), 1 / (known + 1)
-    # Before the first sweep every restaurant has as many tables as an even share of the words would take.
-    size = len(parent)
-    totals = Totals(np.full(size, total / size), np.full(size, known / size), float(known), float(known))
+    counts = word_pairs(docs, listed=False).groupBy("word", "context").agg(F.sum("n").alias("n"))
+    counted = StoredTable(spark, counts, "pitman-yor")
+    pairs = counted.rows
+    # Customers who come to a middle restaurant whatever the seats below it.
+    direct = pairs.where(~_repeated()).groupBy("word", _middle().alias("middle")).agg(F.sum("n").alias("n"))
+    direct = direct.groupBy("word").agg(F.collect_list(F.struct("middle", "n")).alias("pairs"))
+    direct = stored(spark, direct.selectExpr("word", "pairs.middle as direct_middles", "pairs.n as direct"), "pitman-yor")
+    # Before the first sweep every word has one table in each restaurant.
+    totals_of = [F.sum("n").alias("all_customers"), F.count_if(F.col("n") == 1).alias("single"), F.count("*").cast("double").alias("all_tables")]
+    contexts = stored(spark, pairs.where(F.length("context") > 0).groupBy("context").agg(*totals_of), "pitman-yor")
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Every word comes before another or the end of its text; the end itself is the one more.
+    known = contexts.count() + (total > 0)
+    unseen = 1 / (known + 1)
+    totals = Totals(np.full(_MIDDLES, total / _MIDDLES), np.full(_MIDDLES, known / _MIDDLES), float(known), float(known))
+    seated = None
     for sweep in range(SWEEPS):
-        table = StoredTable(spark, seat(counted, parent, totals, unseen, sweep), "pitman-yor")
-        totals = add_up(table.rows, size)
-        if sweep < SWEEPS - 1:
-            table.drop()
-    return PitmanYor(table.rows, frequent, totals, total, known)
-
-
-class HeadScorer:
-    """Scores the frequent words of a text from arrays every worker holds."""
-
-    def __init__(self, model: PitmanYor, head: list):
-        self.frequent, self.parent, self.backoff = model.frequent, parents(model.frequent), model.backoff()
-        self.numbers = {bytes(row["word"]): k for k, row in enumerate(head)}
-        self.n = np.array([row["n"] for row in head], float)
-        self.root = np.array([row["root"] for row in head])
-        size = len(self.parent)
-        keys = [k * size + np.array(row["contexts"], np.int64) for k, row in enumerate(head)]
-        keys, likely = np.concatenate([[-1], *keys]), np.concatenate([[0.0], *(row["likely"] for row in head)])
-        order = np.argsort(keys)
-        self.keys, self.likely = keys[order].astype(np.int64), likely[order]
-
-    def probabilities(self, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """The probability of each numbered word after its context."""
-        size = len(self.parent)
-        found = self._seen(word * size + context)
-        lost = np.flatnonzero(found == 0)
-        if len(lost):
-            word, context = word[lost], context[lost]
-            middle = self.parent[context]
-            up = self._seen(word * size + middle)
-            up = np.where(up == 0, self.backoff[middle] * self.root[word], up)
-            found[lost] = np.where(context == middle, up, self.backoff[context] * up)
-        return found
-
-    def _seen(self, keys: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[place] == keys, self.likely[place], 0.0)
+        listed = pairs.where(_repeated()).join(contexts, "context").withColumn("middle", _middle())
+        listed = listed.groupBy("word").agg(F.collect_list(F.struct("context", "n", "middle", "all_tables")).alias("own"))
+        own = ["own.context as before", "own.n as times", "own.middle as own_middles", "own.all_tables as own_tables"]
+        rows = direct.join(listed.selectExpr("word", *own), "word", "full")
+        last, seated = seated, StoredTable(spark, seat(rows, totals, unseen, sweep), "pitman-yor")
+        if last:
+            last.drop()
+        totals = add_up(seated.rows)
+        sampled = _sampled_pairs(seated.rows).groupBy("context").agg(F.sum("tables").alias("sampled"))
+        tables = (F.col("single") + F.coalesce("sampled", F.lit(0.0))).alias("all_tables")
+        contexts = stored(spark, contexts.join(sampled, "context", "left").select("context", "all_customers", "single", tables), "pitman-yor")
+    words = stored(spark, word_probabilities(seated.rows, totals, known), "pitman-yor")
+    model = PitmanYor(words, contexts.drop("single"), None, totals, total, known)
+    alone = F.when(F.length("context") > 0, 1.0).otherwise(0.0)
+    single = pairs.where(~_repeated()).select("word", "context", alone.alias("customers"), alone.alias("tables"))
+    model.pairs = stored(spark, model.judge(single.unionByName(_sampled_pairs(seated.rows))), "pitman-yor")
+    seated.drop()
+    counted.drop()
+    return model
 
 
 def score(spark: SparkSession, docs: DataFrame, model: PitmanYor) -> DataFrame:
@@ -386,75 +374,15 @@ def score(spark: SparkSession, docs: DataFrame, model: PitmanYor) -> DataFrame:
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that
     of single words with one added to each count; perplexity is 10 to the power
-    of -score / n_tokens. Frequent words are scored where the text is read, all
-    others by a join with the model. Rows that repeat a doc_id are summed.
+    of -score / n_tokens. Rows that repeat a doc_id are summed.
     """
     ship_library(spark)
-    limit = max(1.0, HEAD_SHARE * model.train_tokens)
-    head = model.probabilities(model.seated.where(F.col("n") >= limit)).collect()
-    shared = spark.sparkContext.broadcast(HeadScorer(model, head))
-    room = model.train_tokens + model.known_words + 1
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = shared.value
-        context_of, number_of = ContextOf(scorer.frequent), scorer.numbers
-        names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "word", "context"]
-
-        def rows(ids, counts, known, base, likely, words, contexts) -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.int32())
-            values = (ids, counts, known, base, likely, words, contexts)
-            return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names)
-
-        for batch in batches:
-            texts, rare_ids, rare_words, rare_contexts = [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                words = tokens(text.as_py())
-                contexts = context_of.before(words)
-                numbers = np.fromiter(map(number_of.get, words, itertools.repeat(-1)), np.int64, len(words))
-                common = numbers >= 0
-                number, context = numbers[common], np.array(contexts, np.int64)[common]
-                base = np.log10((scorer.n[number] + 1) / room).sum() if len(number) else 0.0
-                likely = np.log10(scorer.probabilities(number, context)).sum() if len(number) else 0.0
-                texts.append((doc_id, len(words), len(number), float(base), float(likely), None, None))
-                for k in np.flatnonzero(~common).tolist():
-                    rare_words.append(words[k])
-                    rare_contexts.append(contexts[k])
-                rare_ids += [doc_id] * (len(words) - len(number))
-                if len(rare_ids) > _COUNTED:
-                    nothing = [None] * len(rare_ids)
-                    yield rows(rare_ids, nothing, nothing, nothing, nothing, rare_words, rare_contexts)
-                    rare_ids, rare_words, rare_contexts = [], [], []
-            if texts:
-                yield rows(*zip(*texts))
-            nothing = [None] * len(rare_ids)
-            yield rows(rare_ids, nothing, nothing, nothing, nothing, rare_words, rare_contexts)
-
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, word binary, context int"
-    parts = docs.select("doc_id", "text").mapInArrow(read, schema)
-    rare = model.probabilities(model.seated.where(F.col("n") < limit))
-    return _add_rare(parts, rare, model, room)
-
-
-def _add_rare(parts: DataFrame, rare: DataFrame, model: PitmanYor, room: int) -> DataFrame:
-    """Joins the rare words in ``parts`` with the model and sums all parts of each text."""
-    parent = F.lit(parents(model.frequent).tolist())
-    backoff = F.lit(model.backoff().tolist())
-
-    def seen(context: Column) -> Column:
-        return F.try_element_at("likely", F.nullif(F.array_position("contexts", context), F.lit(0)).cast("int"))
-
-    context = F.col("context")
-    middle = F.element_at(parent, context + 1).cast("int")
-    root = F.coalesce("root", F.lit(model.unknown()))
-    up = F.coalesce(seen(middle), F.element_at(backoff, middle + 1) * root)
-    likely = F.coalesce(seen(context), F.when(context == middle, up).otherwise(F.element_at(backoff, context + 1) * up))
-    word = F.col("word").isNotNull()
-    joined = parts.join(rare, "word", "left")
-    return joined.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum(F.coalesce("n_known", F.lit(0))) + F.count_if(word & F.col("n").isNotNull())).alias("n_known"),
-        F.sum(F.when(word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(room)))).otherwise(F.col("base_score"))).alias("base_score"),
-        F.sum(F.when(word, F.log10(likely)).otherwise(F.col("score"))).alias("score"),
+    scored = model.scores(word_pairs(docs, listed=True))
+    return scored.select(F.explode("ids").alias("doc_id"), "known", "base", "score").groupBy("doc_id").agg(
+        F.count("*").alias("n_tokens"),
+        F.count_if("known").alias("n_known"),
+        F.sum("base").alias("base_score"),
+        F.sum("score").alias("score"),
     )
 
 

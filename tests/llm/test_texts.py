@@ -78,9 +78,22 @@ def test_model_probabilities_and_base_scores(spark):
         assert (row["n_tokens"], row["n_known"]) == (len(own), sum(counts[w] > 0 for w in own))
         assert math.isclose(row["base_score"], base, abs_tol=1e-9) and row["score"] < 0
     # After any context, all known words and the unknown one add up to one.
-    scorer = pitman_yor.HeadScorer(model, model.probabilities(model.seated).collect())
-    every = np.arange(len(scorer.n))
-    for context in (ord("0"), pitman_yor.START, len(scorer.parent) - 1):
-        left = scorer.backoff[context] * (scorer.backoff[scorer.parent[context]] if context > pitman_yor.START else 1)
-        known = scorer.probabilities(every, np.full(len(every), context)).sum()
-        assert math.isclose(known + left * model.unknown(), 1, abs_tol=1e-4)
+    known = sorted(counts)
+    for context in (b"unmet0", b"", vocabulary[0].encode(), vocabulary[40].encode()):
+        asked = spark.createDataFrame([(w, context) for w in [*known, b"unmet"]], "word binary, context binary")
+        found = model.scores(asked).collect()
+        assert len(found) == len(known) + 1 and sum(r["known"] for r in found) == len(known)
+        assert math.isclose(sum(10 ** r["score"] for r in found), 1, abs_tol=1e-4)
+
+
+def test_rare_words_are_contexts_of_their_own(spark):
+    # "amber" and "cover" end alike; each is one of 2,000 words and always has the same follower.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(2000)}r" for _ in range(200)) for _ in range(60)]
+    texts = [f"{t} amber north {t} cover south" if k % 6 == 0 else t for k, t in enumerate(texts)]
+    model = pitman_yor.train(spark, documents(spark, texts))
+    asked = [(w, c) for c in (b"amber", b"cover") for w in (b"north", b"south")]
+    rows = model.scores(spark.createDataFrame(asked, "word binary, context binary")).collect()
+    likely = {(bytes(r["context"]), bytes(r["word"])): 10 ** r["score"] for r in rows}
+    assert likely[b"amber", b"north"] > 0.3 > 0.05 > likely[b"amber", b"south"]
+    assert likely[b"cover", b"south"] > 0.3 > 0.05 > likely[b"cover", b"north"]
