@@ -14,11 +14,12 @@ same kind prunes the search, so every linked pair meets and few others do.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,16 +64,19 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
     return int(set_bits.view("<i8")[0])
 
 
-def fingerprints(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint long) of every document."""
+def fingerprints(
+    spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The long columns named in ``carry``, and fingerprint long, of every document."""
     ship_library(spark)
 
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(text, width) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(values, np.int64)})
+            values = pa.array([fingerprint(text, width) for text in batch.column("text").to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, carry), values], [*carry, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInPandas(each, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{name} long" for name in (*carry, "fingerprint"))
+    return docs.select(*carry, "text").mapInArrow(each, schema)
 
 
 def _distance(a: np.ndarray, b) -> np.ndarray:
@@ -213,23 +217,37 @@ def near_duplicate_groups(
     linked like any other. An empty table gives no rows.
     """
     marked = stored(spark, fingerprints(spark, docs, width), "simhash")
+    known = _components(spark, marked, radius)
+    lowest = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = known.join(lowest, "component").select("fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _components(spark: SparkSession, marked: DataFrame, radius: int = MAX_DIFFERENT_BITS) -> DataFrame:
+    """(fingerprint, first_id, component) of every fingerprint in ``marked``; first_id is its smallest doc_id."""
     first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = StoredTable(spark, first, "simhash").rows
     grouped = connected_components(spark, fingerprint_links(spark, distinct, radius))
     known = distinct.join(grouped.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    known = known.withColumn("component", F.coalesce("component", "fingerprint"))
-    lowest = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = known.join(lowest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return known.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of every near-duplicate group: the one with the smallest doc_id."""
-    groups = near_duplicate_groups(spark, docs)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"] == kept["kept_id"])
-    copy = F.row_number().over(Window.partitionBy("kept_id").orderBy("kept_id"))
-    return rows.withColumn("kept_id", copy).where("kept_id = 1").drop("kept_id")
+    """``docs`` with one row of every near-duplicate group: the one with the smallest doc_id.
+
+    A row is told by its doc_id and text together. So different texts that
+    share a doc_id are judged apart, and a document without a doc_id stays
+    unless its group has one with a doc_id or another without.
+    """
+    content = F.xxhash64("text")
+    keyed = docs.select("doc_id", "text", content.alias("content"))
+    marked = stored(spark, fingerprints(spark, keyed, carry=("doc_id", "content")), "simhash")
+    groups = marked.join(_components(spark, marked).select("fingerprint", "component"), "fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "content")).alias("first")
+    kept = groups.groupBy("component").agg(first).selectExpr("first.doc_id as kept_id", "first.content as kept_content")
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_content"])
+    copy = F.row_number().over(Window.partitionBy("kept_id", "kept_content").orderBy("kept_id"))
+    return docs.join(kept, same).withColumn("kept_id", copy).where("kept_id = 1").drop("kept_id", "kept_content")
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

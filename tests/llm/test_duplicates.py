@@ -75,3 +75,11 @@ def test_groups_and_what_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 7]
     assert kept.columns == docs.columns
     assert near_duplicate_groups(spark, docs.limit(0)).count() == 0
+
+
+def test_missing_and_shared_ids_lose_no_text(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (words(rng, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, d), (2**60 + 1, e), (None, e)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (5, c), (5, d), (2**60 + 1, e)], key=str)
