@@ -17,8 +17,13 @@ from quakelake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents whose language cannot be told: those without any letter."""
+    """Drops documents whose language cannot be told: those without any letter.
+
+    Without any labelled document there is no language to learn, and all texts with a letter stay.
+    """
     model = language_id.train(spark, docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     judged = language_id.identify(spark, docs, model, carry=docs.columns)
     return judged.where(judged["lang_pred"] != language_id.UNDETERMINED).select(*docs.columns)
 

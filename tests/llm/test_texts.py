@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from corpus_pipeline import keep_known_languages
 from quakelake.llm import language_id, pitman_yor, toxicity
 from tests.llm.helpers import documents, words
 
@@ -40,6 +41,11 @@ def test_no_labels_leave_every_language_open(spark):
     assert {r["lang_pred"] for r in language_id.identify(spark, docs, model).collect()} == {"und"}
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = documents(spark, ["some text", None, "12 %%", "", "příliš"])
+    assert [r["doc_id"] for r in keep_known_languages(spark, docs, "").orderBy("doc_id").collect()] == [0, 4]
+
+
 def test_toxic_texts_are_found_when_disguised(spark):
     # Made-up insults stand in for a real lexicon.
     rng = random.Random(2)
