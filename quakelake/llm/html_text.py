@@ -19,6 +19,8 @@ from quakelake.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio canvas datalist head iframe noscript object script style svg template title video".split())
+# All that a head can hold; anything else begins the body.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that start on a line of their own, and those with a blank line around them.
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -84,6 +86,8 @@ class TreeBuilder(HTMLParser):
         if tag in _CLOSES_P:
             self._close({"p"}, _BORDERS)
             self._close({"head"}, set())
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
             if tag == "tr" or tag in ("thead", "tbody", "tfoot"):
@@ -101,6 +105,8 @@ class TreeBuilder(HTMLParser):
             self._close({tag}, {"table"} if tag in _TABLE_PARTS else {"td", "th"} - {tag} if tag != "table" else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and _SPACE.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

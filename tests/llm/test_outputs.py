@@ -53,6 +53,11 @@ end"""
     assert visible_text("<div>" * 5000 + "deep" + "</p></td>" * 3) == "deep"
 
 
+def test_a_head_left_open_hides_no_text():
+    assert visible_text("<head><title>no</title>\n<meta name=a>plain <b>bold</b><p>block") == "plain bold\n\nblock"
+    assert visible_text("<head><style>p{}</style> <a href=x>link</a> text<div>block</div>") == "link text\nblock"
+
+
 def test_packing_is_exact_and_tight(spark):
     rng = random.Random(2)
     texts = [words(rng, rng.randint(1, 700)) for _ in range(300)] + [None, "", "Don't STOP 12 café <|endoftext|>", words(rng, 6000)]
