@@ -1,8 +1,10 @@
 """The visible text of web pages, laid out as a browser would show it.
 
 A tree builder closes the elements that HTML lets authors leave open. What
-style rules or attributes hide is left out, and everything else is kept:
-paragraphs apart, list items marked, table cells in aligned columns.
+attributes or style rules hide is left out, and everything else is kept:
+paragraphs apart, list items marked, table cells in aligned columns. Of a
+page's style sheets, rules count whose selectors join a tag, classes and ids;
+those with other selectors or inside at-rules such as @media do not.
 """
 
 from __future__ import annotations
@@ -48,6 +50,9 @@ _BORDERS = {"table", "td", "th", "caption", "button", "body"}
 MAX_DEPTH = 150
 
 _HIDING = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_SELECTOR = re.compile(r"(\*|[a-z][\w-]*)?((?:[.#][\w-]+)*)", re.I)
+_SHOWING = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)([^;]*)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -65,11 +70,65 @@ class Element:
         return bool(_HIDING.search(known.get("style") or ""))
 
 
+def _blocks(css: str) -> Iterator[tuple[str, str]]:
+    """(selectors, declarations) of the rules outside at-rules."""
+    css, start, depth, opened = _COMMENT.sub(" ", css), 0, 0, 0
+    for mark in re.finditer("[{};]", css):
+        if mark[0] == "{":
+            opened = opened if depth else mark.start()
+            depth += 1
+        elif mark[0] == "}" and depth:
+            depth -= 1
+            if not depth:
+                selectors, body = css[start:opened].strip(), css[opened + 1 : mark.start()]
+                if not selectors.startswith("@") and "{" not in body:
+                    yield selectors, body
+                start = mark.end()
+        elif not depth:
+            start = mark.end()
+
+
+def _declared(body: str) -> Iterator[tuple[str, bool, bool]]:
+    """(property, whether it hides, whether it is important) of what decides on showing an element."""
+    for name, value, rest in _SHOWING.findall(body):
+        yield name.lower(), value.lower() in ("none", "hidden", "collapse"), "important" in rest.lower()
+
+
+def hide_by_rules(root: Element, css: str) -> None:
+    """Marks as hidden the elements below ``root`` that the rules of ``css`` hide; the strongest rule decides."""
+    rules: dict[str, list] = {}
+    for order, (selectors, body) in enumerate(_blocks(css)):
+        declared = list(_declared(body))
+        for selector in selectors.split(",") if declared else ():
+            if (found := _SELECTOR.fullmatch(selector.strip())) and found[0]:
+                tag, parts = (found[1] or "*").lower(), re.findall(r"[.#][\w-]+", found[2])
+                ids = sum(part[0] == "#" for part in parts)
+                weight = (0, ids, len(parts) - ids, tag != "*", order)
+                rules.setdefault(parts[0] if parts else tag, []).append((tag, set(parts), weight, declared))
+    waiting = [root] if rules else []
+    while waiting:
+        for element in waiting.pop().children:
+            if isinstance(element, str):
+                continue
+            waiting.append(element)
+            known = element.attributes
+            names = {"." + name for name in (known.get("class") or "").split()} | {"#" + (known.get("id") or "")}
+            strongest: dict[str, tuple] = {}
+            own = [("*", set(), (1,), list(_declared(known.get("style") or "")))]
+            for tag, parts, weight, declared in [*own, *(rule for key in (*names, element.tag, "*") for rule in rules.get(key, ()))]:
+                if tag in ("*", element.tag) and parts <= names:
+                    for name, hides, important in declared:
+                        strongest[name] = max((important, weight, hides), strongest.get(name, ()), key=lambda x: x[:2])
+            if any(hides for *_, hides in strongest.values()):
+                known["hidden"] = None
+
+
 class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("body", {})
         self.open = [self.root]
+        self.styles: list[str] = []
 
     def _close(self, tags: set[str], borders: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -108,6 +167,8 @@ class TreeBuilder(HTMLParser):
         if self.open[-1].tag == "head" and _SPACE.sub("", data):
             self.open.pop()
         self.open[-1].children.append(data)
+        if self.open[-1].tag == "style" and (self.open[-1].attributes.get("media") or "all").lower() in ("all", "screen"):
+            self.styles.append(data)
 
 
 class Lines:
@@ -237,6 +298,7 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    hide_by_rules(builder.root, "\n".join(builder.styles))
     return "\n".join(layout(builder.root)).strip("\n")
 
 

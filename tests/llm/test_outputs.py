@@ -58,6 +58,15 @@ def test_a_head_left_open_hides_no_text():
     assert visible_text("<head><style>p{}</style> <a href=x>link</a> text<div>block</div>") == "link text\nblock"
 
 
+def test_style_rules_hide_text():
+    css = "/* .a{display:none} */ @import 'x'; .x, #y { color: red; DISPLAY : none } p.z{visibility:hidden} @media print{.a{display:none}}"
+    css += " .x.shown{display:block} b{display:none} .a b{display:none} i{display:none} i{display:none;display:inline}"
+    page = f"""<style>{css}</style><p class="a x">no<p class=a>one<p id=y>no<p class=z>no<div class=z>two</div>
+      <p class="x shown">three<p class=x style="display:block">four <b>no</b><i>five</i>"""
+    assert visible_text(page).split() == ["one", "two", "three", "four", "five"]
+    assert visible_text("<style media=print>p{display:none}</style><p>kept") == "kept"
+
+
 def test_packing_is_exact_and_tight(spark):
     rng = random.Random(2)
     texts = [words(rng, rng.randint(1, 700)) for _ in range(300)] + [None, "", "Don't STOP 12 café <|endoftext|>", words(rng, 6000)]
