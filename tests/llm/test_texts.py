@@ -103,3 +103,12 @@ def test_rare_words_are_contexts_of_their_own(spark):
     likely = {(bytes(r["context"]), bytes(r["word"])): 10 ** r["score"] for r in rows}
     assert likely[b"amber", b"north"] > 0.3 > 0.05 > likely[b"amber", b"south"]
     assert likely[b"cover", b"south"] > 0.3 > 0.05 > likely[b"cover", b"north"]
+
+
+def test_context_counts_are_whole_however_the_table_is_split(spark):
+    # "often" has its share of the corpus from one text; in the others it is rare.
+    texts = ["often x " * 60] + [f"often {'y ' * 400}"] * 7
+    docs = documents(spark, texts).repartition(8, "doc_id")
+    counts = Counter(w for t in texts for w in t.encode().split())
+    rows = pitman_yor.train(spark, docs).contexts.collect()
+    assert {bytes(r["context"]): r["all_customers"] for r in rows} == counts
