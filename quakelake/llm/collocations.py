@@ -62,7 +62,7 @@ def pieces_and_words(text: bytes) -> list[bytes]:
 class Numbers(dict):
     """Word -> its number from 1, or 0 for a mark or a word that ``worth`` rules out."""
 
-    def __init__(self, worth: np.ndarray | None):
+    def __init__(self, worth: bytes | None):
         self.worth = worth
         self.words = [b""]
         self.hashes = np.zeros(1 << 12, np.uint64)
@@ -70,8 +70,8 @@ class Numbers(dict):
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word, _SEED)
-        number = 0
-        if self.worth is None or holds(self.worth, np.array([value], np.uint64))[0]:
+        number, place = 0, value % TABLE_BITS
+        if self.worth is None or self.worth[place >> 3] >> (place & 7) & 1:
             number = len(self.words)
             if number == len(self.hashes):
                 self.hashes = np.concatenate([self.hashes, np.zeros_like(self.hashes)])
@@ -81,10 +81,11 @@ class Numbers(dict):
         return number
 
 
-def holds(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+def holds(table: bytes, values: np.ndarray) -> np.ndarray:
     """Which of the unsigned ``values`` have their bit set in the table."""
     places = values % np.uint64(TABLE_BITS)
-    return table[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63)) & np.uint64(1) != 0
+    held = np.frombuffer(table, np.uint8)[(places >> np.uint64(3)).astype(np.int64)]
+    return (held >> (places & np.uint64(7)).astype(np.uint8)) & 1 != 0
 
 
 def pair_hash(first, second):
@@ -92,7 +93,7 @@ def pair_hash(first, second):
     return (first << np.uint64(1)) ^ second
 
 
-def bit_table(rows: DataFrame, value: Column) -> np.ndarray:
+def bit_table(rows: DataFrame, value: Column) -> bytes:
     """The table of bits that holds all values of a long column: at most 2**20 rows reach the driver."""
     place = F.pmod(value, F.lit(TABLE_BITS))
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
@@ -100,11 +101,11 @@ def bit_table(rows: DataFrame, value: Column) -> np.ndarray:
     found = words.toPandas()
     table = np.zeros(TABLE_BITS // 64, np.int64)
     table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
+    return table.astype("<i8").tobytes()
 
 
 def count_phrases(
-    spark: SparkSession, docs: DataFrame, width: int, worth: np.ndarray | None = None, pairs: np.ndarray | None = None
+    spark: SparkSession, docs: DataFrame, width: int, worth: bytes | None = None, pairs: bytes | None = None
 ) -> DataFrame:
     """(lang, w1 .. w<width>, count) of all phrases of ``width`` words in (lang, text binary).
 
