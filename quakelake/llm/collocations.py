@@ -138,7 +138,7 @@ def count_phrases(
                     block = words[start : start + _WORDS // 2 + width - 1]
                     if len(block) < width:
                         continue
-                    if size > _PLACES or len(numbers.words) + len(block) > _WORDS:
+                    if size > _PLACES or len(numbers) + len(block) > _WORDS:
                         yield from (counted(name, numbers, places) for name, places in held.items())
                         numbers, held, size = Numbers(worth), {}, 0
                     line = np.fromiter(map(numbers.__getitem__, block), np.int64, len(block))
