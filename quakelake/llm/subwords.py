@@ -23,6 +23,7 @@ from functools import lru_cache
 from itertools import accumulate
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -38,44 +39,42 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 REMEMBERED = 600_000
 
 SPACE = "▁"  # stands for a space inside pieces
-_CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_CHUNK = re.compile(" *[^ ]+| +")
 _NEVER = -1.0  # when a single character was formed
+_OUTSIDE = (-1, 1)  # stands for a single character that is no piece
 
 
 class Subwords(dict):
     """Chunk of text -> its ids as 32-bit integers; learns what it lacks.
 
     No piece holds a space after another character, so a text is encoded chunk
-    by chunk, each with the spaces before it.
+    by chunk, each with the spaces before it. A chunk that does not start with
+    a space stands for a word with one space in front.
     """
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
-        size = model.vocab_size()
-        self.surface = [model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
         self.byte_ids: dict[int, int] = {}
         self.ids: dict[str, int] = {}
         self.order: dict[str, float] = {}
-        for i in range(size):
+        for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                value = int(piece[1:-1], 16)
-                self.byte_ids[value], self.surface[i] = i, bytes([value])
+                self.byte_ids[int(piece[1:-1], 16)] = i
             elif model.is_unknown(i):
-                self.unknown, self.surface[i] = i, " ⁇ ".encode()
-            elif model.is_control(i):
-                self.surface[i] = b""
-            elif not model.is_unused(i):
+                self.unknown = i
+            elif not model.is_control(i) and not model.is_unused(i):
                 self.ids[piece], self.order[piece] = i, -model.get_score(i)
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError(f"{path} has pieces that run across words")
         self.halves: dict[str, tuple[str, str]] = {}
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self._take_apart()
+        self.pieces = {i: piece for piece, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) == 1 or piece in self.halves:
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (self.ids[piece], len(piece)))
         self.automaton.make_automaton()
 
     def _take_apart(self) -> None:
@@ -104,33 +103,35 @@ class Subwords(dict):
             else:
                 before, equals_too, right = formed(right), True, self.halves[right][0]
 
-    def _fits(self, left: str, right: str) -> bool:
-        pair = left, right
-        found = self.compatible.get(pair)
-        if found is None:
-            if len(self.compatible) >= REMEMBERED:
-                self.compatible.clear()
-            found = self.compatible[pair] = self.stay_apart(left, right)
+    def _fits(self, left: int, right: int) -> bool:
+        if len(self.compatible) >= REMEMBERED:
+            self.compatible.clear()
+        found = self.compatible[left << 32 | right] = self.stay_apart(self.pieces[left], self.pieces[right])
         return found
 
     def __missing__(self, chunk: str) -> bytes:
-        last: list[str | None] = [None] * len(chunk)
-        for end, piece in self.automaton.iter(chunk):
-            if last[end] is None:
-                before = end - len(piece)
-                # A character outside the vocabulary merges with nothing.
-                if before < 0 or last[before] is None or self._fits(last[before], piece):
-                    last[end] = piece
-        backwards, end = array("i"), len(chunk) - 1
-        while end >= 0:
-            piece = last[end]
-            if piece is not None:
-                backwards.append(self.ids[piece])
-                end -= len(piece)
+        spelling = (chunk if chunk.startswith(" ") else " " + chunk).replace(" ", SPACE)
+        # The last id and its length for every prefix. A character outside the vocabulary merges with nothing.
+        last = [_OUTSIDE] * (len(spelling) + 1)
+        known, none = self.compatible.get, _OUTSIDE
+        for end, found in self.automaton.iter(spelling):
+            if last[end + 1] is none:
+                piece, length = found
+                before = last[end + 1 - length]
+                if before is not none:
+                    fits = known(before[0] << 32 | piece)
+                    if not (self._fits(before[0], piece) if fits is None else fits):
+                        continue
+                last[end + 1] = found
+        backwards, end = array("i"), len(spelling)
+        while end:
+            piece, length = last[end]
+            if piece >= 0:
+                backwards.append(piece)
             else:
-                spelled = reversed(chunk[end].encode())
+                spelled = reversed(spelling[end - 1].encode())
                 backwards.extend([self.byte_ids[b] for b in spelled] if self.byte_ids else [self.unknown])
-                end -= 1
+            end -= length
         found = backwards[::-1].tobytes()
         if len(chunk) <= 64:
             if len(self) >= REMEMBERED:
@@ -142,12 +143,12 @@ class Subwords(dict):
         """The ids of a whole text, four bytes each."""
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, _CHUNK.findall(SPACE + text.replace(" ", SPACE))))
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the space that encoding puts in front."""
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+        text = text.replace(SPACE, " ")
+        if "  " in text or text[0] == " " or text[-1] == " ":
+            chunks = _CHUNK.findall(" " + text)
+        else:
+            chunks = text.split(" ")
+        return b"".join(map(self.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
@@ -156,6 +157,32 @@ def subwords(path: str) -> Subwords:
     return Subwords(path)
 
 
+@lru_cache(maxsize=2)
+def surfaces(path: str) -> pa.Array:
+    """What every id of a vocabulary file adds to a text, in bytes."""
+    model = SentencePieceProcessor(model_file=path)
+
+    def surface(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[1:-1], 16)])
+        if model.is_unknown(i):
+            return " ⁇ ".encode()
+        return b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return pa.array([surface(i) for i in range(model.vocab_size())], pa.large_binary())
+
+
+def joined(ids: pa.ListArray, surface: pa.Array) -> pa.Array:
+    """The text of every list of ids, without the space that encoding puts in front."""
+    starts = ids.offsets.to_numpy()
+    parts = surface.take(ids.values.slice(starts[0], starts[-1] - starts[0]))
+    # The parts lie one after another in memory, so a text is a slice of it.
+    borders = np.frombuffer(parts.buffers()[1], np.int64)[starts - starts[0]].tolist()
+    memory = memoryview(parts.buffers()[2] or b"")
+    texts = [str(memory[a:b], "utf-8", "replace") for a, b in zip(borders, borders[1:])]
+    return pa.array([text[1:] if text.startswith(" ") else text for text in texts], pa.string())
+
+
 def _share(spark: SparkSession, vocabulary: str) -> str:
     ship_library(spark)
     spark.sparkContext.addFile(vocabulary)
@@ -189,10 +216,10 @@ def decode(spark: SparkSession, encoded: DataFrame, vocabulary: str) -> DataFram
     columns = [c for c in encoded.columns if c != "text"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = subwords(SparkFiles.get(name))
+        surface = surfaces(SparkFiles.get(name))
         for batch in batches:
-            texts = [known.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(texts, pa.string())], [*columns, "text"])
+            texts = joined(batch.column("ids"), surface)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), texts], [*columns, "text"])
 
     chosen = encoded.select(*columns)
     return chosen.mapInArrow(each, chosen.withColumn("text", F.lit("")).schema)

@@ -2,11 +2,12 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quakelake.llm.subwords import VOCABULARY_FILE, Subwords, decode, encode, encoded_documents
+from quakelake.llm.subwords import VOCABULARY_FILE, Subwords, decode, encode, encoded_documents, joined, surfaces
 from tests.llm.helpers import documents
 
 
@@ -26,7 +27,11 @@ def test_ids_and_texts_are_those_of_the_library(vocabulary):
     for text in odd:
         ids = list(memoryview(ours.encode(text)).cast("i"))
         assert ids == judge.encode(text), text
-        assert ours.decode(ids) == judge.decode(ids), text
+    ids = [None, *map(judge.encode, odd)]
+    texts = joined(pa.array(ids, pa.list_(pa.int32())).slice(1), surfaces(vocabulary))
+    assert texts.to_pylist() == [judge.decode(own) for own in ids[1:]]
+    broken = pa.array([None, [3 + 0xE2, 300], [0, 1, 2]], pa.list_(pa.int32()))
+    assert joined(broken, surfaces(vocabulary)).to_pylist() == ["", judge.decode([3 + 0xE2, 300]), "⁇ "]
 
 
 def test_rows_of_any_kind_are_encoded_and_decoded(spark, vocabulary):
