@@ -44,8 +44,8 @@ WIDER = 4
 TABLE_BITS = 1 << 26
 
 # Distinct words and counted places a worker holds before it hands on its counts.
-_WORDS = 1 << 20
-_PLACES = 1 << 22
+_WORDS = 1 << 19
+_PLACES = 1 << 21
 
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
 _SEED = 42

@@ -36,7 +36,7 @@ from quakelake.sources.tables import read_table
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
 # Chunks and pairs of pieces a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 SPACE = "▁"  # stands for a space inside pieces
 _CHUNK = re.compile(" *[^ ]+| +")
