@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 # fraction (or a bare fraction), optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# A string holding an integer.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
 # JSON kind of each type name that schema_of_variant reports for a scalar.
 # 'WIDE' stands for a scale-0 decimal of 19 or more digits: an integer literal
 # too large for a long. Shorter scale-0 decimals come from literals such as
@@ -169,9 +172,12 @@ def lax_long(x: Column) -> Column:
     return F.when(kind(x).isin("integer", "fraction", "string"), F.try_variant_get(x, "$", "bigint"))
 
 
-def is_lax_long(x: Column) -> Column:
-    """True when ``x`` is an integer, a fractional number or an integer string."""
-    return lax_long(x).isNotNull()
+def is_lax_integer(x: Column) -> Column:
+    """True when ``x`` is an integer, a fractional number or a string of an
+    integer, of any size: :func:`lax_long` is null for those beyond 64 bits."""
+    text = F.when(is_string(x), F.try_variant_get(x, "$", "string"))
+    digits = F.coalesce(F.regexp_like(text, F.lit(INTEGER_TEXT)), F.lit(False))
+    return is_number(x) | digits | lax_long(x).isNotNull()
 
 
 def lax_text(x: Column) -> Column:

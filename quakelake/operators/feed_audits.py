@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.functions.json_values import field, is_object, kind, lax_text
+from quakelake.functions.json_values import canonical_json, field, is_object, kind, lax_text
 from quakelake.functions.time_parts import epoch_millis, period_start, seconds_between, utc_date, utc_instant
 from quakelake.operators.documents import (
     OK_STATUS,
@@ -128,7 +128,7 @@ def repeated_event_codes(spark: SparkSession, root: str) -> DataFrame:
     """Events found in more than one accepted document, with the span of header times and versions."""
     feats = accepted_feature_rows(feed_responses(spark, root)).filter(F.col("feature_id").isNotNull())
     updated = field(F.col("properties"), "updated")
-    feats = feats.withColumn("updated_key", F.when(~F.is_variant_null(updated), F.to_json(updated)))
+    feats = feats.withColumn("updated_key", F.when(~F.is_variant_null(updated), canonical_json(updated)))
     grouped = feats.groupBy("feature_id").agg(
         F.count_distinct("response_id").alias("documents"),
         F.min("generated").alias("first_generated"),

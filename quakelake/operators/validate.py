@@ -19,7 +19,7 @@ from quakelake.functions.json_values import (
     field,
     is_absent_or_null,
     is_array,
-    is_lax_long,
+    is_lax_integer,
     is_object,
     is_string_or_number,
     lax_double_array,
@@ -47,7 +47,7 @@ def metadata_ok(meta: Column) -> Column:
     ok = is_object(meta)
     for name in INTEGER_HEADER_FIELDS:
         value = field(meta, name)
-        ok = ok & _optional(value, is_lax_long(value))
+        ok = ok & _optional(value, is_lax_integer(value))
     for name in TEXT_HEADER_FIELDS:
         value = field(meta, name)
         ok = ok & _optional(value, is_string_or_number(value))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakelake.operators import documents as D
+from quakelake.operators import feed_audits
 
 
 def doc(features=None, **over):
@@ -119,3 +120,20 @@ def test_reasons_come_from_the_documented_lists(spark):
     stages = {"envelope": V.ENVELOPE_REASONS, "feature": V.FEATURE_REASONS, "record": V.RECORD_REASONS}
     for stage, reason, _ in verdicts(spark, bodies).values():
         assert reason in stages[stage]
+
+
+def test_header_integers_of_any_size_pass(spark):
+    bodies, expected = [], []
+    for value, ok in ((99999999999999999999, True), (1e30, True), ("99999999999999999999", True), ("-7", True), ("7x", False), (True, False)):
+        body = doc()
+        body["metadata"]["count"] = value
+        bodies.append(body)
+        expected.append((None, None, None) if ok else ("envelope", "metadata", None))
+    assert [verdicts(spark, bodies)[i] for i in range(len(bodies))] == expected
+
+
+def test_versions_are_counted_by_value(spark, tmp_path):
+    bodies = [json.dumps(doc(features=[feature(properties={"updated": 0})])).replace(": 0}", f": {updated}}}") for updated in ("1700000000000", "1.7e12", "1700000000000.0", "5")]
+    responses(spark, bodies).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    [row] = feed_audits.repeated_event_codes(spark, str(tmp_path)).collect()
+    assert (row.documents, row.versions) == (4, 2)
