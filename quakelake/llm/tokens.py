@@ -28,7 +28,6 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:

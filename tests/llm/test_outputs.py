@@ -69,12 +69,11 @@ def test_style_rules_hide_text():
 
 def test_packing_is_exact_and_tight(spark):
     rng = random.Random(2)
-    texts = [words(rng, rng.randint(1, 700)) for _ in range(300)] + [None, "", "Don't STOP 12 café <|endoftext|>", words(rng, 6000)]
+    texts = [words(rng, rng.randint(1, 700)) for _ in range(300)] + [None, "", "Don't STOP 12 café <|endoftext|>x<|ENDOFTEXT|> a<|startoftext|>, b", words(rng, 6000)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     pieces = packing.token_pieces(spark, documents(spark, texts), path, 512, with_ids=True)
     rows = packing.pack(spark, pieces, 512).toPandas().sort_values(["sequence_id", "offset"])
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     for doc_id, own in rows.sort_values("piece").groupby("doc_id"):
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
         assert ids == plain.encode(texts[doc_id] or "", add_special_tokens=False).ids + [0]
