@@ -18,10 +18,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quakelake.functions.json_values import one_object
 from quakelake.functions.time_parts import hour_folders
 from quakelake.operators.delivery import with_deliveries
-from quakelake.operators.documents import OK_STATUS, checked_documents, materialize
-from quakelake.operators.encode import MAX_BATCH_BYTES, MAX_BATCH_RECORDS, batch_rows, encoded_documents
+from quakelake.operators.documents import (
+    OK_STATUS,
+    RESPONSE_COLUMNS,
+    check,
+    checked_documents,
+    materialize,
+    record_columns,
+    with_header,
+)
+from quakelake.operators.encode import MAX_BATCH_BYTES, MAX_BATCH_RECORDS, batch_rows, encode_line, encoded_documents
 from quakelake.session import scratch_dir
 from quakelake.sources import landing_files
 from quakelake.sources.tables import delivery_responses, feed_responses
@@ -98,6 +107,27 @@ def document_outcomes(responses: DataFrame) -> DataFrame:
     return materialize(docs)
 
 
+def processed_responses(responses: DataFrame, *carry: str) -> DataFrame:
+    """One row per response, answered or not, from one pass over its document:
+    the verdict, the number of ``records`` and their ``lines`` when accepted."""
+    answered = F.coalesce(F.col("status") == OK_STATUS, F.lit(False))
+    decoded = responses.select(
+        *RESPONSE_COLUMNS, *carry, answered.alias("answered"), one_object(F.when(answered, F.col("body"))).alias("doc")
+    )
+    docs = with_header(check(decoded.withColumn("parsed", F.col("doc").isNotNull())))
+    record = lambda f: encode_line(F.struct(*record_columns(f, F.col("generated"), F.col("bbox"))))
+    line = lambda f, i: landed_line(record(f), F.col("response_id"), i)
+    features = F.when(F.col("accepted"), F.col("features"))
+    rejected = [F.when(F.col("answered"), F.col(name)).alias(name) for name in ("stage", "reason", "position")]
+    return materialize(
+        docs.select(
+            *RESPONSE_COLUMNS, *carry, "answered", "accepted", *rejected,
+            F.coalesce(F.size(features), F.lit(0)).cast("bigint").alias("records"),
+            F.transform(features, line).alias("lines"),
+        )
+    )
+
+
 def ingest(
     spark: SparkSession,
     responses: DataFrame,

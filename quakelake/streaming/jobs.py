@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quakelake.operators import documents, feed_audits, landing, run_log
+from quakelake.functions.time_parts import hour_folders
+from quakelake.operators import feed_audits, landing, run_log
 from quakelake.plans import ingest
 from quakelake.sinks import files
+from quakelake.streaming import polling
 
 FEED_RESPONSES_SCHEMA = (
     "response_id bigint, fetch_run_id bigint, feed string, window_start timestamp, window_end timestamp, "
@@ -44,6 +46,8 @@ LATE_EVENT_DELAY = "30 hours"
 
 # Landed lines are flushed at least this often when a job runs continuously.
 FLUSH_INTERVAL = "60 seconds"
+# For jobs that hand rows from one stream to another.
+HALF_FLUSH = "25 seconds"
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,8 +58,8 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
     return reader.parquet(folder)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=FLUSH_INTERVAL)
+def _trigger(writer, available_now: bool, interval: str = FLUSH_INTERVAL):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
 def changes_sink(destination: str, checkpoint: str):
@@ -80,11 +84,16 @@ def changes_sink(destination: str, checkpoint: str):
 
 
 def latest_rows(spark: SparkSession, destination: str, *keys: str) -> DataFrame:
-    """The current row of every key in a table that ``changes_sink`` writes."""
+    """The current row of every key in a table that ``changes_sink`` writes.
+
+    Within a stream the last batch counts, whatever the clocks say; the clock
+    only tells streams apart.
+    """
     rows = spark.read.parquet(destination)
-    values = [c for c in rows.columns if c not in (*keys, "changed_at", "stream", "batch")]
-    newest = F.max_by(F.struct(*values), F.struct("changed_at", "batch"))
-    return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
+    values = [c for c in rows.columns if c not in (*keys, "stream", "batch")]
+    newest = rows.groupBy(*keys, "stream").agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    latest = newest.groupBy(*keys).agg(F.max_by("newest", "newest.changed_at").alias("newest"))
+    return latest.select(*keys, "newest.*").drop("changed_at")
 
 
 def start_feed_ingest(
@@ -96,25 +105,124 @@ def start_feed_ingest(
     available_now: bool = False,
     files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
-    """Continuous ingest: fetch responses in, landed lines by arrival hour out,
-    rejected documents to quarantine."""
+    """Continuous ingest of arriving fetch responses; see :func:`start_ingest`."""
     responses = read_arrivals(spark, source, FEED_RESPONSES_SCHEMA, files_per_batch)
-    lines = ingest.landing_records(responses).select(F.col("line").alias("value"), *ingest.PARTITIONS)
+    return start_ingest(spark, responses, landing_path, quarantine_path, checkpoint, available_now)
+
+
+def processed_path(landing_path: str) -> str:
+    """Where an ingest into ``landing_path`` keeps one row per response."""
+    return f"{landing_path.rstrip('/')}.processed"
+
+
+def start_ingest(
+    spark: SparkSession,
+    responses: DataFrame,
+    landing_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    carry: tuple[str, ...] = (),
+) -> list[StreamingQuery]:
+    """Fetch responses in, landed lines by arrival hour out, rejected documents to quarantine.
+
+    Each response is read and checked once, into a table of its own beside the
+    landing folders. From there its lines land and its reject goes to
+    quarantine; both only follow files that are complete. ``carry`` names more
+    columns of the responses to keep in that table.
+    """
+    processed = ingest.processed_responses(responses, *carry)
+    path = processed_path(landing_path)
+    check = _trigger(
+        processed.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint}/processed"),
+        available_now,
+        HALF_FLUSH,
+    ).start()
+    if available_now:
+        run_until_done(check)
+    done = spark.readStream.schema(processed.schema).parquet(path)
+    lines = done.select(F.explode("lines").alias("value"), *hour_folders(F.col("requested_at")))
     land = _trigger(
         lines.writeStream.format("text")
         .partitionBy(*ingest.PARTITIONS)
         .option("path", landing_path)
         .option("checkpointLocation", f"{checkpoint}/landing"),
         available_now,
+        HALF_FLUSH,
     ).start()
-    rejects = documents.rejects_of(read_arrivals(spark, source, FEED_RESPONSES_SCHEMA, files_per_batch))
+    rejects = done.where("answered and not accepted")
     quarantine = _trigger(
-        rejects.writeStream.format("parquet")
+        rejects.select("response_id", "feed", "window_start", "stage", "reason", "position")
+        .writeStream.format("parquet")
         .option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint}/quarantine"),
         available_now,
+        HALF_FLUSH,
     ).start()
-    return [land, quarantine]
+    return [check, land, quarantine]
+
+
+def start_polling(
+    spark: SparkSession,
+    windows: DataFrame,
+    ask: polling.Ask,
+    landing_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+) -> list[StreamingQuery]:
+    """Continuous ingest from the request on: ask for each of the due ``windows``
+    (see ``sources.feed_schedule``) and land what comes back. The checkpoint holds
+    the windows that are done; :func:`window_outcomes` tells how each ended."""
+    answers = polling.answered_windows(windows, ask)
+    # Windows without a good answer count as not answered.
+    responses = answers.withColumns({"fetch_run_id": F.col("response_id"), "status": F.when(F.col("good"), F.col("status"))})
+    return start_ingest(spark, responses, landing_path, quarantine_path, checkpoint, available_now, ("requests",))
+
+
+def window_outcomes(spark: SparkSession, landing_path: str) -> DataFrame:
+    """How every window that was asked for ended: landed, rejected or failed."""
+    rows = spark.read.parquet(processed_path(landing_path))
+    outcome = F.when(~F.col("answered"), "failed").when(F.col("accepted"), "landed").otherwise("rejected")
+    good = F.when(F.col("answered"), F.col("response_id")).alias("response_id")
+    return rows.select("feed", "window_start", "window_end", "requests", good, outcome.alias("outcome"), "records")
+
+
+TOTALS_SCHEMA = "responses bigint, failed bigint, accepted bigint, rejected bigint, records bigint, last_window_end timestamp"
+
+
+def start_ingest_totals(
+    spark: SparkSession, processed: str, destination: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Totals of a running ingest, published after every micro-batch; read them with :func:`ingest_totals`.
+
+    ``processed`` is the ingest's table of responses. The sums live in the
+    checkpoint, so they go on after a restart and do not depend on how the
+    stream is cut.
+    """
+    shape = "window_end timestamp, answered boolean, accepted boolean, records bigint"
+    accepted = F.col("answered") & F.col("accepted")
+    totals = spark.readStream.schema(shape).parquet(processed).agg(
+        F.count("*").alias("responses"),
+        F.count_if(~F.col("answered")).alias("failed"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(F.col("answered") & ~F.col("accepted")).alias("rejected"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        F.max(F.when(accepted, F.col("window_end"))).alias("last_window_end"),
+    )
+    return _trigger(
+        totals.writeStream.outputMode("update")
+        .foreachBatch(changes_sink(destination, checkpoint))
+        .option("checkpointLocation", checkpoint),
+        available_now,
+    ).start()
+
+
+def ingest_totals(spark: SparkSession, destination: str) -> DataFrame:
+    """The totals so far, as one row; zeros before the first micro-batch."""
+    if not files.exists(spark, destination):
+        return spark.createDataFrame([(0, 0, 0, 0, 0, None)], TOTALS_SCHEMA)
+    return latest_rows(spark, destination)
 
 
 def start_landing_dedup(
