@@ -9,7 +9,7 @@ levels as zero-padded strings (never inferred as numbers, which would turn
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITIONS = ("partition_0", "partition_1", "partition_2", "partition_3")
@@ -21,13 +21,14 @@ _LINES_SCHEMA = "line string, " + ", ".join(f"{p} string" for p in (*PARTITIONS,
 _BARE_LAYOUT = r"/([^/=]+)/([^/=]+)/([^/=]+)/([^/=]+)/[^/]+$"
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """Lines under ``partition_k=value`` folders, with the levels kept as text; none when nothing has landed."""
+def read_keyed(spark: SparkSession, path: str, *more: Column) -> DataFrame:
+    """Lines under ``partition_k=value`` folders, with the levels kept as text; none when nothing has landed.
+    ``more`` columns may come from the files' metadata."""
     folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{PARTITIONS[0]}=*")
     if not folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders):
         return spark.createDataFrame([], _LINES_SCHEMA)
     df = spark.read.schema(_KEYED_SCHEMA).option("lineSep", "\n").text(path)
-    return df.select(F.col("value").alias("line"), *PARTITIONS, F.col("_metadata.file_path").alias("file_path"))
+    return df.select(F.col("value").alias("line"), *PARTITIONS, F.col("_metadata.file_path").alias("file_path"), *more)
 
 
 def read_bare(spark: SparkSession, path: str) -> DataFrame:
