@@ -10,11 +10,12 @@ it within its budget.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelake.llm.storage import ship_library
@@ -73,6 +74,11 @@ class Item:
         return best
 
 
+def _cuts_word(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins or ends within a word, as "yes" does in "yesterday"."""
+    return any(text[i - 1 : i].isalnum() and text[i : i + 1].isalnum() for i in (start, end))
+
+
 class Matcher:
     """Finds the items of one pass in a text."""
 
@@ -99,8 +105,10 @@ class Matcher:
                 if found.get(number) == 0 or (number, start) in tried:
                     continue
                 tried.add((number, start))
-                window = text[max(0, start - item.budget) : max(0, start + len(item.text) + item.budget)]
-                edits, _ = self.verified(number, window)
+                first = max(0, start - item.budget)
+                edits, stop = self.verified(number, text[first : max(0, start + len(item.text) + item.budget)])
+                if not edits and _cuts_word(text, first + stop - len(item.text), first + stop):
+                    continue
                 if edits <= item.budget and edits < found.get(number, item.budget + 1):
                     found[number] = edits
         return found
@@ -123,38 +131,70 @@ def _passes(benchmark: DataFrame) -> Iterator[dict[str, list[int]]]:
         yield portion
 
 
+def _searches(
+    spark: SparkSession, benchmark: DataFrame, error_share: float
+) -> Iterator[tuple[Broadcast, Callable[[], Matcher]]]:
+    """For each portion of the benchmark, its broadcast items and what makes their matcher in a task.
+
+    A benchmark too large for one pass is searched for in several, so neither
+    the driver nor a task holds more than one portion.
+    """
+    ship_library(spark)
+    for portion in _passes(benchmark):
+        shared = spark.sparkContext.broadcast(portion)
+        yield shared, lambda shared=shared: Matcher(list(shared.value), error_share)
+
+
 def contaminated(
     spark: SparkSession, docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE
 ) -> DataFrame:
     """(doc_id, item_id, edits) for every test item that a document holds.
 
-    Case and white space are ignored. An item may differ in ``error_share`` of
+    Case and white space are ignored; part of a longer word is no match. An item may differ in ``error_share`` of
     its characters. Null and blank texts and items match nothing; rows that
-    repeat give one result each. A benchmark too large for one pass is searched
-    for in several, so neither the driver nor a task holds more than one portion.
+    repeat give one result each. A doc_id may be null.
     """
-    ship_library(spark)
     schema = "doc_id long, item_id long, edits int"
     result = spark.createDataFrame([], schema)
-    for portion in _passes(benchmark):
-        shared = spark.sparkContext.broadcast(portion)
+    for shared, make_matcher in _searches(spark, benchmark, error_share):
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            texts = list(shared.value)
-            matcher = Matcher(texts, error_share)
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, make_matcher=make_matcher) -> Iterator[pa.RecordBatch]:
+            items, matcher = list(shared.value.values()), make_matcher()
             for batch in batches:
                 rows = [
                     (doc_id, item_id, edits)
-                    for doc_id, text in zip(batch["doc_id"], batch["text"])
+                    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
                     for number, edits in matcher.find(folded(text)).items()
-                    for item_id in shared.value[texts[number]]
+                    for item_id in items[number]
                 ]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits"])
+                kinds = (pa.int64(), pa.int64(), pa.int32())
+                columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "edits"])
 
-        result = result.unionByName(docs.select("doc_id", "text").mapInPandas(search, schema))
+        result = result.unionByName(docs.select("doc_id", "text").mapInArrow(search, schema))
     return result
 
 
+def without_benchmark(
+    spark: SparkSession, docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE
+) -> DataFrame:
+    """The rows of ``docs`` whose text holds no test item, with all their columns.
+
+    Every row is judged where it is read, by its own text: ids are not looked
+    at, and nothing is shuffled. See :func:`contaminated` for what matches.
+    """
+    for _, make_matcher in _searches(spark, benchmark, error_share):
+
+        def keep(batches: Iterator[pa.RecordBatch], make_matcher=make_matcher) -> Iterator[pa.RecordBatch]:
+            matcher = make_matcher()
+            for batch in batches:
+                clean = [not matcher.find(folded(text)) for text in batch.column("text").to_pylist()]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
+
+
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items that each document holds, exactly or with a few edits."""
     return contaminated(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -195,7 +195,7 @@ def redact(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     rest = F.substring(text, (F.array_max(F.transform(marks, lambda m: m["end"])) + 1).cast("int"), F.length(text))
     cleaned = F.when(marks.isNotNull(), F.concat(F.array_join(F.transform(marks, mark), ""), rest)).otherwise(text)
-    same = (docs["doc_id"] == by_text["marked_id"]) & (F.xxhash64(text) == by_text["text_hash"])
+    same = docs["doc_id"].eqNullSafe(by_text["marked_id"]) & (F.xxhash64(text) == by_text["text_hash"])
     columns = [cleaned.alias("text") if name == "text" else docs[name] for name in docs.columns]
     return docs.join(by_text, same, "left").select(*columns)
 

@@ -26,9 +26,7 @@ from quakelake.sources.tables import read_table
 
 # Labelled texts learnt from, picked by a hash of doc_id.
 LABELLED_ROWS = 20_000
-# Most entries and exception phrases, least toxic texts that hold an entry, least log odds.
-LEXICON_ENTRIES = 2_000
-EXCEPTION_PHRASES = 2_000
+# Least toxic texts that hold an entry, least log odds.
 LEAST_TEXTS = 5
 LEAST_WEIGHT = 2.0
 # Lengths of word beginnings that may become entries.
@@ -120,7 +118,7 @@ def _counts(sample: DataFrame, make_finder: Callable[[], Callable[[str], set[str
 def learn(spark: SparkSession, labelled: DataFrame, rows: int = LABELLED_ROWS) -> Lexicon:
     """Learn entries, exceptions and the scale of scores from ``labelled`` (doc_id, text, toxic 0 or 1).
 
-    About ``rows`` whole texts are used at most. Rows without a label are left
+    About ``rows`` whole texts are used at most, which bounds the lexicon. Rows without a label are left
     out. Without toxic or without clean texts the lexicon is empty and every
     text scores the share of toxic ones, or 0 if there are none at all.
     """
@@ -138,7 +136,7 @@ def learn(spark: SparkSession, labelled: DataFrame, rows: int = LABELLED_ROWS) -
     counts = _counts(sample, lambda: _entries).where(F.col("toxic") >= LEAST_TEXTS)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     heavy = counts.withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
-    heavy = heavy.orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "entry").limit(LEXICON_ENTRIES).toPandas()
+    heavy = heavy.orderBy("entry").toPandas()
     lexicon = Lexicon(dict(zip(heavy["entry"], heavy["weight"].astype(float))), set(), np.zeros(2), 0.0)
 
     def beside_entries() -> Callable[[str], set[str]]:
@@ -152,7 +150,7 @@ def learn(spark: SparkSession, labelled: DataFrame, rows: int = LABELLED_ROWS) -
 
     harmless = _counts(sample, beside_entries).where(F.col("clean") >= LEAST_TEXTS)
     harmless = harmless.where(F.col("clean") / clean > 2 * F.col("toxic") / toxic)
-    lexicon.exceptions = {r["entry"] for r in harmless.orderBy(F.desc("clean"), "entry").limit(EXCEPTION_PHRASES).collect()}
+    lexicon.exceptions = {r["entry"] for r in harmless.select("entry").collect()}
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = lexicon.automaton()

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm.storage import ship_library
+from quakelake.llm.storage import ship_library, stored
 from quakelake.session import scratch_dir
 from quakelake.sources.tables import read_table
 
@@ -135,14 +135,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     write_archives(resolve_revisits(records), path)
     read = read_archives(spark, path)
     read = read.select("record_id", "record_type", "refers_to", F.octet_length("payload").alias("bytes"), F.sha1("payload").alias("digest"))
-    originals = read.where("record_type = 'response'").groupBy(F.col("record_id").alias("original")).agg(
-        F.first("bytes").alias("original_bytes"), F.first("digest").alias("original_digest")
-    )
-    joined = read.join(originals, F.col("refers_to") == F.col("original"), "left")
-    return joined.select(
+    read = stored(spark, read, "warc")
+    # Only revisits look for an original; responses have their payload themselves.
+    responses = read.where("record_type = 'response'")
+    originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.first("bytes").alias("bytes"), F.first("digest").alias("digest"))
+    revisits = read.where("record_type != 'response'").drop("bytes", "digest").join(originals, "refers_to")
+    return responses.unionByName(revisits).select(
         F.col("record_id").alias("page_id"),
-        F.coalesce("bytes", "original_bytes").cast("long").alias("payload_bytes"),
-        F.coalesce("digest", "original_digest").alias("payload_digest"),
+        F.col("bytes").cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
         "record_type",
         "refers_to",
     )

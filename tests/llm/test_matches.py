@@ -7,7 +7,7 @@ import re
 import numpy as np
 
 from quakelake.llm import personal_data
-from quakelake.llm.decontamination import Item, contaminated, folded
+from quakelake.llm.decontamination import Item, contaminated, folded, without_benchmark
 from quakelake.llm.nearest import nearest
 from tests.llm.helpers import documents, words
 
@@ -114,3 +114,12 @@ def test_nearest_vectors(spark):
         assert got.pop(query) == [i for i in np.lexsort((np.arange(120), -near)) if i != query][:4]
     assert not got
     assert nearest(spark, table.limit(0), table).count() == 0
+
+
+def test_items_do_not_match_inside_words(spark):
+    texts = ["yesterday it rained", "he said yes, twice", "YES", "eyes", "no", "internationally known", "an international one"]
+    items = spark.createDataFrame([(1, "yes"), (2, "International")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(spark, documents(spark, texts), items).collect()}
+    assert found == {(1, 1), (2, 1), (6, 2)}
+    kept = without_benchmark(spark, documents(spark, texts), items)
+    assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [0, 3, 4, 5]
