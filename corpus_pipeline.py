@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakelake.llm import decontamination, language_id, packing, personal_data, simhash
 from quakelake.llm.storage import stored
@@ -17,7 +18,7 @@ from quakelake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents whose language cannot be told: those without any letter.
+    """Drops documents whose language cannot be told, those without any letter, and fills in a missing ``lang``.
 
     Without any labelled document there is no language to learn, and all texts with a letter stay.
     """
@@ -25,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     judged = language_id.identify(spark, docs, model, carry=docs.columns)
-    return judged.where(judged["lang_pred"] != language_id.UNDETERMINED).select(*docs.columns)
+    known = judged.where(judged["lang_pred"] != language_id.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,8 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a benchmark item, exactly or with a few edits."""
-    found = decontamination.contaminated(spark, docs, read_table(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return decontamination.without_benchmark(spark, docs, read_table(spark, root, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,12 +49,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Tokenizes the documents and packs them into sequences, token ids included.
 
     Pieces are packed by their lengths alone; the ids join them afterwards, so
-    no task holds the ids of a whole group.
+    no task holds the ids of a whole group. Each piece gets a number of its own
+    for that, as documents may lack a doc_id or share one.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    pieces = stored(spark, packing.token_pieces(spark, docs, tokenizer, with_ids=True), "corpus")
-    places = packing.pack(spark, pieces.select("doc_id", "piece", "length"))
-    return pieces.join(places.drop("length"), ["doc_id", "piece"])
+    pieces = packing.token_pieces(spark, docs, tokenizer, with_ids=True)
+    pieces = stored(spark, pieces.withColumn("number", F.monotonically_increasing_id()), "corpus")
+    places = packing.pack(spark, pieces.select(F.col("number").alias("doc_id"), "piece", "length"))
+    places = places.select(F.col("doc_id").alias("number"), "sequence_id", "offset")
+    return pieces.join(places, "number").drop("number")
 
 
 STAGES = [
