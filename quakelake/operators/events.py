@@ -196,12 +196,12 @@ def located_events(table: DataFrame) -> DataFrame:
     return latest.select("net", "code", *[f"latest.{name}" for name in order[1:]])
 
 
-def link_aftershocks(events: DataFrame) -> DataFrame:
-    """Each located event with its mainshock, the strongest one that reaches it, if any.
+def with_mainshocks(events: DataFrame) -> DataFrame:
+    """Located events with ``main``: the strongest event that reaches each, then the earliest; null if none does.
 
     Events meet in cells of space and time. A mainshock goes to the cells around
     its own, in the grid of its class; an event looks into one cell of each class
-    that may hold a stronger one.
+    that holds a mainshock and may hold a stronger one.
     """
     k, row = F.col("class"), F.col("row")
     main = events.select(*[F.col(name).alias(f"main_{name}") for name in events.columns], _class_of(F.col("mag")).alias("class"))
@@ -213,7 +213,9 @@ def link_aftershocks(events: DataFrame) -> DataFrame:
     period = F.floor(F.col("main_time") / DAY_MS / _of_class(_CELL_DAYS, k))
     main = main.withColumn("period", F.explode(F.array(period, period + 1))).drop("step", "columns")
 
-    looking = events.withColumn("class", F.explode(F.sequence(_class_of(F.col("mag")), F.lit(_TOP))))
+    # At most one row for each of the twelve classes.
+    held = F.broadcast(events.select(_class_of(F.col("mag")).alias("class")).distinct())
+    looking = events.withColumn("class", F.explode(F.sequence(_class_of(F.col("mag")), F.lit(_TOP)))).join(held, "class")
     looking = looking.withColumn("row", _row(F.col("lat"), k))
     looking = looking.withColumn("column", _column(F.col("lon"), _columns(row, k)))
     looking = looking.withColumn("period", F.floor(F.col("time") / DAY_MS / _of_class(_CELL_DAYS, k)))
@@ -228,11 +230,14 @@ def link_aftershocks(events: DataFrame) -> DataFrame:
     )
     # The least of these is the strongest mainshock, then the earliest.
     choice = F.struct((-F.col("main_mag")).alias("weak"), "main_time", "main_net", "main_code")
-    links = met.select("net", "code", "mag", choice.alias("main"))
-    alone = events.select("net", "code", "mag", F.lit(None).cast(links.schema["main"].dataType).alias("main"))
-    return links.unionByName(alone).groupBy("net", "code", "mag").agg(F.min("main").alias("main")).select(
-        "net", "code", "mag", "main.main_net", "main.main_code"
-    )
+    links = met.select(*events.columns, choice.alias("main"))
+    alone = events.withColumn("main", F.lit(None).cast(links.schema["main"].dataType))
+    return links.unionByName(alone).groupBy(*events.columns).agg(F.min("main").alias("main"))
+
+
+def link_aftershocks(events: DataFrame) -> DataFrame:
+    """Each located event with the names of its mainshock, if any."""
+    return with_mainshocks(events).select("net", "code", "mag", "main.main_net", "main.main_code")
 
 
 def aftershock_links(spark: SparkSession, root: str) -> DataFrame:
