@@ -9,6 +9,7 @@ those with other selectors or inside at-rules such as @media do not.
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -49,25 +50,24 @@ _BORDERS = {"table", "td", "th", "caption", "button", "body"}
 # Elements nested deeper become siblings, as in browsers.
 MAX_DEPTH = 150
 
-_HIDING = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _SELECTOR = re.compile(r"(\*|[a-z][\w-]*)?((?:[.#][\w-]+)*)", re.I)
 _SHOWING = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)([^;]*)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+# Most columns and rows that a cell may span, by the HTML standard.
+MAX_COLSPAN, MAX_ROWSPAN = 1_000, 65_534
+
+
 class Element:
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "hidden")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
-
-    def hidden(self) -> bool:
-        known = self.attributes
-        if self.tag in UNSEEN or "hidden" in known or (self.tag == "dialog" and "open" not in known):
-            return True
-        return bool(_HIDING.search(known.get("style") or ""))
+        # What a browser hides before it reads any style.
+        self.hidden = tag in UNSEEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
 
 
 def _blocks(css: str) -> Iterator[tuple[str, str]]:
@@ -88,39 +88,49 @@ def _blocks(css: str) -> Iterator[tuple[str, str]]:
             start = mark.end()
 
 
-def _declared(body: str) -> Iterator[tuple[str, bool, bool]]:
-    """(property, whether it hides, whether it is important) of what decides on showing an element."""
-    for name, value, rest in _SHOWING.findall(body):
-        yield name.lower(), value.lower() in ("none", "hidden", "collapse"), "important" in rest.lower()
+def _declared(body: str) -> list[tuple[str, str, bool]]:
+    """(property, value, whether it is important) of what decides on showing an element."""
+    return [(name.lower(), value.lower(), "important" in rest.lower()) for name, value, rest in _SHOWING.findall(body)]
 
 
-def hide_by_rules(root: Element, css: str) -> None:
-    """Marks as hidden the elements below ``root`` that the rules of ``css`` hide; the strongest rule decides."""
+def apply_styles(root: Element, css: str) -> None:
+    """Marks the elements below ``root`` that are not displayed, and removes the text of invisible ones.
+
+    The strongest declaration decides, and of equally strong ones the last.
+    Visibility is inherited: an element may show again inside an invisible one.
+    """
     rules: dict[str, list] = {}
     for order, (selectors, body) in enumerate(_blocks(css)):
-        declared = list(_declared(body))
+        declared = _declared(body)
         for selector in selectors.split(",") if declared else ():
             if (found := _SELECTOR.fullmatch(selector.strip())) and found[0]:
                 tag, parts = (found[1] or "*").lower(), re.findall(r"[.#][\w-]+", found[2])
                 ids = sum(part[0] == "#" for part in parts)
                 weight = (0, ids, len(parts) - ids, tag != "*", order)
                 rules.setdefault(parts[0] if parts else tag, []).append((tag, set(parts), weight, declared))
-    waiting = [root] if rules else []
+    waiting = [(root, True)]
     while waiting:
-        for element in waiting.pop().children:
-            if isinstance(element, str):
+        parent, shown = waiting.pop()
+        if not shown:
+            parent.children = [child for child in parent.children if isinstance(child, Element)]
+        for element in parent.children:
+            if isinstance(element, str) or element.tag in UNSEEN:
                 continue
-            waiting.append(element)
-            known = element.attributes
-            names = {"." + name for name in (known.get("class") or "").split()} | {"#" + (known.get("id") or "")}
-            strongest: dict[str, tuple] = {}
-            own = [("*", set(), (1,), list(_declared(known.get("style") or "")))]
-            for tag, parts, weight, declared in [*own, *(rule for key in (*names, element.tag, "*") for rule in rules.get(key, ()))]:
+            known, strongest = element.attributes, {}
+            matching = [("*", set(), (1,), _declared(known["style"]))] if known.get("style") else []
+            names = set()
+            if rules:
+                names = {"." + name for name in (known.get("class") or "").split()} | {"#" + (known.get("id") or "")}
+                matching += [rule for key in (*names, element.tag, "*") for rule in rules.get(key, ())]
+            for tag, parts, weight, declared in matching:
                 if tag in ("*", element.tag) and parts <= names:
-                    for name, hides, important in declared:
-                        strongest[name] = max((important, weight, hides), strongest.get(name, ()), key=lambda x: x[:2])
-            if any(hides for *_, hides in strongest.values()):
-                known["hidden"] = None
+                    for name, value, important in declared:
+                        strongest[name] = max((important, weight, value), strongest.get(name, ()), key=lambda x: x[:2])
+            if "display" in strongest:
+                element.hidden = strongest["display"][2] == "none"
+            if not element.hidden:
+                visibility = strongest.get("visibility", (None, None, "inherit"))[2]
+                waiting.append((element, shown if visibility in ("inherit", "unset") else visibility not in ("hidden", "collapse")))
 
 
 class TreeBuilder(HTMLParser):
@@ -210,7 +220,7 @@ def _walk(element: Element, lines: Lines, preformatted: bool) -> None:
         if isinstance(child, str):
             if not closed:
                 lines.running.append(child if preformatted else child.replace("\v", " "))
-        elif child.hidden() or (closed and child.tag != "summary"):
+        elif child.hidden or (closed and child.tag != "summary"):
             continue
         elif child.tag == "br":
             lines.running.append("\n" if preformatted else "\v")
@@ -234,7 +244,7 @@ def _list(element: Element) -> list[str]:
     number = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
     for child in element.children:
         loose = isinstance(child, str) or child.tag != "li"
-        if not isinstance(child, str) and child.hidden():
+        if not isinstance(child, str) and child.hidden:
             continue
         holder = child
         if loose:
@@ -247,11 +257,14 @@ def _list(element: Element) -> list[str]:
     return found
 
 
-def _rows(element: Element) -> Iterator[Element]:
+def _rows(element: Element) -> Iterator[Element | None]:
+    """The rows of a table, and what else it shows; None where a group of rows begins or ends."""
     for child in element.children:
-        if isinstance(child, Element) and not child.hidden():
+        if isinstance(child, Element) and not child.hidden:
             if child.tag in ("thead", "tbody", "tfoot"):
+                yield None
                 yield from _rows(child)
+                yield None
             else:
                 yield child
         elif isinstance(child, str) and child.strip():
@@ -260,45 +273,81 @@ def _rows(element: Element) -> Iterator[Element]:
             yield text
 
 
+def _span(cell: Element | str, name: str, most: int) -> int:
+    """How many columns or rows a cell covers; a rowspan of 0 covers the rest of its group."""
+    value = (cell.attributes.get(name) or "").strip() if isinstance(cell, Element) else ""
+    if not re.fullmatch("[0-9]{1,9}", value):
+        return 1
+    return min(int(value), most) or (most if name == "rowspan" else 1)
+
+
 def _table(element: Element) -> list[str]:
-    """Rows as lines, with the cells of each column starting at the same place."""
-    grid: list[list[list[str]] | list[str]] = []
-    widths: list[int] = []
-    for row in _rows(element):
+    """Rows as lines, with the cells of each column starting at the same place.
+
+    A cell takes the next column that no cell from a row above reaches into.
+    """
+    # Lines of a caption or loose text, or the cells of a row: (first column, column after the last, lines).
+    grid: list[list[str] | list[tuple[int, int, list[str]]]] = []
+    taken: dict[int, int] = {}  # the row in which a column is free again
+    for number, row in enumerate(_rows(element)):
+        if row is None:
+            taken = {}
+            continue
         if row.tag != "tr":
             holder = Element("div", {})
             holder.children = [row]
             grid.append(layout(holder))
             continue
-        cells = []
+        cells, column = [], 0
         for cell in row.children:
-            if isinstance(cell, str) and not cell.strip() or isinstance(cell, Element) and cell.hidden():
+            if isinstance(cell, str) and not cell.strip() or isinstance(cell, Element) and cell.hidden:
                 continue
+            while taken.get(column, 0) > number:
+                column += 1
             holder = Element("div", {})
             holder.children = [cell]
-            cells.append(layout(cell if isinstance(cell, Element) and cell.tag in ("td", "th") else holder))
-        for k, cell in enumerate(cells):
-            width = max(map(len, cell), default=0)
-            widths[k:] = [max(widths[k], width), *widths[k + 1 :]] if k < len(widths) else [width]
-        grid.append([cells])
+            end, rows = column + _span(cell, "colspan", MAX_COLSPAN), _span(cell, "rowspan", MAX_ROWSPAN)
+            cells.append((column, end, layout(cell if isinstance(cell, Element) and cell.tag in ("td", "th") else holder)))
+            if rows > 1:
+                taken.update(dict.fromkeys(range(column, end), number + rows))
+            column = end
+        grid.append(cells)
+    place = _places([cell for row in grid for cell in row if isinstance(cell, tuple)])
     found: list[str] = []
     for row in grid:
-        if row and isinstance(row[0], list):
-            cells = row[0]
-            for k in range(max(map(len, cells), default=0)):
-                parts = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(cells, widths)]
-                found.append("  ".join(parts).rstrip())
-        else:
+        if row and isinstance(row[0], str):
             found += row
+            continue
+        for k in range(max((len(lines) for *_, lines in row), default=0)):
+            text = ""
+            for column, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    text = text.ljust(max(place[column], len(text) + 2 if text else 0)) + lines[k]
+            found.append(text)
     return found
 
 
+def _places(cells: list[tuple[int, int, list[str]]]) -> dict[int, int]:
+    """Where each column starts, two spaces after all cells that end before it. Columns without a cell of their own take no room."""
+    starts = sorted({column for column, *_ in cells})
+    ending: dict[int, list[tuple[int, int]]] = {}
+    for column, end, lines in cells:
+        after = bisect.bisect_left(starts, end)
+        if after < len(starts):
+            ending.setdefault(starts[after], []).append((column, max(map(len, lines), default=0)))
+    place, last = {}, 0
+    for column in starts:
+        last = max([last, *(place[start] + width + 2 for start, width in ending.get(column, ()))])
+        place[column] = last
+    return place
+
+
 def visible_text(html: str | None) -> str:
     """All visible text of a page; empty for null and for pages that show nothing."""
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    hide_by_rules(builder.root, "\n".join(builder.styles))
+    apply_styles(builder.root, "\n".join(builder.styles))
     return "\n".join(layout(builder.root)).strip("\n")
 
 

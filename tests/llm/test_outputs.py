@@ -53,6 +53,30 @@ end"""
     assert visible_text("<div>" * 5000 + "deep" + "</p></td>" * 3) == "deep"
 
 
+def test_cells_that_span_columns_and_rows():
+    page = """<table><caption>Sizes</caption><tr><th rowspan=2>kind<th colspan=2>size in metres<th>n
+      <tr><td>wide<td>high<td>1<tbody><tr><td rowspan=0>tree<td>2<td>30<tr><td>3<td>4<td>5<tbody><tr><td colspan=100>all of it</table>"""
+    expected = """Sizes
+kind  size in metres  n
+      wide  high      1
+tree  2     30
+      3     4         5
+all of it"""
+    assert visible_text(page) == expected
+    assert visible_text("<table><tr><td>a<td colspan=x>b<td rowspan=-1>c<tr><td colspan=0>d<td>e</table>") == "a  b  c\nd  e"
+    assert visible_text("<table><tr><td><td>b<tr><td>a</table>") == "   b\na"
+
+
+def test_the_last_and_strongest_style_decides():
+    assert visible_text("<p style='display:none;display:block'>a<p style='display:block;display:none'>b") == "a"
+    assert visible_text("<style>.x{display:block!important}</style><p class=x style='display:none'>a") == "a"
+    assert visible_text("<style>p{display:none!important}</style><p style='display:block'>a</p>b") == "b"
+    assert visible_text("<style>.x{display:flex}</style><div hidden class=x>a</div><div hidden>b</div>") == "a"
+    nested = "<div style='visibility:hidden'>a<div>b<b style='visibility:visible'>c <i>d</i></b> e</div></div>f"
+    assert visible_text(nested) == "c d\nf"
+    assert visible_text("<div style='display:none'>a<p style='display:block;visibility:visible'>b</div>c") == "c"
+
+
 def test_a_head_left_open_hides_no_text():
     assert visible_text("<head><title>no</title>\n<meta name=a>plain <b>bold</b><p>block") == "plain bold\n\nblock"
     assert visible_text("<head><style>p{}</style> <a href=x>link</a> text<div>block</div>") == "link text\nblock"
