@@ -3,9 +3,10 @@
 A bounded sample of vectors is linked into a neighbour graph, and the graph is
 cut into parts of equal size so that neighbours rarely part. A small linear
 classifier learns the parts from the vectors. It deals every vector to one
-partition and sends a query to its most probable ones; how many, is set so that
-the sample's own neighbours are found. The vectors met there are ranked by
-exact cosine.
+partition and sends a query to its most probable ones: a clear case to one, a
+doubtful one to several. How much less probable than the best a partition may
+be, is set so that the sample's own neighbours are found. The vectors met there
+are ranked by exact cosine.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ NEIGHBOURS = 5
 # Vectors sampled to learn the partitions, and neighbours each has in the graph.
 SAMPLE_ROWS = 8_000
 GRAPH_NEIGHBOURS = 10
-# Vectors for one partition, most partitions, and vectors ranked in one task.
-PARTITION_ROWS = 4_000
-MAX_PARTITIONS = 256
+# Partitions grow with the root of the table: a thousand vectors have 8, a million 250. Each needs this many
+# vectors of the sample, so beyond 2.5 million vectors the partitions get larger instead of more.
+PARTITIONS_PER_ROOT = 0.25
+PART_SAMPLE = 20
+# Vectors ranked in one task.
 BLOCK_ROWS = 20_000
 # Share of the sample's neighbours that the visited partitions must hold.
 TARGET_RECALL = 0.97
@@ -35,14 +38,27 @@ TARGET_RECALL = 0.97
 
 @dataclass
 class Router:
-    """Linear classifier of unit vectors into partitions, and how many of them a query visits."""
+    """Linear classifier of unit vectors into partitions. A query visits those at most ``margin`` behind its best one."""
 
     weights: np.ndarray
     bias: np.ndarray
-    visits: int
+    margin: float
 
-    def order(self, unit: np.ndarray) -> np.ndarray:
-        return np.argsort(-(unit @ self.weights + self.bias), axis=1, kind="stable")
+    def behind(self, unit: np.ndarray) -> np.ndarray:
+        """How far each partition is behind the most probable one, in log probability."""
+        logits = unit @ self.weights + self.bias
+        return logits.max(axis=1, keepdims=True) - logits
+
+    def home(self, unit: np.ndarray) -> np.ndarray:
+        return self.behind(unit).argmin(axis=1)
+
+    def visits(self, unit: np.ndarray) -> list[np.ndarray]:
+        return [np.flatnonzero(row <= self.margin) for row in self.behind(unit)]
+
+
+def partitions_for(vectors: int, sampled: int) -> int:
+    """How many partitions a table of ``vectors`` gets."""
+    return max(1, min(round(PARTITIONS_PER_ROOT * vectors**0.5), sampled // PART_SAMPLE))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -104,7 +120,7 @@ def learn_router(sample: np.ndarray, parts: int, recall: float = TARGET_RECALL,
     """Cut the sample's neighbour graph into ``parts`` and fit the classifier that tells them apart."""
     unit = _unit(sample)
     if parts == 1 or len(unit) <= parts:
-        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1), 1)
+        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1), 0.0)
     graph = neighbour_graph(unit, GRAPH_NEIGHBOURS)
     wanted = np.eye(parts)[cut_graph(graph, parts)]
     weights, bias = np.zeros((unit.shape[1], parts)), np.zeros(parts)
@@ -116,11 +132,10 @@ def learn_router(sample: np.ndarray, parts: int, recall: float = TARGET_RECALL,
         speed_w = 0.9 * speed_w - 20.0 * (unit.T @ error)
         speed_b = 0.9 * speed_b - 2.0 * error.sum(axis=0)
         weights, bias = weights + speed_w, bias + speed_b
-    router = Router(weights, bias, parts)
-    order = router.order(unit)
-    place = np.argsort(order, axis=1)  # how soon each row would visit each partition
-    needed = place[np.arange(len(unit))[:, None], order[graph[:, :NEIGHBOURS], 0]]
-    router.visits = int(np.quantile(needed, recall, method="higher")) + 1
+    router = Router(weights, bias, 0.0)
+    needed = router.behind(unit)[np.arange(len(unit))[:, None], router.home(unit)[graph[:, :NEIGHBOURS]]]
+    # A little more than measured, as rounding may differ from one batch to the next.
+    router.margin = float(np.quantile(needed, recall, method="higher")) + 1e-9
     return router
 
 
@@ -153,21 +168,18 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, count:
     hashed = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
     some = every.where(hashed <= int(min(1.0, SAMPLE_ROWS / total) * (1 << 30))).limit(2 * SAMPLE_ROWS)
     sample = np.array(some.toPandas()["embedding"].tolist() or [every.first()["embedding"]])
-    parts = max(1, min(MAX_PARTITIONS, total // PARTITION_ROWS, len(sample) // 20))
-    shared = spark.sparkContext.broadcast(learn_router(sample, parts))
+    shared = spark.sparkContext.broadcast(learn_router(sample, partitions_for(total, len(sample))))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                order = shared.value.order(_unit(np.array(batch["embedding"].tolist())))
-                yield batch.assign(part=order[:, 0])
+                yield batch.assign(part=shared.value.home(_unit(np.array(batch["embedding"].tolist()))))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        router = shared.value
         for batch in batches:
             if len(batch):
-                order = router.order(_unit(np.array(batch["embedding"].tolist())))[:, : router.visits]
-                yield batch.assign(part=list(order)).explode("part").astype({"part": "int64"})
+                parts = shared.value.visits(_unit(np.array(batch["embedding"].tolist())))
+                yield batch.assign(part=parts).explode("part").astype({"part": "int64"})
 
     row = "vec_id long, embedding array<double>"
     dealt = stored(spark, every.drop("copy").mapInPandas(deal, f"{row}, part long"), "nearest")

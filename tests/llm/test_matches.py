@@ -8,7 +8,7 @@ import numpy as np
 
 from quakelake.llm import personal_data
 from quakelake.llm.decontamination import Item, contaminated, folded, without_benchmark
-from quakelake.llm.nearest import nearest
+from quakelake.llm.nearest import learn_router, nearest, partitions_for
 from tests.llm.helpers import documents, words
 
 
@@ -116,6 +116,25 @@ def test_nearest_vectors(spark):
     assert nearest(spark, table.limit(0), table).count() == 0
 
 
+def test_few_partitions_hold_the_nearest_vectors(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(30, 16))[rng.integers(0, 30, 3000)] + 0.4 * rng.normal(size=(3000, 16))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    parts = partitions_for(3000, 3000)
+    assert partitions_for(50, 50) < parts < partitions_for(10**6, 8000)
+    router = learn_router(vectors, parts)
+    assert np.bincount(router.home(unit), minlength=parts).max() < 3000 / 4
+    assert np.mean([len(visited) for visited in router.visits(unit)]) < parts / 2
+
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(spark, table, table.where("vec_id % 20 = 0")).collect()
+    near = unit[::20] @ unit.T
+    near[np.arange(150), np.arange(0, 3000, 20)] = -1
+    best = {(20 * query, int(i)) for query, row in enumerate(near) for i in np.argsort(-row)[:5]}
+    assert len(found) == len(best) and len(best & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(best)
+    assert all(abs(r["score"] - near[r["query_id"] // 20, r["vec_id"]]) < 1e-12 for r in found)
+
+
 def test_items_do_not_match_inside_words(spark):
     texts = ["yesterday it rained", "he said yes, twice", "YES", "eyes", "no", "internationally known", "an international one"]
     items = spark.createDataFrame([(1, "yes"), (2, "International")], "item_id long, text string")
