@@ -10,9 +10,10 @@ more event that stands for all unknown words.
 
 Seats are sampled by Gibbs: all customers of one word leave one restaurant and
 take seats again, given everyone else. Restaurants meet only through their
-totals, so words are sampled in parallel and the totals renewed after each
+totals, so a row holds one word in one middle restaurant and the contexts below
+it. Rows are sampled in parallel; the root and the totals follow after each
 sweep. A customer who is alone with its word after a context always has one
-table: such pairs are only counted, and a word's row lists the repeated ones.
+table: such pairs are only counted, and a row lists the repeated ones.
 Probabilities use the seats averaged over the last passes, and so add up to one.
 """
 
@@ -143,42 +144,29 @@ def take_seats(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np
     return tables
 
 
-def sample_words(
-    word: np.ndarray, middle: np.ndarray, counts: np.ndarray, own: np.ndarray, tables: np.ndarray, totals: Totals, unseen: float, seed: int
-) -> tuple[np.ndarray, ...]:
-    """Gibbs passes over some words; ``word`` numbers the word of each (middle restaurant, count).
+def sample_places(
+    direct: np.ndarray, middle: np.ndarray, above: np.ndarray, place: np.ndarray, times: np.ndarray, tables: np.ndarray, totals: Totals, seed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gibbs passes over some places, each being a word in a middle restaurant.
 
-    Where ``own`` is set the customers sit in a restaurant below the middle one,
-    and ``tables`` has that restaurant's tables; the others come to the middle
-    one directly. Returns the average tables of each word below; word, middle
-    restaurant and average customers and tables there; then the same averages
-    of each word at the root.
+    ``direct`` customers come to a place whatever the seats below, and ``above``
+    is its word's probability at the root. Below it, a word is repeated
+    ``times`` in a context of place number ``place`` that has ``tables``.
+    Returns the average tables of each word below, and the average customers
+    and tables of each place.
     """
     rng = np.random.default_rng(seed)
-    words = int(word.max()) + 1
-    place, at = np.unique(word * _MIDDLES + middle, return_inverse=True)
-    middle_word, middle = place // _MIDDLES, place % _MIDDLES
-    direct = np.bincount(at[~own], counts[~own], len(place))
-    (d0, d1, d2), (s0, s1, s2) = DISCOUNTS, STRENGTHS
-    pull0 = np.full(words, (s0 + d0 * totals.root_tables) * unseen)
-    weight1 = s1 + d1 * totals.tables[middle]
-    weight2 = s2 + d2 * tables
-    p1 = np.full(len(place), unseen)
-    p0 = np.full(words, unseen)
-    sums = [0.0] * 5
+    (_, d1, d2), (_, s1, s2) = DISCOUNTS, STRENGTHS
+    weight1, weight2 = s1 + d1 * totals.tables[middle], s2 + d2 * tables
+    p1, sums = above, [0.0] * 3
     for turn in range(PASSES):
-        tables2 = take_seats(counts[own], weight2 * p1[at[own]], d2, rng)
-        customers1 = direct + np.bincount(at[own], tables2, len(place))
-        tables1 = take_seats(customers1, weight1 * p0[middle_word], d1, rng)
-        customers0 = np.bincount(middle_word, tables1, words)
-        tables0 = take_seats(customers0, pull0, d0, rng)
-        p0 = (customers0 - d0 * tables0 + pull0) / (s0 + totals.root_customers)
-        p1 = (customers1 - d1 * tables1 + weight1 * p0[middle_word]) / (s1 + totals.customers[middle])
+        seats = take_seats(times, weight2 * p1[place], d2, rng)
+        customers = direct + np.bincount(place, seats, len(direct))
+        shared = take_seats(customers, weight1 * above, d1, rng)
+        p1 = (customers - d1 * shared + weight1 * above) / (s1 + totals.customers[middle])
         if turn >= PASSES // 2:
-            state = (tables2, customers1, tables1, customers0, tables0)
-            sums = [a + b / (PASSES - PASSES // 2) for a, b in zip(sums, state)]
-    tables2, customers1, tables1, customers0, tables0 = sums
-    return tables2, middle_word, middle, customers1, tables1, customers0, tables0
+            sums = [a + b / (PASSES - PASSES // 2) for a, b in zip(sums, (seats, customers, shared))]
+    return tuple(sums)
 
 
 def _flat(batch: pa.RecordBatch, lists: str, *values: str) -> tuple[np.ndarray, ...]:
@@ -188,67 +176,53 @@ def _flat(batch: pa.RecordBatch, lists: str, *values: str) -> tuple[np.ndarray,
     return rows, *(batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in (lists, *values))
 
 
-_SEATED = (
-    "word binary, n long, root_customers float, root_tables float, middles array<int>, customers array<float>, "
-    "tables array<float>, before array<binary>, times array<long>, seats array<float>"
-)
+_SEATED = "word binary, middle int, n long, customers double, tables double, before array<binary>, times array<long>, seats array<float>"
 
 
-def seat(counted: DataFrame, totals: Totals, unseen: float, sweep: int) -> DataFrame:
-    """One sweep: every word of ``counted`` with its average seats in each restaurant."""
+def seat(places: DataFrame, totals: Totals, sweep: int) -> DataFrame:
+    """One sweep: every place with its average customers and tables, and the seats below it."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             if not batch.num_rows:
                 continue
-            word1, middle1, direct = _flat(batch, "direct_middles", "direct")
-            word2, middle2, times, tables = _flat(batch, "own_middles", "times", "own_tables")
-            word, counts = np.concatenate([word1, word2]), np.concatenate([direct, times]).astype(float)
-            middle, own = np.concatenate([middle1, middle2]).astype(np.int64), np.arange(len(word)) >= len(word1)
-            found = sample_words(word, middle, counts, own, tables.astype(float), totals, unseen, 1000 * sweep + number)
-            seats, word_of, middles, customers, shared, root_customers, root_tables = found
-            # The places come in the order of their words.
-            ends = np.concatenate([[0], np.cumsum(np.bincount(word_of, minlength=batch.num_rows))]).astype(np.int32)
-            lists = [
-                pa.ListArray.from_arrays(ends, pa.array(values, kind))
-                for values, kind in ((middles, pa.int32()), (customers, pa.float32()), (shared, pa.float32()))
-            ]
-            below = np.concatenate([[0], np.cumsum(np.bincount(word2, minlength=batch.num_rows))]).astype(np.int32)
-            columns = [
-                batch.column("word"),
-                pa.array(np.bincount(word, counts, batch.num_rows).astype(np.int64)),
-                pa.array(root_customers, pa.float32()),
-                pa.array(root_tables, pa.float32()),
-                *lists,
-                batch.column("before"),
-                batch.column("times"),
-                pa.ListArray.from_arrays(below, pa.array(seats, pa.float32())),
-            ]
+            place, times, tables = _flat(batch, "times", "own_tables")
+            direct, middle, above = (batch.column(name).to_numpy() for name in ("direct", "middle", "above"))
+            found = sample_places(direct.astype(float), middle, above, place, times.astype(float), tables.astype(float), totals, 1000 * sweep + number)
+            ends = np.append(0, np.cumsum(np.bincount(place, minlength=batch.num_rows))).astype(np.int32)
+            seats = pa.ListArray.from_arrays(ends, pa.array(found[0], pa.float32()))
+            columns = [*(batch.column(name) for name in ("word", "middle", "n")), pa.array(found[1]), pa.array(found[2])]
             names = [part.split()[0] for part in _SEATED.split(", ")]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays([*columns, batch.column("before"), batch.column("times"), seats], names)
 
-    return counted.mapInArrow(sample, _SEATED)
+    return places.mapInArrow(sample, _SEATED)
 
 
-def add_up(seated: DataFrame) -> Totals:
-    """Totals of the middle restaurants and the root; each task sends one row for each."""
+def seat_at_root(seated: DataFrame, root_tables: float, unseen: float) -> DataFrame:
+    """Every word with its customers in the middle restaurants, at most one entry for each, and its seats at the root."""
+    here = F.collect_list(F.struct("middle", "customers", "tables")).alias("here")
+    words = seated.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tables").alias("root_customers"), here)
+    words = words.selectExpr("word", "n", "root_customers", "here.middle as middles", "here.customers as customers", "here.tables as tables")
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, _MIDDLES + 1))
-        for batch in batches:
-            _, middles, customers, tables = _flat(batch, "middles", "customers", "tables")
-            sums[0, :_MIDDLES] += np.bincount(middles, customers, _MIDDLES)
-            sums[1, :_MIDDLES] += np.bincount(middles, tables, _MIDDLES)
-            sums[:, _MIDDLES] += [np.sum(batch.column(f"root_{name}").to_numpy(), dtype=float) for name in ("customers", "tables")]
-        columns = [pa.array(np.arange(_MIDDLES + 1), pa.int32()), pa.array(sums[0]), pa.array(sums[1])]
-        yield pa.RecordBatch.from_arrays(columns, ["middle", "customers", "tables"])
-
-    partial = seated.select("middles", "customers", "tables", "root_customers", "root_tables")
-    partial = partial.mapInArrow(total, "middle int, customers double, tables double")
-    rows = partial.groupBy("middle").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toPandas()
-    sums = np.zeros((2, _MIDDLES + 1))
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            customers = np.rint(batch.column("root_customers").to_numpy())
+            pull = np.full(len(customers), (STRENGTHS[0] + DISCOUNTS[0] * root_tables) * unseen)
+            rng = np.random.default_rng(number)
+            tables = sum(take_seats(customers, pull, DISCOUNTS[0], rng) for _ in range(PASSES)) / PASSES
+            yield batch.append_column("root_tables", pa.array(tables, pa.float64()))
+
+    kind = "word binary, n long, root_customers double, middles array<int>, customers array<double>, tables array<double>, root_tables double"
+    return words.mapInArrow(sample, kind)
+
+
+def add_up(seated: DataFrame, words: DataFrame) -> Totals:
+    """Totals of the middle restaurants, one row for each, and of the root."""
+    rows = seated.groupBy("middle").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toPandas()
+    sums = np.zeros((2, _MIDDLES))
     sums[:, rows["middle"]] = rows[["customers", "tables"]].to_numpy().T
-    return Totals(sums[0, :_MIDDLES], sums[1, :_MIDDLES], sums[0, _MIDDLES], sums[1, _MIDDLES])
+    root = words.agg(*[F.coalesce(F.sum(f"root_{name}"), F.lit(0.0)) for name in ("customers", "tables")]).first()
+    return Totals(sums[0], sums[1], *root)
 
 
 def _sampled_pairs(seated: DataFrame) -> DataFrame:
@@ -309,7 +283,7 @@ def _unknown(totals: Totals, known_words: int) -> float:
     return float(left / (known_words + 1))
 
 
-def word_probabilities(seated: DataFrame, totals: Totals, known_words: int) -> DataFrame:
+def word_probabilities(seats: DataFrame, totals: Totals, known_words: int) -> DataFrame:
     """(word, n, root, middles, likely): each word's probability at the root and in the middle restaurants it was in."""
     backoff, unseen = _backoff(totals), _unknown(totals, known_words)
     (d0, d1, _), (s0, s1, _) = DISCOUNTS, STRENGTHS
@@ -324,8 +298,7 @@ def word_probabilities(seated: DataFrame, totals: Totals, known_words: int) -> D
             columns = [batch.column("word"), batch.column("n"), pa.array(root), batch.column("middles"), lists]
             yield pa.RecordBatch.from_arrays(columns, ["word", "n", "root", "middles", "likely"])
 
-    rows = seated.select("word", "n", "root_customers", "root_tables", "middles", "customers", "tables")
-    return rows.mapInArrow(work, "word binary, n long, root double, middles array<int>, likely array<double>")
+    return seats.mapInArrow(work, "word binary, n long, root double, middles array<int>, likely array<double>")
 
 
 def train(spark: SparkSession, docs: DataFrame) -> PitmanYor:
@@ -335,31 +308,40 @@ def train(spark: SparkSession, docs: DataFrame) -> PitmanYor:
     counted = StoredTable(spark, counts, "pitman-yor")
     pairs = counted.rows
     # Customers who come to a middle restaurant whatever the seats below it.
-    direct = pairs.where(~_repeated()).groupBy("word", _middle().alias("middle")).agg(F.sum("n").alias("n"))
-    direct = direct.groupBy("word").agg(F.collect_list(F.struct("middle", "n")).alias("pairs"))
-    direct = stored(spark, direct.selectExpr("word", "pairs.middle as direct_middles", "pairs.n as direct"), "pitman-yor")
-    # Before the first sweep every word has one table in each restaurant.
+    direct = F.sum(F.when(_repeated(), 0).otherwise(F.col("n"))).alias("direct")
+    placed = pairs.groupBy("word", _middle().alias("middle")).agg(F.sum("n").alias("n"), direct, F.count("*").alias("met"))
+    placed = StoredTable(spark, placed, "pitman-yor")
     totals_of = [F.sum("n").alias("all_customers"), F.count_if(F.col("n") == 1).alias("single"), F.count("*").cast("double").alias("all_tables")]
-    contexts = stored(spark, pairs.where(F.length("context") > 0).groupBy("context").agg(*totals_of), "pitman-yor")
-    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    contexts = StoredTable(spark, pairs.where(F.length("context") > 0).groupBy("context").agg(*totals_of), "pitman-yor")
+    total = placed.rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # Every word comes before another or the end of its text; the end itself is the one more.
-    known = contexts.count() + (total > 0)
+    known = contexts.rows.count() + (total > 0)
     unseen = 1 / (known + 1)
-    totals = Totals(np.full(_MIDDLES, total / _MIDDLES), np.full(_MIDDLES, known / _MIDDLES), float(known), float(known))
-    seated = None
+    # Before the first sweep every word has one table in each restaurant.
+    start = placed.rows.selectExpr("word", "middle", "n", "double(met) as customers", "1D as tables")
+    words = StoredTable(spark, seat_at_root(start, float(known), unseen), "pitman-yor")
+    totals, seated = add_up(start, words.rows), None
     for sweep in range(SWEEPS):
-        listed = pairs.where(_repeated()).join(contexts, "context").withColumn("middle", _middle())
-        listed = listed.groupBy("word").agg(F.collect_list(F.struct("context", "n", "middle", "all_tables")).alias("own"))
-        own = ["own.context as before", "own.n as times", "own.middle as own_middles", "own.all_tables as own_tables"]
-        rows = direct.join(listed.selectExpr("word", *own), "word", "full")
-        last, seated = seated, StoredTable(spark, seat(rows, totals, unseen, sweep), "pitman-yor")
-        if last:
-            last.drop()
-        totals = add_up(seated.rows)
+        listed = pairs.where(_repeated()).join(contexts.rows, "context").withColumn("middle", _middle())
+        listed = listed.groupBy("word", "middle").agg(F.collect_list(F.struct("context", "n", "all_tables")).alias("own"))
+        listed = listed.selectExpr("word", "middle", "own.context as before", "own.n as times", "own.all_tables as own_tables")
+        pull = (STRENGTHS[0] + DISCOUNTS[0] * totals.root_tables) * unseen
+        above = (F.col("root_customers") - DISCOUNTS[0] * F.col("root_tables") + pull) / (STRENGTHS[0] + totals.root_customers)
+        rows = placed.rows.join(listed, ["word", "middle"], "left").join(words.rows.select("word", above.alias("above")), "word")
+        last = [table for table in (seated, words, contexts) if table]
+        seated = StoredTable(spark, seat(rows, totals, sweep), "pitman-yor")
+        words = StoredTable(spark, seat_at_root(seated.rows, totals.root_tables, unseen), "pitman-yor")
+        totals = add_up(seated.rows, words.rows)
         sampled = _sampled_pairs(seated.rows).groupBy("context").agg(F.sum("tables").alias("sampled"))
         tables = (F.col("single") + F.coalesce("sampled", F.lit(0.0))).alias("all_tables")
-        contexts = stored(spark, contexts.join(sampled, "context", "left").select("context", "all_customers", "single", tables), "pitman-yor")
-    words = stored(spark, word_probabilities(seated.rows, totals, known), "pitman-yor")
+        renewed = contexts.rows.join(sampled, "context", "left").select("context", "all_customers", "single", tables)
+        contexts = StoredTable(spark, renewed, "pitman-yor")
+        for table in last:
+            table.drop()
+    placed.drop()
+    seats, contexts = words, contexts.rows
+    words = stored(spark, word_probabilities(seats.rows, totals, known), "pitman-yor")
+    seats.drop()
     model = PitmanYor(words, contexts.drop("single"), None, totals, total, known)
     alone = F.when(F.length("context") > 0, 1.0).otherwise(0.0)
     single = pairs.where(~_repeated()).select("word", "context", alone.alias("customers"), alone.alias("tables"))
