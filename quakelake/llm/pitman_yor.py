@@ -238,7 +238,7 @@ class PitmanYor:
 
     words: (word, n, root, middles, likely), a word's probability at the root and in the middle restaurants it was in.
     contexts: (context, all_customers, all_tables), the totals of every previous word's restaurant.
-    pairs: (word, context, known, base, score), log10 probabilities of every pair that was learnt.
+    pairs: (word, context, known, base, score), log10 probabilities of every pair that was learnt or expected.
     """
 
     words: DataFrame
@@ -248,9 +248,14 @@ class PitmanYor:
     train_tokens: int
     known_words: int
 
-    def scores(self, asked: DataFrame) -> DataFrame:
-        """``asked`` with known, base and score: the log10 probabilities of ``word`` alone and after ``context``."""
+    def scores(self, asked: DataFrame, all_expected: bool = False) -> DataFrame:
+        """``asked`` with known, base and score: the log10 probabilities of ``word`` alone and after ``context``.
+
+        ``all_expected`` says that every pair was in the texts that training knew of.
+        """
         met = asked.join(self.pairs, ["word", "context"])
+        if all_expected:
+            return met
         new = asked.join(self.pairs, ["word", "context"], "left_anti")
         nobody = F.lit(0.0)
         return met.unionByName(self.judge(new.withColumns({"customers": nobody, "tables": nobody})))
@@ -301,12 +306,18 @@ def word_probabilities(seats: DataFrame, totals: Totals, known_words: int) -> Da
     return seats.mapInArrow(work, "word binary, n long, root double, middles array<int>, likely array<double>")
 
 
-def train(spark: SparkSession, docs: DataFrame) -> PitmanYor:
-    """Learn from all texts of ``docs``. A null text is an empty one: its only token is the end."""
+def train(spark: SparkSession, docs: DataFrame, expected: DataFrame | None = None) -> PitmanYor:
+    """Learn from all texts of ``docs``. A null text is an empty one: its only token is the end.
+
+    Nothing is learnt from ``expected`` texts, but their pairs get their scores
+    here, which saves later scoring from looking for them twice.
+    """
     ship_library(spark)
-    counts = word_pairs(docs, listed=False).groupBy("word", "context").agg(F.sum("n").alias("n"))
-    counted = StoredTable(spark, counts, "pitman-yor")
-    pairs = counted.rows
+    found = word_pairs(docs, listed=False)
+    if expected is not None:
+        found = found.unionByName(word_pairs(expected, listed=False).withColumn("n", F.lit(0).cast("long")))
+    counted = StoredTable(spark, found.groupBy("word", "context").agg(F.sum("n").alias("n")), "pitman-yor")
+    pairs = counted.rows.where("n > 0")
     # Customers who come to a middle restaurant whatever the seats below it.
     direct = F.sum(F.when(_repeated(), 0).otherwise(F.col("n"))).alias("direct")
     placed = pairs.groupBy("word", _middle().alias("middle")).agg(F.sum("n").alias("n"), direct, F.count("*").alias("met"))
@@ -343,23 +354,24 @@ def train(spark: SparkSession, docs: DataFrame) -> PitmanYor:
     words = stored(spark, word_probabilities(seats.rows, totals, known), "pitman-yor")
     seats.drop()
     model = PitmanYor(words, contexts.drop("single"), None, totals, total, known)
-    alone = F.when(F.length("context") > 0, 1.0).otherwise(0.0)
-    single = pairs.where(~_repeated()).select("word", "context", alone.alias("customers"), alone.alias("tables"))
+    alone = F.when((F.length("context") > 0) & (F.col("n") > 0), 1.0).otherwise(0.0)
+    single = counted.rows.where(~_repeated()).select("word", "context", alone.alias("customers"), alone.alias("tables"))
     model.pairs = stored(spark, model.judge(single.unionByName(_sampled_pairs(seated.rows))), "pitman-yor")
     seated.drop()
     counted.drop()
     return model
 
 
-def score(spark: SparkSession, docs: DataFrame, model: PitmanYor) -> DataFrame:
+def score(spark: SparkSession, docs: DataFrame, model: PitmanYor, all_expected: bool = False) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of every text of ``docs``.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that
     of single words with one added to each count; perplexity is 10 to the power
-    of -score / n_tokens. Rows that repeat a doc_id are summed.
+    of -score / n_tokens. Rows that repeat a doc_id are summed. ``all_expected``
+    says that training knew of all these texts.
     """
     ship_library(spark)
-    scored = model.scores(word_pairs(docs, listed=True))
+    scored = model.scores(word_pairs(docs, listed=True), all_expected)
     return scored.select(F.explode("ids").alias("doc_id"), "known", "base", "score").groupBy("doc_id").agg(
         F.count("*").alias("n_tokens"),
         F.count_if("known").alias("n_known"),
@@ -376,7 +388,7 @@ def _held_out() -> Column:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of every document under a model of the documents not held out."""
     docs = read_table(spark, root, "documents")
-    model = train(spark, docs.where(~_held_out()))
+    model = train(spark, docs.where(~_held_out()), expected=docs.where(_held_out()))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     names = ["n_tokens", "n_known", train_tokens, "base_score", "score"]
-    return score(spark, docs, model).select("doc_id", _held_out().alias("held_out"), *names)
+    return score(spark, docs, model, all_expected=True).select("doc_id", _held_out().alias("held_out"), *names)

@@ -83,6 +83,12 @@ def test_model_probabilities_and_base_scores(spark):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (row["n_tokens"], row["n_known"]) == (len(own), sum(counts[w] > 0 for w in own))
         assert math.isclose(row["base_score"], base, abs_tol=1e-9) and row["score"] < 0
+    # Texts known of beforehand get the same scores, and teach nothing.
+    informed = pitman_yor.train(spark, docs.where("doc_id < 50"), expected=docs.where("doc_id >= 50"))
+    assert informed.train_tokens == total and informed.known_words == len(counts)
+    quick, slow = ({r["doc_id"]: tuple(r)[1:] for r in pitman_yor.score(spark, docs, informed, known).collect()} for known in (True, False))
+    assert quick.keys() == slow.keys() == set(range(len(texts)))
+    assert all(math.isclose(a, b, abs_tol=1e-9) for key in quick for a, b in zip(quick[key], slow[key]))
     # After any context, all known words and the unknown one add up to one.
     known = sorted(counts)
     for context in (b"unmet0", b"", vocabulary[0].encode(), vocabulary[40].encode()):
