@@ -14,6 +14,9 @@ from quakelake.sinks.files import discard
 
 _shipped: set[str] = set()
 
+# Lets Spark remove the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the Python workers once per application.
@@ -40,14 +43,19 @@ class StoredTable:
     """A table this run wrote under the cluster's shared checkpoint folder.
 
     Reading it back cuts the lineage: a lost executor costs a re-read of
-    files, not a recomputation. ``drop`` removes the files once they are no
-    longer needed.
+    files, not a recomputation. The shuffle files behind it go as soon as it is
+    written. ``drop`` removes the table's own files once they are no longer needed.
     """
 
     def __init__(self, spark: SparkSession, df: DataFrame, purpose: str):
         self.spark = spark
         self.path = f"{scratch_dir(spark, purpose)}/rows"
-        df.write.parquet(self.path)
+        before = spark.conf.get(_CLEANUP)
+        spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.parquet(self.path)
+        finally:
+            spark.conf.set(_CLEANUP, before)
         self.rows = spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
