@@ -338,11 +338,12 @@ def start_incremental_load(
     checkpoint is the bookmark of processed files.
 
     Records already loaded for their arrival hour are known from the
-    checkpoint's state, so an increment never reads the destination (use a
-    RocksDB state store at scale).
+    checkpoint's state, which holds a hash of each, so an increment never reads
+    the destination (use a RocksDB state store at scale).
     """
     lines = read_arrivals(spark, source, LANDING_LINES_SCHEMA, files_per_batch)
-    records = landing.parse_landing(lines).select(*landing.RECORD_FIELDS, *landing.PARTITIONS).dropDuplicates()
+    keyed = landing.parse_landing(lines).withColumn("record_key", F.unhex(landing.record_key(*landing.PARTITIONS)))
+    records = keyed.dropDuplicates(["record_key"]).select(*landing.RECORD_FIELDS, *landing.PARTITIONS)
     return _trigger(
         records.writeStream.format("parquet").option("path", destination).option("checkpointLocation", checkpoint),
         available_now,
