@@ -237,18 +237,18 @@ def start_landing_dedup(
 
     No watermark: a late line still joins its hour's row, so the state holds
     one entry per distinct record and hour (use a RocksDB state store at scale).
-    Rows are keyed by ``record_key``, a hash of the record, and the folder levels.
+    Rows are keyed by ``record_key``, a hash of the record, and the folder levels;
+    of the record itself, the state holds only the columns of the result.
     """
     lines = read_arrivals(spark, source, LANDING_LINES_SCHEMA, files_per_batch)
-    grouped = landing.distinct_records(landing.parse_landing(lines))
-    result = grouped.select(
-        F.sha2(F.to_json(F.struct(*landing.RECORD_FIELDS)), 256).alias("record_key"),
+    records = landing.parse_landing(lines).select(
+        landing.record_key().alias("record_key"),
         "generated",
         landing.event_code(F.col("properties")).alias("event_code"),
         "geometry_type",
         *landing.PARTITIONS,
-        "copies",
     )
+    result = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
     return _trigger(
         result.writeStream.outputMode("update")
         .foreachBatch(changes_sink(destination, checkpoint))

@@ -81,3 +81,17 @@ def test_landed_records_across_restart(spark, tmp_path):
     }
     assert len(rows) == 4
     assert sorted(r.generated for r in jobs.read_increments(spark, loaded).collect()) == [1, 1, 2, 3]
+
+
+def test_state_keeps_hashes_instead_of_records(spark, tmp_path):
+    source, counts, loaded = (str(tmp_path / name) for name in ("src", "counts", "loaded"))
+    zero, minus = (f'{{"generated": 1, "geometry_coordinates": [{x}]}}' for x in ("0e0", "-0e0"))
+    rows = [(text, *landed(1, "03", n)[1:]) for n, text in enumerate([zero, minus])]
+    drop_file(spark, rows, source, 0, jobs.LANDING_LINES_SCHEMA)
+    jobs.run_until_done(jobs.start_landing_dedup(spark, source, counts, f"{counts}-state", available_now=True))
+    jobs.run_until_done(jobs.start_incremental_load(spark, source, loaded, f"{loaded}-state", available_now=True))
+    for path in (counts, loaded):
+        state = spark.read.format("statestore").load(f"{path}-state")
+        assert state.count() == 1
+        assert not {"properties", "geometry_coordinates", "bbox"} & set(state.select("key.*").columns)
+    assert jobs.read_increments(spark, loaded).count() == 1
