@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quakelake.functions.json_values import number_text
 from quakelake.operators.feed_audits import feed_coverage_gaps
 from quakelake.operators.landing import landing_scan
-from quakelake.plans import compaction, ingest, warehouse
+from quakelake.plans import catalog, compaction, ingest, warehouse
 from quakelake.sinks import files
 from quakelake.sources import landing_files
 
@@ -96,3 +96,17 @@ def test_a_window_between_hours_covers_only_whole_hours(spark, tmp_path, data_di
     one.withColumn("window_end", F.expr("timestamp'2026-04-05 02:30:00Z'")).write.parquet(f"{tmp_path}/feed_responses.parquet")
     gaps = feed_coverage_gaps(spark, str(tmp_path), "2026-04-05T00:00:00Z", "2026-04-05T04:00:00Z")
     assert sorted(r["h"] for r in gaps.select(F.hour("hour_start").alias("h")).collect()) == [0, 2, 3]
+
+
+def test_a_crawl_decodes_each_line_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    lines = spark.createDataFrame([line(k) for k in range(20)], LINES).withColumn("line", F.udf(seen, "string")("line"))
+    known = spark.createDataFrame([], "partition_0 string, partition_1 string, partition_2 string, partition_3 string, location string, registered_at timestamp")
+    catalog.crawl(spark, lines, known, f"{tmp_path}/catalog", "landing")
+    assert read.value == 20
+    assert spark.read.parquet(f"{tmp_path}/catalog.schema").count() == 3
