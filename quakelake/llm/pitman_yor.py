@@ -9,28 +9,31 @@ beside the last bytes. Below the root every known word is as likely as one
 more event that stands for all unknown words.
 
 Seats are sampled by Gibbs: all customers of one word leave one restaurant and
-take seats again, given everyone else. Restaurants meet only through their
-totals, so a row holds one word in one middle restaurant and the contexts below
-it. Rows are sampled in parallel; the root and the totals follow after each
-sweep. A customer who is alone with its word after a context always has one
-table: such pairs are only counted, and a row lists the repeated ones.
-Probabilities use the seats averaged over the last passes, and so add up to one.
+take seats again, given everyone else. Pairs of words are dealt out to blocks,
+a word in one middle restaurant to one block, with all contexts below it.
+Blocks are sampled in parallel. What they share, the totals of every word and
+of every restaurant, is added up after each sweep. A customer who is alone with
+its word after a context always has one table. Probabilities use the seats
+averaged over the last passes, and so add up to one.
+
+Words get numbers first, and rows hold many of these as packed arrays, so that
+a pair takes a few bytes. A number tells the restaurant of the word's last byte.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quakelake.llm.storage import StoredTable, ship_library, stored
+from quakelake.llm.storage import StoredTable, ship_library
 from quakelake.sources.tables import read_table
 
 # Discount and strength of each level, the root first.
@@ -45,8 +48,10 @@ END = b""
 # Restaurants of the middle level: 0 to 255 are last bytes, then comes the start of a text.
 START = 256
 _MIDDLES = 257
-# Tokens a task holds as numbers before it hands on their pairs.
-_HELD = 2_000_000
+# Tokens a task holds as numbers before it hands them on.
+_HELD = 1_000_000
+# Characters of text for which there is one block of pairs.
+_BLOCK = 8_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -62,40 +67,94 @@ def _middle() -> Column:
     return F.when(F.length("context") == 0, START).otherwise(last)
 
 
-def _repeated() -> Column:
-    """Whether a pair's seats must be sampled: a word met more than once after the same word."""
-    return (F.length("context") > 0) & (F.col("n") > 1)
-
-
 @dataclass
 class Totals:
-    """Customers and tables of every middle restaurant, and of the root."""
+    """Customers and tables of every middle restaurant, and of the root; all tokens and distinct words learnt."""
 
     customers: np.ndarray
     tables: np.ndarray
     root_customers: float
     root_tables: float
+    tokens: int
+    known: int
 
+    def backoff(self) -> np.ndarray:
+        """What each middle restaurant leaves to the root."""
+        return (STRENGTHS[1] + DISCOUNTS[1] * self.tables) / (STRENGTHS[1] + self.customers)
 
-def word_pairs(docs: DataFrame, listed: bool) -> DataFrame:
-    """Words with the word before them: (word, context, n), or with the doc_id of every occurrence, (word, context, ids).
+    def new_word(self) -> float:
+        """Weight of a new table for one word at the root."""
+        return (STRENGTHS[0] + DISCOUNTS[0] * self.root_tables) / (self.known + 1)
 
-    A pair has a row for every few million tokens that hold it.
-    """
+    def at_root(self, taken: np.ndarray | float) -> np.ndarray | float:
+        """Probability at the root of words whose customers there, less the discount of their tables, are ``taken``."""
+        return (taken + self.new_word()) / (STRENGTHS[0] + self.root_customers)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, integers in the narrowest type that holds them all. Bytes of the same weight stand together."""
+    if values.dtype.kind in "iu":
+        values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.dtype.char.encode() + len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_buffer()
+    kind, length = np.dtype(chr(data[0])), int.from_bytes(data[1:9].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(data[9:], length * kind.itemsize, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(kind.itemsize, length).T).view(kind).ravel()
+
+
+def _packed(parts: list[np.ndarray]) -> pa.Array:
+    return pa.array(map(pack, parts), pa.binary())
+
+
+def _all(rows: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([unpack(part) for part in rows.column(name)])
+
+
+def _numbers(row: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    """All packed columns of one row."""
+    return {name: unpack(row.column(name)[0]) for name in row.schema.names if row.schema.field(name).type == pa.binary()}
+
+
+def _lists(values: pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), values)
+
+
+def _each(rows: DataFrame, kind: str, work: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+    """The rows that ``work`` makes of every single row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(batch.num_rows):
+                yield pa.RecordBatch.from_pydict(work(batch.slice(number, 1)))
+
+    return rows.mapInArrow(run, kind)
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+
+
+def split_texts(docs: DataFrame) -> DataFrame:
+    """Texts in rows of a million tokens or so, with their distinct words, to which ``tokens`` point."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number_of, texts, ids, held = _numbering(), [], [], 0
+        number_of, texts, docs, held = _numbering(), [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, learnt, text in zip(batch.column("doc_id").to_pylist(), batch.column("learnt").to_pylist(), batch.column("text")):
                 words = tokens(text.as_py())
                 texts.append(np.fromiter(map(number_of.__getitem__, words), np.int64, len(words)))
-                ids.append(doc_id)
+                docs.append((doc_id, learnt))
                 held += len(words)
                 if held > _HELD:
-                    yield _paired(number_of, texts, ids)
-                    number_of, texts, ids, held = _numbering(), [], [], 0
+                    yield _row(list(number_of), texts, *zip(*docs))
+                    number_of, texts, docs, held = _numbering(), [], [], 0
         if texts:
-            yield _paired(number_of, texts, ids)
+            yield _row(list(number_of), texts, *zip(*docs))
 
     def _numbering() -> defaultdict:
         """Numbers words as they come; the end of a text is 0."""
@@ -103,25 +162,104 @@ def word_pairs(docs: DataFrame, listed: bool) -> DataFrame:
         number_of[END]
         return number_of
 
-    def _paired(number_of: defaultdict, texts: list[np.ndarray], ids: list) -> pa.RecordBatch:
-        words, size = np.concatenate([np.zeros(1, np.int64), *texts]), len(number_of)
-        keys = words[1:] * size + words[:-1]
+    def _row(names: list[bytes], texts: list[np.ndarray], ids: tuple, learnt: tuple) -> pa.RecordBatch:
+        found, lengths = np.concatenate(texts), np.array([len(text) for text in texts])
+        n = np.bincount(found, np.repeat(learnt, lengths), len(names)).astype(np.int64)
+        columns = {"ids": pa.array([ids], pa.list_(pa.int64())), "words": pa.array([names], pa.list_(pa.binary()))}
+        numbers = {"n": n, "learnt": np.array(learnt, np.int64), "lengths": lengths, "tokens": found}
+        return pa.RecordBatch.from_pydict(columns | {name: _packed([values]) for name, values in numbers.items()})
+
+    kind = "ids array<long>, words array<binary>, n binary, learnt binary, lengths binary, tokens binary"
+    return docs.mapInArrow(work, kind).withColumn("part", F.monotonically_increasing_id())
+
+
+def number_words(parts: DataFrame, slots: int) -> DataFrame:
+    """Numbers for all words. Each of the slots numbers its own, the frequent ones first.
+
+    A slot has a row with its ``words`` and their numbers, and one for every
+    part with the numbers of that part's words in this slot, in turn.
+    """
+
+    def send(row: pa.RecordBatch) -> dict:
+        words, n = row.column("words")[0].values, unpack(row.column("n")[0])
+        met, order, lengths = _by_slot(_slots(words, slots))
+        columns = {"slot": pa.array(met.astype(np.int32)), "part": pa.array(np.full(len(met), row.column("part")[0].as_py()))}
+        return columns | {"words": _lists(words.take(pa.array(order)), lengths), "n": _packed(np.split(n[order], np.cumsum(lengths)[:-1]))}
+
+    def number(rows: pa.Table) -> pa.Table:
+        slot, lists = rows.column("slot")[0].as_py(), rows.column("words").combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        words, among = coded.dictionary, coded.indices.to_numpy()
+        order = np.argsort(-np.bincount(among, _all(rows, "n"), len(words)), kind="stable")
+        ranks = np.empty(len(words), np.int64)
+        ranks[order] = np.arange(len(words))
+        middles = np.fromiter((word[-1] if word else START for word in words.to_pylist()), np.int64, len(words))
+        numbers = (ranks * slots + slot) * _MIDDLES + middles
+        parts = np.split(numbers[among], np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        columns = {"slot": pa.array(np.full(len(parts) + 1, slot, np.int32)), "part": pa.array([None, *rows.column("part").to_pylist()], pa.int64())}
+        lengths = np.append(len(words), np.zeros(len(parts)))
+        return pa.table(columns | {"words": _lists(words, lengths), "numbers": _packed([numbers, *parts])})
+
+    sent = _each(parts.select("part", "words", "n"), "slot int, part long, words array<binary>, n binary", send)
+    return sent.groupBy("slot").applyInArrow(number, "slot int, part long, words array<binary>, numbers binary")
+
+
+def _slots(words: pa.Array, slots: int) -> np.ndarray:
+    return np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words)) % slots
+
+
+def _by_slot(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots met, the order of elements by slot, and how many each slot has."""
+    lengths = np.bincount(slots)
+    met = np.flatnonzero(lengths)
+    return met, np.argsort(slots, kind="stable"), lengths[met]
+
+
+def numbered_texts(parts: DataFrame, numbers: DataFrame, slots: int) -> DataFrame:
+    """Texts whose ``tokens`` are the numbers of their words."""
+
+    def work(part: pa.Table, answers: pa.Table) -> pa.Table:
+        words = part.column("words")[0].values
+        number_of = np.empty(len(words), np.int64)
+        number_of[_by_slot(_slots(words, slots))[1]] = _all(answers.sort_by("slot"), "numbers")
+        found = number_of[unpack(part.column("tokens")[0])]
+        return pa.table({name: part.column(name) for name in ("ids", "learnt", "lengths")} | {"tokens": _packed([found])})
+
+    answers = numbers.where("part is not null").select("part", "slot", "numbers")
+    return parts.drop("n").groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(work, "ids array<long>, learnt binary, lengths binary, tokens binary")
+
+
+def word_pairs(texts: DataFrame, blocks: int, listed: bool = False) -> DataFrame:
+    """Words with the word before them, in a row for each block and part of the texts.
+
+    ``n`` is how often a pair was learnt. If ``listed``, it is how often it occurs, and there are also the documents
+    in ``ids``, and in ``text`` which of them each occurrence is from, pair by pair.
+    """
+
+    def work(row: pa.RecordBatch) -> dict:
+        part = _numbers(row)
+        words, context = np.unique(part["tokens"], return_inverse=True)
+        words, size, end = words.astype(np.int64), len(words), np.flatnonzero(words % _MIDDLES == START)
+        word, context = context, np.append(end, context[:-1])
+        # A middle restaurant is spread over a quarter of the blocks, so that a context is met in few of them.
+        block = ((words // _MIDDLES % max(1, blocks // 4))[word] + (7919 * (words % _MIDDLES))[context]) % blocks
+        keys = (block * size + word) * size + context
+        order = np.argsort(keys, kind="stable")
+        keys, text = keys[order], np.repeat(np.arange(len(part["lengths"])), part["lengths"])[order]
+        starts = _starts(keys)
+        pairs, ends = keys[starts], np.append(starts, len(keys))
+        n = np.diff(ends) if listed else np.add.reduceat(part["learnt"].astype(np.int64)[text], starts)
+        block, word, context = pairs // size // size, words[pairs // size % size], words[pairs % size]
+        edges = _starts(block)
+        columns = {"block": pa.array(block[edges].astype(np.int32))}
+        columns |= {name: _packed(np.split(values, edges[1:])) for name, values in (("word", word), ("context", context), ("n", n))}
         if listed:
-            order = np.argsort(keys, kind="stable")
-            pairs, starts = np.unique(keys[order], return_index=True)
-            text_of = np.repeat(np.arange(len(texts)), [len(text) for text in texts])[order]
-            ends = pa.array(np.append(starts, len(keys)).astype(np.int32))
-            values = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int64()).take(pa.array(text_of)))
-        else:
-            pairs, counts = np.unique(keys, return_counts=True)
-            values = pa.array(counts.astype(np.int64))
-        names = pa.array(list(number_of), pa.binary())
-        columns = [names.take(pa.array(pairs // size)), names.take(pa.array(pairs % size)), values]
-        return pa.RecordBatch.from_arrays(columns, schema=pa.schema([pa.field(n, c.type, False) for n, c in zip(kind.names, columns)]))
-
-    last = T.StructField("ids", T.ArrayType(T.LongType()), False) if listed else T.StructField("n", T.LongType(), False)
-    kind = T.StructType([T.StructField("word", T.BinaryType(), False), T.StructField("context", T.BinaryType(), False), last])
-    return docs.select("doc_id", "text").mapInArrow(work, kind)
+            found = [np.unique(values, return_inverse=True) for values in np.split(text, ends[edges[1:]])]
+            ids = row.column("ids")[0].values.take(pa.array(np.concatenate([values for values, _ in found])))
+            columns |= {"ids": _lists(ids, [len(values) for values, _ in found]), "text": _packed([places for _, places in found])}
+        return columns
+
+    return _each(texts, "block int, word binary, context binary, n binary" + (", ids array<long>, text binary" if listed else ""), work)
 
 
 def take_seats(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -169,197 +307,329 @@ def sample_places(
     return tuple(sums)
 
 
-def _flat(batch: pa.RecordBatch, lists: str, *values: str) -> tuple[np.ndarray, ...]:
-    """The row number of every list element, and the elements of each column."""
-    lengths = np.diff(batch.column(lists).offsets.to_numpy())
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    return rows, *(batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in (lists, *values))
-
-
-_SEATED = "word binary, middle int, n long, customers double, tables double, before array<binary>, times array<long>, seats array<float>"
-
-
-def seat(places: DataFrame, totals: Totals, sweep: int) -> DataFrame:
-    """One sweep: every place with its average customers and tables, and the seats below it."""
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
-            place, times, tables = _flat(batch, "times", "own_tables")
-            direct, middle, above = (batch.column(name).to_numpy() for name in ("direct", "middle", "above"))
-            found = sample_places(direct.astype(float), middle, above, place, times.astype(float), tables.astype(float), totals, 1000 * sweep + number)
-            ends = np.append(0, np.cumsum(np.bincount(place, minlength=batch.num_rows))).astype(np.int32)
-            seats = pa.ListArray.from_arrays(ends, pa.array(found[0], pa.float32()))
-            columns = [*(batch.column(name) for name in ("word", "middle", "n")), pa.array(found[1]), pa.array(found[2])]
-            names = [part.split()[0] for part in _SEATED.split(", ")]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column("before"), batch.column("times"), seats], names)
-
-    return places.mapInArrow(sample, _SEATED)
+@dataclass
+class Block:
+    """Pairs of words with their seats, sorted. ``word`` and ``context`` point to numbers in ``words`` and ``contexts``.
 
+    ``places`` are the block's words in its middle restaurants. Pairs that are
+    only expected have n = 0, and neither customers nor tables.
+    """
 
-def seat_at_root(seated: DataFrame, root_tables: float, unseen: float) -> DataFrame:
-    """Every word with its customers in the middle restaurants, at most one entry for each, and its seats at the root."""
-    here = F.collect_list(F.struct("middle", "customers", "tables")).alias("here")
-    words = seated.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tables").alias("root_customers"), here)
-    words = words.selectExpr("word", "n", "root_customers", "here.middle as middles", "here.customers as customers", "here.tables as tables")
+    number: int
+    words: np.ndarray
+    contexts: np.ndarray
+    word: np.ndarray
+    context: np.ndarray
+    n: np.ndarray
+    seats: np.ndarray | None = None
+    customers: np.ndarray | None = None
+    shared: np.ndarray | None = None
+
+    PARTS = ("words", "contexts", "word", "context", "n", "seats", "customers", "shared")
+    KIND = f"block int, {', '.join(f'{name} binary' for name in PARTS)}, middles array<struct<customers: double, tables: double>>"
+
+    def __post_init__(self) -> None:
+        self.words, self.contexts, self.word = (values.astype(np.int64) for values in (self.words, self.contexts, self.word))
+        places, self.place = np.unique(self.word * _MIDDLES + (self.contexts % _MIDDLES)[self.context], return_inverse=True)
+        self.place_word, self.place_middle = places // _MIDDLES, places % _MIDDLES
+        # Whoever starts a text sits in a middle restaurant at once.
+        self.below = (self.contexts % _MIDDLES != START)[self.context]
+
+    @classmethod
+    def read(cls, row: pa.Table | pa.RecordBatch) -> Block:
+        return cls(row.column("block")[0].as_py(), **_numbers(row))
+
+    def row(self) -> pa.Table:
+        totals = [pa.array(np.bincount(self.place_middle, values, _MIDDLES)) for values in (self.customers, self.shared)]
+        middles = _lists(pa.StructArray.from_arrays(totals, ["customers", "tables"]), [_MIDDLES])
+        numbers = {name: _packed([getattr(self, name)]) for name in self.PARTS}
+        return pa.table({"block": pa.array([self.number], pa.int32()), **numbers, "middles": middles})
+
+    def seat(self, words: Known, contexts: Known, totals: Totals, seed: int) -> None:
+        """One sweep: new seats, given the totals of all blocks."""
+        # Seats must be sampled for a word met more than once after the same word.
+        again = self.below & (self.n > 1)
+        direct = np.bincount(self.place[~again], self.n[~again], len(self.place_word))
+        above, tables = totals.at_root(words.taken)[self.place_word], contexts.tables[self.context[again]]
+        times = self.n[again].astype(float)
+        found = sample_places(direct, self.place_middle, above, self.place[again], times, tables, totals, seed)
+        self.seats[again], self.customers, self.shared = found
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            customers = np.rint(batch.column("root_customers").to_numpy())
-            pull = np.full(len(customers), (STRENGTHS[0] + DISCOUNTS[0] * root_tables) * unseen)
-            rng = np.random.default_rng(number)
-            tables = sum(take_seats(customers, pull, DISCOUNTS[0], rng) for _ in range(PASSES)) / PASSES
-            yield batch.append_column("root_tables", pa.array(tables, pa.float64()))
 
-    kind = "word binary, n long, root_customers double, middles array<int>, customers array<double>, tables array<double>, root_tables double"
-    return words.mapInArrow(sample, kind)
+@dataclass
+class Known:
+    """What all blocks together know of some words.
 
+    ``n`` is how often each was met, ``taken`` its customers at the root less the discount of their tables, and
+    ``tables`` those of its own restaurant.
+    """
 
-def add_up(seated: DataFrame, words: DataFrame) -> Totals:
-    """Totals of the middle restaurants, one row for each, and of the root."""
-    rows = seated.groupBy("middle").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toPandas()
-    sums = np.zeros((2, _MIDDLES))
-    sums[:, rows["middle"]] = rows[["customers", "tables"]].to_numpy().T
-    root = words.agg(*[F.coalesce(F.sum(f"root_{name}"), F.lit(0.0)) for name in ("customers", "tables")]).first()
-    return Totals(sums[0], sums[1], *root)
+    n: np.ndarray
+    taken: np.ndarray
+    tables: np.ndarray
 
 
-def _sampled_pairs(seated: DataFrame) -> DataFrame:
-    """(word, context, customers, tables) of the repeated pairs in ``seated``."""
-    pair = F.explode(F.arrays_zip("before", "times", "seats")).alias("pair")
-    columns = ["word", "pair.before as context", "double(pair.times) as customers", "double(pair.seats) as tables"]
-    return seated.select("word", pair).selectExpr(*columns)
+def first_seats(rows: pa.Table) -> pa.Table:
+    """A block from all its rows of counts: every word has one table in each restaurant."""
+    (words, word), (contexts, context) = (np.unique(_all(rows, name), return_inverse=True) for name in ("word", "context"))
+    keys = word * len(contexts) + context
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = _starts(keys)
+    pairs, n = keys[starts], np.add.reduceat(_all(rows, "n").astype(np.int64)[order], starts)
+    block = Block(rows.column("block")[0].as_py(), words, contexts, pairs // len(contexts), pairs % len(contexts), n)
+    block.seats = (block.below & (n > 0)).astype(np.float32)
+    block.customers = np.bincount(block.place, n > 0, len(block.place_word))
+    block.shared = np.minimum(block.customers, 1.0)
+    return block.row()
+
+
+def add_up(spark: SparkSession, seated: DataFrame, slots: int, before: Totals | None) -> tuple[StoredTable, Totals]:
+    """What all blocks know of each word, told to every block that has it, and the totals of the restaurants."""
+
+    def tell(row: pa.RecordBatch) -> dict:
+        block = Block.read(row)
+        names, size, rest = np.append(block.words, block.contexts) // _MIDDLES, len(block.words), np.zeros(len(block.contexts))
+        n, customers = np.bincount(block.word, block.n, size).astype(np.int64), np.bincount(block.place_word, block.shared, size)
+        tables = np.bincount(block.context, block.seats, len(rest))
+        told = {"names": names // slots, "n": np.append(n, rest.astype(np.int64)), "customers": np.append(customers, rest)}
+        told["tables"] = np.append(np.zeros(size), tables)
+        met, order, lengths = _by_slot(names % slots)
+        columns = {"slot": pa.array(met.astype(np.int32)), "block": pa.array(np.full(len(met), block.number, np.int32))}
+        return columns | {name: _packed(np.split(values[order], np.cumsum(lengths)[:-1])) for name, values in told.items()}
+
+    def answer(rows: pa.Table) -> pa.Table:
+        parts = [unpack(part) for part in rows.column("names")]
+        names = np.concatenate(parts).astype(np.int64)
+        n, customers, tables = (np.bincount(names, _all(rows, name)) for name in ("n", "customers", "tables"))
+        shared = np.minimum(customers, 1.0)
+        if before:
+            rng, pull = np.random.default_rng(rows.column("slot")[0].as_py()), np.full(len(customers), before.new_word())
+            shared = sum(take_seats(np.rint(customers), pull, DISCOUNTS[0], rng) for _ in range(PASSES)) / PASSES
+        known = {"n": n.astype(np.int64), "taken": customers - DISCOUNTS[0] * shared, "tables": tables}
+        ends = np.cumsum([len(part) for part in parts])[:-1]
+        columns = {name: _packed(np.split(values[names], ends)) for name, values in known.items()}
+        # The slot's own sums stand in its first row only.
+        sums = {"all_n": n.sum(), "known": np.count_nonzero(n), "root_customers": customers.sum(), "root_tables": shared.sum()}
+        sums = {name: pa.array(np.append(float(value), np.zeros(len(rows) - 1))) for name, value in sums.items()}
+        return pa.table({"slot": rows.column("slot"), "block": rows.column("block"), **columns, **sums})
+
+    told = _each(seated, "slot int, block int, names binary, n binary, customers binary, tables binary", tell)
+    kind = "slot int, block int, n binary, taken binary, tables binary, all_n double, known double, root_customers double, root_tables double"
+    answers = StoredTable(spark, told.groupBy("slot").applyInArrow(answer, kind), "pitman-yor")
+    sums = answers.rows.agg(*[F.coalesce(F.sum(name), F.lit(0.0)) for name in ("root_customers", "root_tables", "all_n", "known")]).first()
+    middles = seated.select(F.posexplode("middles").alias("middle", "has")).groupBy("middle")
+    found = middles.agg(F.sum("has.customers").alias("customers"), F.sum("has.tables").alias("tables")).toPandas()
+    customers, tables = np.zeros((2, _MIDDLES))
+    customers[found["middle"]], tables[found["middle"]] = found["customers"], found["tables"]
+    return answers, Totals(customers, tables, sums[0], sums[1], int(sums[2]), int(sums[3]))
+
+
+def _with_answers(seated: DataFrame, answers: DataFrame, slots: int, work: Callable[[Block, Known, Known], pa.Table], kind: str) -> DataFrame:
+    """``work`` on every block, given what all blocks know of its words and of its contexts."""
+
+    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
+        block, known, columns = Block.read(rows), known.sort_by("slot"), []
+        order, size = _by_slot(np.append(block.words, block.contexts) // _MIDDLES % slots)[1], len(block.words)
+        for name in ("n", "taken", "tables"):
+            values = _all(known, name)
+            columns.append(np.empty_like(values))
+            columns[-1][order] = values
+        return work(block, Known(*(values[:size] for values in columns)), Known(*(values[size:] for values in columns)))
+
+    answers = answers.select("block", "slot", "n", "taken", "tables")
+    return seated.drop("middles").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, kind)
+
+
+def seat(seated: DataFrame, answers: DataFrame, slots: int, totals: Totals, sweep: int) -> DataFrame:
+    """One sweep over all blocks."""
+
+    def sample(block: Block, words: Known, contexts: Known) -> pa.Table:
+        block.seat(words, contexts, totals, seed=block.number * SWEEPS + sweep)
+        return block.row()
+
+    return _with_answers(seated, answers, slots, sample, Block.KIND)
+
+
+_JUDGED = ("words", "contexts", "word", "context", "own", "likely", "word_n", "root", "context_n", "context_tables")
+
+
+def judge(seated: DataFrame, answers: DataFrame, slots: int, totals: Totals) -> DataFrame:
+    """Blocks with the probabilities of their words at the root and in the middle restaurants, and what their pairs add."""
+    backoff = totals.backoff()
+
+    def work(block: Block, words: Known, contexts: Known) -> pa.Table:
+        root, middle = totals.at_root(words.taken), block.place_middle
+        likely = (block.customers - DISCOUNTS[1] * block.shared) / (STRENGTHS[1] + totals.customers[middle]) + backoff[middle] * root[block.place_word]
+        own = np.where(block.below, block.n - DISCOUNTS[2] * block.seats, 0).astype(np.float32)
+        # The start of a text has no restaurant of its own.
+        inner = block.contexts % _MIDDLES != START
+        found = (block.words, block.contexts, block.word, block.context, own, likely, words.n, root, contexts.n * inner, contexts.tables * inner)
+        return pa.table({"block": pa.array([block.number], pa.int32())} | {name: _packed([values]) for name, values in zip(_JUDGED, found)})
+
+    return _with_answers(seated, answers, slots, work, f"block int, {', '.join(f'{name} binary' for name in _JUDGED)}")
+
+
+class Judged:
+    """One block with all that the scores of its pairs need."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        self.__dict__.update(_numbers(row))
+        self.word, self.words = self.word.astype(np.int64), self.words.astype(np.int64)
+        places, self.place = np.unique(self.word * _MIDDLES + (self.contexts % _MIDDLES)[self.context], return_inverse=True)
+        self.place_word, self.place_middle = places // _MIDDLES, places % _MIDDLES
+
+    def scores(self, room: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each pair's word is known, and the log10 probabilities of the word alone and after its context."""
+        d, s = DISCOUNTS[2], STRENGTHS[2]
+        # A context without customers leaves all to the middle restaurant.
+        likely = self.own + (s + d * self.context_tables)[self.context] * self.likely[self.place]
+        score = np.log10(likely / (s + self.context_n.astype(float))[self.context])
+        return (self.word_n > 0)[self.word], np.log10((self.word_n + 1.0) / room)[self.word], score
 
 
 @dataclass
 class PitmanYor:
-    """A trained model: stored tables of words, of contexts and of pairs; the rest is small.
+    """A trained model: stored tables of word numbers, of blocks of pairs and of the numbered texts; the rest is small.
 
-    words: (word, n, root, middles, likely), a word's probability at the root and in the middle restaurants it was in.
-    contexts: (context, all_customers, all_tables), the totals of every previous word's restaurant.
-    pairs: (word, context, known, base, score), log10 probabilities of every pair that was learnt or expected.
+    ``words``, ``contexts`` and ``pairs`` show it row by row, with words as they are spelled.
     """
 
-    words: DataFrame
-    contexts: DataFrame
-    pairs: DataFrame | None
+    numbers: DataFrame
+    judged: DataFrame
+    texts: DataFrame
+    blocks: int
     totals: Totals
-    train_tokens: int
-    known_words: int
-
-    def scores(self, asked: DataFrame, all_expected: bool = False) -> DataFrame:
-        """``asked`` with known, base and score: the log10 probabilities of ``word`` alone and after ``context``.
-
-        ``all_expected`` says that every pair was in the texts that training knew of.
-        """
-        met = asked.join(self.pairs, ["word", "context"])
-        if all_expected:
-            return met
-        new = asked.join(self.pairs, ["word", "context"], "left_anti")
-        nobody = F.lit(0.0)
-        return met.unionByName(self.judge(new.withColumns({"customers": nobody, "tables": nobody})))
-
-    def judge(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` with known, base and score in place of their customers and tables."""
-        backoff = F.lit(_backoff(self.totals).tolist())
-        (_, _, d), (_, _, s) = DISCOUNTS, STRENGTHS
+
+    @property
+    def train_tokens(self) -> int:
+        return self.totals.tokens
+
+    @property
+    def known_words(self) -> int:
+        return self.totals.known
+
+    @property
+    def room(self) -> float:
+        """The sum of all words' counts with one added to each, and to that of unknown words."""
+        return float(self.train_tokens + self.known_words + 1)
+
+    def _spelled(self, rows: DataFrame, *names: str) -> DataFrame:
+        """``rows`` with words in place of their numbers."""
+
+        def work(row: pa.RecordBatch) -> dict:
+            return {"number": pa.array(unpack(row.column("numbers")[0]).astype(np.int64)), "spelled": row.column("words")[0].values}
+
+        spelled = _each(self.numbers.where("part is null").select("words", "numbers"), "number long, spelled binary", work)
+        for name in names:
+            rows = rows.withColumnRenamed(name, "number").join(spelled, "number").drop("number").withColumnRenamed("spelled", name)
+        return rows
+
+    @property
+    def words(self) -> DataFrame:
+        """(word, n, root, middles, likely): a word's probability at the root and in the middle restaurants it was in."""
+
+        def work(row: pa.RecordBatch) -> dict:
+            block = Judged(row)
+            word = block.place_word
+            found = {"word": block.words[word], "n": block.word_n[word].astype(np.int64), "root": block.root[word]}
+            return {name: pa.array(values) for name, values in (found | {"middle": block.place_middle.astype(np.int32), "likely": block.likely}).items()}
+
+        rows = _each(self.judged, "word long, n long, root double, middle int, likely double", work).where("n > 0")
+        here = F.collect_list(F.struct("middle", "likely")).alias("here")
+        rows = rows.groupBy("word").agg(F.first("n").alias("n"), F.first("root").alias("root"), here)
+        return self._spelled(rows, "word").selectExpr("word", "n", "root", "here.middle as middles", "here.likely as likely")
+
+    @property
+    def contexts(self) -> DataFrame:
+        """(context, all_customers, all_tables), the totals of every previous word's restaurant."""
+
+        def work(row: pa.RecordBatch) -> dict:
+            block = _numbers(row)
+            found = block["contexts"].astype(np.int64), block["context_n"].astype(np.int64), block["context_tables"]
+            return dict(zip(("context", "all_customers", "all_tables"), map(pa.array, found)))
+
+        rows = _each(self.judged, "context long, all_customers long, all_tables double", work)
+        return self._spelled(rows.where("all_customers > 0").dropDuplicates(["context"]), "context")
+
+    @property
+    def pairs(self) -> DataFrame:
+        """(word, context, known, base, score), log10 probabilities of every pair that was learnt or expected."""
+        room = self.room
+
+        def work(row: pa.RecordBatch) -> dict:
+            block = Judged(row)
+            found = block.words[block.word], block.contexts.astype(np.int64)[block.context], *block.scores(room)
+            return dict(zip(("word", "context", "known", "base", "score"), map(pa.array, found)))
+
+        return self._spelled(_each(self.judged, "word long, context long, known boolean, base double, score double", work), "word", "context")
+
+    def scores(self, asked: DataFrame) -> DataFrame:
+        """``asked`` with known, base and score: the log10 probabilities of ``word`` alone and after ``context``."""
+        pairs = self.pairs
+        met, new = asked.join(pairs, ["word", "context"]), asked.join(pairs, ["word", "context"], "left_anti")
+        backoff, d, s = F.lit(self.totals.backoff().tolist()), DISCOUNTS[2], STRENGTHS[2]
         place = F.nullif(F.array_position("middles", _middle()), F.lit(0)).cast("int")
-        root = F.coalesce("root", F.lit(_unknown(self.totals, self.known_words)))
+        root = F.coalesce("root", F.lit(float(self.totals.at_root(0.0))))
         up = F.coalesce(F.try_element_at("likely", place), F.element_at(backoff, _middle() + 1) * root)
         customers, tables = (F.coalesce(name, F.lit(0.0)) for name in ("all_customers", "all_tables"))
-        # A context without customers, and the start of a text, leave all to the middle restaurant.
-        likely = (F.col("customers") - d * F.col("tables") + (s + d * tables) * up) / (s + customers)
-        room = float(self.train_tokens + self.known_words + 1)
-        joined = pairs.join(self.words, "word", "left").join(self.contexts, "context", "left")
-        kept = [name for name in pairs.columns if name not in ("customers", "tables")]
-        base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(room))
-        return joined.select(*kept, F.col("n").isNotNull().alias("known"), base.alias("base"), F.log10(likely).alias("score"))
+        base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(self.room))
+        score = F.log10((s + d * tables) * up / (s + customers))
+        joined = new.join(self.words, "word", "left").join(self.contexts, "context", "left")
+        return met.unionByName(joined.select(*new.columns, F.col("n").isNotNull().alias("known"), base.alias("base"), score.alias("score")))
 
+    def text_scores(self) -> DataFrame:
+        """The columns of ``score`` for every text that training knew of, learnt or expected."""
+        room, names = self.room, ["doc_id", "n_tokens", "n_known", "base_score", "score"]
 
-def _backoff(totals: Totals) -> np.ndarray:
-    """What each middle restaurant leaves to the root."""
-    return (STRENGTHS[1] + DISCOUNTS[1] * totals.tables) / (STRENGTHS[1] + totals.customers)
+        def add(rows: pa.Table, judged: pa.Table) -> pa.Table:
+            """Sums for each document over the pairs of one block."""
+            block = Judged(judged)
+            size = len(block.contexts)
+            word, context = np.searchsorted(block.words, _all(rows, "word")), np.searchsorted(block.contexts, _all(rows, "context"))
+            pair = np.repeat(np.searchsorted(block.word * size + block.context, word * size + context), _all(rows, "n"))
+            lists = rows.column("ids").combine_chunks()
+            lengths = lists.value_lengths().to_numpy()
+            texts = np.concatenate([unpack(part) + start for part, start in zip(rows.column("text"), np.cumsum(lengths) - lengths)])
+            known, base, score = (np.bincount(texts, values[pair], lengths.sum()) for values in block.scores(room))
+            found = np.bincount(texts, minlength=lengths.sum()), known.astype(np.int64), base, score
+            return pa.table([lists.flatten(), *map(pa.array, found)], names)
 
+        pairs = word_pairs(self.texts, self.blocks, listed=True).groupBy("block").cogroup(self.judged.groupBy("block"))
+        return _by_document(pairs.applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
 
-def _unknown(totals: Totals, known_words: int) -> float:
-    """Probability of an unknown word at the root."""
-    left = (STRENGTHS[0] + DISCOUNTS[0] * totals.root_tables) / (STRENGTHS[0] + totals.root_customers)
-    return float(left / (known_words + 1))
 
-
-def word_probabilities(seats: DataFrame, totals: Totals, known_words: int) -> DataFrame:
-    """(word, n, root, middles, likely): each word's probability at the root and in the middle restaurants it was in."""
-    backoff, unseen = _backoff(totals), _unknown(totals, known_words)
-    (d0, d1, _), (s0, s1, _) = DISCOUNTS, STRENGTHS
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, middles, customers, tables = _flat(batch, "middles", "customers", "tables")
-            met, shared = (batch.column(f"root_{name}").to_numpy().astype(float) for name in ("customers", "tables"))
-            root = (met - d0 * shared) / (s0 + totals.root_customers) + unseen
-            likely = (customers - d1 * tables) / (s1 + totals.customers[middles]) + backoff[middles] * root[word]
-            lists = pa.ListArray.from_arrays(batch.column("middles").offsets, pa.array(likely, pa.float64()))
-            columns = [batch.column("word"), batch.column("n"), pa.array(root), batch.column("middles"), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "root", "middles", "likely"])
-
-    return seats.mapInArrow(work, "word binary, n long, root double, middles array<int>, likely array<double>")
+def _by_document(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")])
 
 
 def train(spark: SparkSession, docs: DataFrame, expected: DataFrame | None = None) -> PitmanYor:
     """Learn from all texts of ``docs``. A null text is an empty one: its only token is the end.
 
-    Nothing is learnt from ``expected`` texts, but their pairs get their scores
-    here, which saves later scoring from looking for them twice.
+    Nothing is learnt from ``expected`` texts, but the model gets a place for
+    their pairs, which saves later scoring from looking for their words.
     """
     ship_library(spark)
-    found = word_pairs(docs, listed=False)
+    texts = docs.select("doc_id", "text", F.lit(True).alias("learnt"))
     if expected is not None:
-        found = found.unionByName(word_pairs(expected, listed=False).withColumn("n", F.lit(0).cast("long")))
-    counted = StoredTable(spark, found.groupBy("word", "context").agg(F.sum("n").alias("n")), "pitman-yor")
-    pairs = counted.rows.where("n > 0")
-    # Customers who come to a middle restaurant whatever the seats below it.
-    direct = F.sum(F.when(_repeated(), 0).otherwise(F.col("n"))).alias("direct")
-    placed = pairs.groupBy("word", _middle().alias("middle")).agg(F.sum("n").alias("n"), direct, F.count("*").alias("met"))
-    placed = StoredTable(spark, placed, "pitman-yor")
-    totals_of = [F.sum("n").alias("all_customers"), F.count_if(F.col("n") == 1).alias("single"), F.count("*").cast("double").alias("all_tables")]
-    contexts = StoredTable(spark, pairs.where(F.length("context") > 0).groupBy("context").agg(*totals_of), "pitman-yor")
-    total = placed.rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # Every word comes before another or the end of its text; the end itself is the one more.
-    known = contexts.rows.count() + (total > 0)
-    unseen = 1 / (known + 1)
-    # Before the first sweep every word has one table in each restaurant.
-    start = placed.rows.selectExpr("word", "middle", "n", "double(met) as customers", "1D as tables")
-    words = StoredTable(spark, seat_at_root(start, float(known), unseen), "pitman-yor")
-    totals, seated = add_up(start, words.rows), None
+        texts = texts.union(expected.select("doc_id", "text", F.lit(False)))
+    blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK
+    parts = StoredTable(spark, split_texts(texts), "pitman-yor")
+    numbers = StoredTable(spark, number_words(parts.rows, blocks), "pitman-yor").rows
+    texts = StoredTable(spark, numbered_texts(parts.rows, numbers, blocks), "pitman-yor").rows
+    parts.drop()
+    seated = StoredTable(spark, word_pairs(texts, blocks).groupBy("block").applyInArrow(first_seats, Block.KIND), "pitman-yor")
+    answers, totals = add_up(spark, seated.rows, blocks, None)
     for sweep in range(SWEEPS):
-        listed = pairs.where(_repeated()).join(contexts.rows, "context").withColumn("middle", _middle())
-        listed = listed.groupBy("word", "middle").agg(F.collect_list(F.struct("context", "n", "all_tables")).alias("own"))
-        listed = listed.selectExpr("word", "middle", "own.context as before", "own.n as times", "own.all_tables as own_tables")
-        pull = (STRENGTHS[0] + DISCOUNTS[0] * totals.root_tables) * unseen
-        above = (F.col("root_customers") - DISCOUNTS[0] * F.col("root_tables") + pull) / (STRENGTHS[0] + totals.root_customers)
-        rows = placed.rows.join(listed, ["word", "middle"], "left").join(words.rows.select("word", above.alias("above")), "word")
-        last = [table for table in (seated, words, contexts) if table]
-        seated = StoredTable(spark, seat(rows, totals, sweep), "pitman-yor")
-        words = StoredTable(spark, seat_at_root(seated.rows, totals.root_tables, unseen), "pitman-yor")
-        totals = add_up(seated.rows, words.rows)
-        sampled = _sampled_pairs(seated.rows).groupBy("context").agg(F.sum("tables").alias("sampled"))
-        tables = (F.col("single") + F.coalesce("sampled", F.lit(0.0))).alias("all_tables")
-        renewed = contexts.rows.join(sampled, "context", "left").select("context", "all_customers", "single", tables)
-        contexts = StoredTable(spark, renewed, "pitman-yor")
+        last = seated, answers
+        seated = StoredTable(spark, seat(seated.rows, answers.rows, blocks, totals, sweep), "pitman-yor")
         for table in last:
             table.drop()
-    placed.drop()
-    seats, contexts = words, contexts.rows
-    words = stored(spark, word_probabilities(seats.rows, totals, known), "pitman-yor")
-    seats.drop()
-    model = PitmanYor(words, contexts.drop("single"), None, totals, total, known)
-    alone = F.when((F.length("context") > 0) & (F.col("n") > 0), 1.0).otherwise(0.0)
-    single = counted.rows.where(~_repeated()).select("word", "context", alone.alias("customers"), alone.alias("tables"))
-    model.pairs = stored(spark, model.judge(single.unionByName(_sampled_pairs(seated.rows))), "pitman-yor")
+        answers, totals = add_up(spark, seated.rows, blocks, totals)
+    judged = StoredTable(spark, judge(seated.rows, answers.rows, blocks, totals), "pitman-yor").rows
     seated.drop()
-    counted.drop()
-    return model
+    answers.drop()
+    return PitmanYor(numbers, judged, texts, blocks, totals)
 
 
 def score(spark: SparkSession, docs: DataFrame, model: PitmanYor, all_expected: bool = False) -> DataFrame:
@@ -368,16 +638,22 @@ def score(spark: SparkSession, docs: DataFrame, model: PitmanYor, all_expected:
     ``score`` is the model's log10 probability of the text, ``base_score`` that
     of single words with one added to each count; perplexity is 10 to the power
     of -score / n_tokens. Rows that repeat a doc_id are summed. ``all_expected``
-    says that training knew of all these texts.
+    says that training knew of all these texts, under the same doc_id.
     """
+    if all_expected:
+        asked = docs.select(F.col("doc_id").alias("asked")).distinct()
+        return model.text_scores().join(asked, F.col("doc_id").eqNullSafe(F.col("asked")), "left_semi")
     ship_library(spark)
-    scored = model.scores(word_pairs(docs, listed=True), all_expected)
-    return scored.select(F.explode("ids").alias("doc_id"), "known", "base", "score").groupBy("doc_id").agg(
-        F.count("*").alias("n_tokens"),
-        F.count_if("known").alias("n_known"),
-        F.sum("base").alias("base_score"),
-        F.sum("score").alias("score"),
-    )
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                words = tokens(text.as_py())
+                columns = [pa.array(words, pa.binary()), pa.array([END, *words[:-1]], pa.binary()), pa.repeat(doc_id, len(words))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "context", "doc_id"])
+
+    asked = docs.select("doc_id", "text").mapInArrow(work, "word binary, context binary, doc_id long")
+    return _by_document(model.scores(asked).selectExpr("doc_id", "1 as n_tokens", "int(known) as n_known", "base as base_score", "score"))
 
 
 def _held_out() -> Column:
@@ -391,4 +667,4 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     model = train(spark, docs.where(~_held_out()), expected=docs.where(_held_out()))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     names = ["n_tokens", "n_known", train_tokens, "base_score", "score"]
-    return score(spark, docs, model, all_expected=True).select("doc_id", _held_out().alias("held_out"), *names)
+    return model.text_scores().select("doc_id", _held_out().alias("held_out"), *names)

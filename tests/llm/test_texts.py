@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
 from corpus_pipeline import keep_known_languages
 from quakelake.llm import language_id, pitman_yor, toxicity
+from quakelake.session import checkpoint_root
 from tests.llm.helpers import documents, words
 
 ALPHABETS = {"aa": "etaoinsh", "bb": "kupmazye", "cc": "qwéřtžíç"}
@@ -111,6 +113,18 @@ def test_rare_words_are_contexts_of_their_own(spark):
     assert likely[b"cover", b"south"] > 0.3 > 0.05 > likely[b"cover", b"north"]
 
 
+def test_a_model_takes_less_room_than_two_copies_of_its_texts(spark):
+    # Nearly all pairs of words are met once, as in a large corpus.
+    rng = random.Random(6)
+    vocabulary = [words(rng, 1, size=5) + str(k) for k in range(5000)]
+    texts = [" ".join(rng.choices(vocabulary, k=1000)) for _ in range(200)]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    pitman_yor.train(spark, documents(spark, texts))
+    stored = sum(path.stat().st_size for path in set(root.rglob("*.parquet")) - before if path.is_file())
+    assert 0 < stored < 2 * sum(map(len, texts))
+
+
 def test_context_counts_are_whole_however_the_table_is_split(spark):
     # "often" has its share of the corpus from one text; in the others it is rare.
     texts = ["often x " * 60] + [f"often {'y ' * 400}"] * 7
