@@ -18,18 +18,21 @@ averaged over the last passes, and so add up to one.
 
 Words get numbers first, and rows hold many of these as packed arrays, so that
 a pair takes a few bytes. A number tells the restaurant of the word's last byte.
+Blocks remember which texts met their pairs, so that scores need no second look
+at the texts.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,8 @@ START = 256
 _MIDDLES = 257
 # Tokens a task holds as numbers before it hands them on.
 _HELD = 1_000_000
+# Bytes of text, or so, that are split at once.
+_SLICE = 1_000_000
 # Characters of text for which there is one block of pairs.
 _BLOCK = 8_000_000
 
@@ -139,34 +144,62 @@ def _starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and the place of each value among them. Hashing beats sorting where values recur."""
+    coded = pa.array(values).dictionary_encode()
+    found = coded.dictionary.to_numpy()
+    order = np.argsort(found)
+    return found[order], _ranks(order)[coded.indices.to_numpy()]
+
+
+def _ranks(order: np.ndarray) -> np.ndarray:
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.arange(len(order))
+    return ranks
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """What ``tokens`` finds in each text, without the ends."""
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))))
+    # A text without words is split into one empty word.
+    words, lengths = lists.flatten(), lists.value_lengths().to_numpy()
+    full = pc.greater(pc.binary_length(words), 0)
+    return _lists(words.filter(full), lengths - np.bincount(np.repeat(np.arange(len(texts)), lengths), ~full.to_numpy(False), len(texts)).astype(np.int64))
+
+
 def split_texts(docs: DataFrame) -> DataFrame:
     """Texts in rows of a million tokens or so, with their distinct words, to which ``tokens`` point."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number_of, texts, docs, held = _numbering(), [], [], 0
-        for batch in batches:
-            for doc_id, learnt, text in zip(batch.column("doc_id").to_pylist(), batch.column("learnt").to_pylist(), batch.column("text")):
-                words = tokens(text.as_py())
-                texts.append(np.fromiter(map(number_of.__getitem__, words), np.int64, len(words)))
-                docs.append((doc_id, learnt))
-                held += len(words)
-                if held > _HELD:
-                    yield _row(list(number_of), texts, *zip(*docs))
-                    number_of, texts, docs, held = _numbering(), [], [], 0
-        if texts:
-            yield _row(list(number_of), texts, *zip(*docs))
-
-    def _numbering() -> defaultdict:
-        """Numbers words as they come; the end of a text is 0."""
-        number_of = defaultdict(itertools.count().__next__)
-        number_of[END]
-        return number_of
-
-    def _row(names: list[bytes], texts: list[np.ndarray], ids: tuple, learnt: tuple) -> pa.RecordBatch:
-        found, lengths = np.concatenate(texts), np.array([len(text) for text in texts])
+        held, size = [], 0
+        for batch in itertools.chain.from_iterable(map(_slices, batches)):
+            rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("learnt"), split_words(batch.column("text"))], ["doc_id", "learnt", "words"])
+            upto = np.cumsum(rows.column("words").value_lengths().to_numpy().astype(np.int64) + 1)
+            start = before = 0
+            while start < len(upto):
+                stop = min(len(upto), 1 + int(np.searchsorted(upto, _HELD - size + before, side="right")))
+                held.append(rows.slice(start, stop - start))
+                size, start, before = size + int(upto[stop - 1]) - before, stop, int(upto[stop - 1])
+                if size > _HELD:
+                    yield _row(pa.Table.from_batches(held).combine_chunks())
+                    held, size = [], 0
+        if held:
+            yield _row(pa.Table.from_batches(held).combine_chunks())
+
+    def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Splitting takes many times the room of a text, so it is done for some at a time."""
+        step = 1 + batch.num_rows * _SLICE // max(1, batch.nbytes)
+        return (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+
+    def _row(rows: pa.Table) -> pa.RecordBatch:
+        lists, learnt = rows.column("words").combine_chunks(), rows.column("learnt").to_numpy().astype(np.int64)
+        coded, lengths = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy().astype(np.int64)
+        names = pa.concat_arrays([pa.array([END], pa.binary()), coded.dictionary.cast(pa.binary())])
+        # The end of a text is word 0.
+        found, lengths = np.insert(coded.indices.to_numpy().astype(np.int64) + 1, np.cumsum(lengths), 0), lengths + 1
         n = np.bincount(found, np.repeat(learnt, lengths), len(names)).astype(np.int64)
-        columns = {"ids": pa.array([ids], pa.list_(pa.int64())), "words": pa.array([names], pa.list_(pa.binary()))}
-        numbers = {"n": n, "learnt": np.array(learnt, np.int64), "lengths": lengths, "tokens": found}
+        columns = {"ids": _lists(rows.column("doc_id").combine_chunks(), [len(rows)]), "words": _lists(names, [len(names)])}
+        numbers = {"n": n, "learnt": learnt, "lengths": lengths, "tokens": found}
         return pa.RecordBatch.from_pydict(columns | {name: _packed([values]) for name, values in numbers.items()})
 
     kind = "ids array<long>, words array<binary>, n binary, learnt binary, lengths binary, tokens binary"
@@ -177,7 +210,8 @@ def number_words(parts: DataFrame, slots: int) -> DataFrame:
     """Numbers for all words. Each of the slots numbers its own, the frequent ones first.
 
     A slot has a row with its ``words`` and their numbers, and one for every
-    part with the numbers of that part's words in this slot, in turn.
+    part with the numbers of that part's words in this slot, in turn, and with
+    ``n``, how often each was learnt in all parts.
     """
 
     def send(row: pa.RecordBatch) -> dict:
@@ -190,22 +224,21 @@ def number_words(parts: DataFrame, slots: int) -> DataFrame:
         slot, lists = rows.column("slot")[0].as_py(), rows.column("words").combine_chunks()
         coded = lists.flatten().dictionary_encode()
         words, among = coded.dictionary, coded.indices.to_numpy()
-        order = np.argsort(-np.bincount(among, _all(rows, "n"), len(words)), kind="stable")
-        ranks = np.empty(len(words), np.int64)
-        ranks[order] = np.arange(len(words))
-        middles = np.fromiter((word[-1] if word else START for word in words.to_pylist()), np.int64, len(words))
-        numbers = (ranks * slots + slot) * _MIDDLES + middles
-        parts = np.split(numbers[among], np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        n = np.bincount(among, _all(rows, "n"), len(words)).astype(np.int64)
+        order = np.argsort(-n, kind="stable")
+        middles = np.fromiter((word[-1] if word else START for word in words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        numbers = (_ranks(order) * slots + slot) * _MIDDLES + middles
+        parts, counts = (np.split(values[among], np.cumsum(lists.value_lengths().to_numpy())[:-1]) for values in (numbers, n))
         columns = {"slot": pa.array(np.full(len(parts) + 1, slot, np.int32)), "part": pa.array([None, *rows.column("part").to_pylist()], pa.int64())}
         lengths = np.append(len(words), np.zeros(len(parts)))
-        return pa.table(columns | {"words": _lists(words, lengths), "numbers": _packed([numbers, *parts])})
+        return pa.table(columns | {"words": _lists(words, lengths), "numbers": _packed([numbers, *parts]), "n": _packed([n[:0], *counts])})
 
     sent = _each(parts.select("part", "words", "n"), "slot int, part long, words array<binary>, n binary", send)
-    return sent.groupBy("slot").applyInArrow(number, "slot int, part long, words array<binary>, numbers binary")
+    return sent.groupBy("slot").applyInArrow(number, "slot int, part long, words array<binary>, numbers binary, n binary")
 
 
 def _slots(words: pa.Array, slots: int) -> np.ndarray:
-    return np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words)) % slots
+    return np.fromiter(map(crc32, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % slots
 
 
 def _by_slot(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,50 +249,56 @@ def _by_slot(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def numbered_texts(parts: DataFrame, numbers: DataFrame, slots: int) -> DataFrame:
-    """Texts whose ``tokens`` are the numbers of their words."""
-
-    def work(part: pa.Table, answers: pa.Table) -> pa.Table:
-        words = part.column("words")[0].values
-        number_of = np.empty(len(words), np.int64)
-        number_of[_by_slot(_slots(words, slots))[1]] = _all(answers.sort_by("slot"), "numbers")
-        found = number_of[unpack(part.column("tokens")[0])]
-        return pa.table({name: part.column(name) for name in ("ids", "learnt", "lengths")} | {"tokens": _packed([found])})
-
-    answers = numbers.where("part is not null").select("part", "slot", "numbers")
-    return parts.drop("n").groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(work, "ids array<long>, learnt binary, lengths binary, tokens binary")
+    """Texts whose ``tokens`` point to the numbers of their part's words, which are in order.
 
+    ``known`` is how many tokens of a text were learnt, and ``logs`` the sum of log10(n + 1) over its tokens.
+    """
 
-def word_pairs(texts: DataFrame, blocks: int, listed: bool = False) -> DataFrame:
+    def work(part: pa.Table, answers: pa.Table) -> pa.Table:
+        words, answers = part.column("words")[0].values, answers.sort_by("slot")
+        order = _by_slot(_slots(words, slots))[1]
+        number_of, n = np.empty((2, len(words)), np.int64)
+        number_of[order], n[order] = _all(answers, "numbers"), _all(answers, "n")
+        found, lengths = unpack(part.column("tokens")[0]), unpack(part.column("lengths")[0]).astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        known, logs = (np.add.reduceat(values[found], starts) for values in ((n > 0).astype(np.int64), np.log10(n + 1.0)))
+        order = np.argsort(number_of)
+        numbers = {"words": number_of[order], "tokens": _ranks(order)[found], "known": known, "logs": logs}
+        kept = {name: part.column(name) for name in ("part", "ids", "learnt", "lengths")}
+        return pa.table(kept | {name: _packed([values]) for name, values in numbers.items()})
+
+    answers = numbers.where("part is not null").select("part", "slot", "numbers", "n")
+    kind = "part long, ids array<long>, learnt binary, lengths binary, words binary, tokens binary, known binary, logs binary"
+    return parts.drop("n").groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(work, kind)
+
+
+def word_pairs(texts: DataFrame, blocks: int) -> DataFrame:
     """Words with the word before them, in a row for each block and part of the texts.
 
-    ``n`` is how often a pair was learnt. If ``listed``, it is how often it occurs, and there are also the documents
-    in ``ids``, and in ``text`` which of them each occurrence is from, pair by pair.
+    ``n`` is how often a pair was learnt and ``times`` how often it occurs. ``text`` tells which of the part's texts
+    each occurrence is from, pair by pair.
     """
 
     def work(row: pa.RecordBatch) -> dict:
         part = _numbers(row)
-        words, context = np.unique(part["tokens"], return_inverse=True)
-        words, size, end = words.astype(np.int64), len(words), np.flatnonzero(words % _MIDDLES == START)
-        word, context = context, np.append(end, context[:-1])
+        words, word = (part[name].astype(np.int64) for name in ("words", "tokens"))
+        size, context = len(words), np.append(np.flatnonzero(words % _MIDDLES == START), word[:-1])
         # A middle restaurant is spread over a quarter of the blocks, so that a context is met in few of them.
         block = ((words // _MIDDLES % max(1, blocks // 4))[word] + (7919 * (words % _MIDDLES))[context]) % blocks
         keys = (block * size + word) * size + context
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys, text = keys[order], np.repeat(np.arange(len(part["lengths"])), part["lengths"])[order]
         starts = _starts(keys)
         pairs, ends = keys[starts], np.append(starts, len(keys))
-        n = np.diff(ends) if listed else np.add.reduceat(part["learnt"].astype(np.int64)[text], starts)
         block, word, context = pairs // size // size, words[pairs // size % size], words[pairs % size]
         edges = _starts(block)
-        columns = {"block": pa.array(block[edges].astype(np.int32))}
-        columns |= {name: _packed(np.split(values, edges[1:])) for name, values in (("word", word), ("context", context), ("n", n))}
-        if listed:
-            found = [np.unique(values, return_inverse=True) for values in np.split(text, ends[edges[1:]])]
-            ids = row.column("ids")[0].values.take(pa.array(np.concatenate([values for values, _ in found])))
-            columns |= {"ids": _lists(ids, [len(values) for values, _ in found]), "text": _packed([places for _, places in found])}
-        return columns
+        found = {"word": word, "context": context, "n": np.add.reduceat(part["learnt"].astype(np.int64)[text], starts), "times": np.diff(ends)}
+        columns = {"block": pa.array(block[edges].astype(np.int32)), "part": pa.array(np.full(len(edges), row.column("part")[0].as_py()))}
+        columns |= {name: _packed(np.split(values, edges[1:])) for name, values in found.items()}
+        return columns | {"text": _packed(np.split(text, ends[edges[1:]]))}
 
-    return _each(texts, "block int, word binary, context binary, n binary" + (", ids array<long>, text binary" if listed else ""), work)
+    kind = "block int, part long, word binary, context binary, n binary, times binary, text binary"
+    return _each(texts.select("part", "learnt", "lengths", "words", "tokens"), kind, work)
 
 
 def take_seats(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -369,19 +408,76 @@ class Known:
     tables: np.ndarray
 
 
+@dataclass
+class Met:
+    """Where the texts met the pairs of one block, part by part.
+
+    A part met ``sizes`` different pairs, each so many ``times``. ``gaps`` lead from one to the next in the
+    block's order, and ``text`` tells which of the part's texts each occurrence is from.
+    """
+
+    parts: np.ndarray
+    sizes: np.ndarray
+    gaps: np.ndarray
+    times: np.ndarray
+    text: np.ndarray
+
+    PACKED = ("sizes", "gaps", "times", "text")
+    KIND = f"parts array<long>, {', '.join(f'{name} binary' for name in PACKED)}"
+
+    @classmethod
+    def read(cls, row: pa.Table) -> Met:
+        return cls(row.column("parts")[0].values.to_numpy(), *(unpack(row.column(name)[0]) for name in cls.PACKED))
+
+    @classmethod
+    def at(cls, rows: pa.Table, place: np.ndarray) -> Met:
+        """From a block's rows of pairs, and the place of each pair in the block's order."""
+        times = [unpack(part) for part in rows.column("times")]
+        sizes = np.array([len(part) for part in times])
+        gaps, firsts = np.diff(place, prepend=place[:1]), np.cumsum(sizes) - sizes
+        gaps[firsts] = place[firsts]
+        return cls(rows.column("part").to_numpy(), sizes, gaps, np.concatenate(times), _all(rows, "text"))
+
+    def row(self) -> dict[str, pa.Array]:
+        return {"parts": _lists(pa.array(self.parts), [len(self.parts)])} | {name: _packed([getattr(self, name)]) for name in self.PACKED}
+
+    def sums(self, values: np.ndarray) -> pa.Table:
+        """A row for each part: ``values`` of the pairs, summed for every text that met any; ``texts`` are gaps again."""
+        texts, sums, pair, place = [], [], 0, 0
+        for size in self.sizes.tolist():
+            times = self.times[pair : pair + size]
+            found = np.repeat(values[np.cumsum(self.gaps[pair : pair + size], dtype=np.int64)], times)
+            total = np.bincount(self.text[place : place + len(found)], found)
+            met = np.flatnonzero(total)
+            texts.append(np.diff(met, prepend=0))
+            sums.append(total[met])
+            pair, place = pair + size, place + len(found)
+        return pa.table({"part": pa.array(self.parts), "texts": _packed(texts), "score": _packed(sums)})
+
+
 def first_seats(rows: pa.Table) -> pa.Table:
-    """A block from all its rows of counts: every word has one table in each restaurant."""
-    (words, word), (contexts, context) = (np.unique(_all(rows, name), return_inverse=True) for name in ("word", "context"))
+    """A block from all its rows of pairs: every word has one table in each restaurant. Its texts are in the same row."""
+    (words, word), (contexts, context) = (_distinct(_all(rows, name)) for name in ("word", "context"))
     keys = word * len(contexts) + context
+    del word, context
     order = np.argsort(keys)
     keys = keys[order]
     starts = _starts(keys)
     pairs, n = keys[starts], np.add.reduceat(_all(rows, "n").astype(np.int64)[order], starts)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(np.append(starts, len(keys))))
+    # A block's rows are large, so what is not needed any more goes at once.
+    del keys, order, starts
+    met = Met.at(rows, place).row()
+    del place
     block = Block(rows.column("block")[0].as_py(), words, contexts, pairs // len(contexts), pairs % len(contexts), n)
     block.seats = (block.below & (n > 0)).astype(np.float32)
     block.customers = np.bincount(block.place, n > 0, len(block.place_word))
     block.shared = np.minimum(block.customers, 1.0)
-    return block.row()
+    table = block.row()
+    for name, column in met.items():
+        table = table.append_column(name, column)
+    return table
 
 
 def add_up(spark: SparkSession, seated: DataFrame, slots: int, before: Totals | None) -> tuple[StoredTable, Totals]:
@@ -425,19 +521,23 @@ def add_up(spark: SparkSession, seated: DataFrame, slots: int, before: Totals |
     return answers, Totals(customers, tables, sums[0], sums[1], int(sums[2]), int(sums[3]))
 
 
-def _with_answers(seated: DataFrame, answers: DataFrame, slots: int, work: Callable[[Block, Known, Known], pa.Table], kind: str) -> DataFrame:
-    """``work`` on every block, given what all blocks know of its words and of its contexts."""
+def _with_answers(seated: DataFrame, answers: DataFrame, slots: int, work: Callable[..., pa.Table], kind: str, met: DataFrame | None = None) -> DataFrame:
+    """``work`` on every block, given what all blocks know of its words and of its contexts, and its row of ``met`` if there is one."""
 
-    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
-        block, known, columns = Block.read(rows), known.sort_by("slot"), []
+    def run(rows: pa.Table, found: pa.Table) -> pa.Table:
+        told = found.column("slot").is_valid()
+        block, known, columns = Block.read(rows), found.filter(told).sort_by("slot"), []
         order, size = _by_slot(np.append(block.words, block.contexts) // _MIDDLES % slots)[1], len(block.words)
         for name in ("n", "taken", "tables"):
             values = _all(known, name)
             columns.append(np.empty_like(values))
             columns[-1][order] = values
-        return work(block, Known(*(values[:size] for values in columns)), Known(*(values[size:] for values in columns)))
+        rest = [found.filter(pc.invert(told))] if more else []
+        return work(block, Known(*(values[:size] for values in columns)), Known(*(values[size:] for values in columns)), *rest)
 
-    answers = answers.select("block", "slot", "n", "taken", "tables")
+    answers, more = answers.select("block", "slot", "n", "taken", "tables"), met is not None
+    if more:
+        answers = answers.unionByName(met, allowMissingColumns=True)
     return seated.drop("middles").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, kind)
 
 
@@ -454,53 +554,67 @@ def seat(seated: DataFrame, answers: DataFrame, slots: int, totals: Totals, swee
 _JUDGED = ("words", "contexts", "word", "context", "own", "likely", "word_n", "root", "context_n", "context_tables")
 
 
-def judge(seated: DataFrame, answers: DataFrame, slots: int, totals: Totals) -> DataFrame:
-    """Blocks with the probabilities of their words at the root and in the middle restaurants, and what their pairs add."""
-    backoff = totals.backoff()
-
-    def work(block: Block, words: Known, contexts: Known) -> pa.Table:
-        root, middle = totals.at_root(words.taken), block.place_middle
-        likely = (block.customers - DISCOUNTS[1] * block.shared) / (STRENGTHS[1] + totals.customers[middle]) + backoff[middle] * root[block.place_word]
-        own = np.where(block.below, block.n - DISCOUNTS[2] * block.seats, 0).astype(np.float32)
-        # The start of a text has no restaurant of its own.
-        inner = block.contexts % _MIDDLES != START
-        found = (block.words, block.contexts, block.word, block.context, own, likely, words.n, root, contexts.n * inner, contexts.tables * inner)
-        return pa.table({"block": pa.array([block.number], pa.int32())} | {name: _packed([values]) for name, values in zip(_JUDGED, found)})
-
-    return _with_answers(seated, answers, slots, work, f"block int, {', '.join(f'{name} binary' for name in _JUDGED)}")
+def judge(block: Block, words: Known, contexts: Known, totals: Totals) -> dict[str, np.ndarray]:
+    """Probabilities of a block's words at the root and in the middle restaurants, and what its pairs add."""
+    root, middle = totals.at_root(words.taken), block.place_middle
+    likely = (block.customers - DISCOUNTS[1] * block.shared) / (STRENGTHS[1] + totals.customers[middle]) + totals.backoff()[middle] * root[block.place_word]
+    own = np.where(block.below, block.n - DISCOUNTS[2] * block.seats, 0).astype(np.float32)
+    # The start of a text has no restaurant of its own.
+    inner = block.contexts % _MIDDLES != START
+    found = (block.words, block.contexts, block.word, block.context, own, likely, words.n, root, contexts.n * inner, contexts.tables * inner)
+    return dict(zip(_JUDGED, found))
 
 
 class Judged:
     """One block with all that the scores of its pairs need."""
 
-    def __init__(self, row: pa.Table | pa.RecordBatch):
-        self.__dict__.update(_numbers(row))
+    def __init__(self, numbers: dict[str, np.ndarray]):
+        self.__dict__.update(numbers)
         self.word, self.words = self.word.astype(np.int64), self.words.astype(np.int64)
         places, self.place = np.unique(self.word * _MIDDLES + (self.contexts % _MIDDLES)[self.context], return_inverse=True)
         self.place_word, self.place_middle = places // _MIDDLES, places % _MIDDLES
 
-    def scores(self, room: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether each pair's word is known, and the log10 probabilities of the word alone and after its context."""
+    def scores(self) -> np.ndarray:
+        """The log10 probability of each pair's word after its context."""
         d, s = DISCOUNTS[2], STRENGTHS[2]
         # A context without customers leaves all to the middle restaurant.
         likely = self.own + (s + d * self.context_tables)[self.context] * self.likely[self.place]
-        score = np.log10(likely / (s + self.context_n.astype(float))[self.context])
-        return (self.word_n > 0)[self.word], np.log10((self.word_n + 1.0) / room)[self.word], score
+        return np.log10(likely / (s + self.context_n.astype(float))[self.context])
+
+    def alone(self, room: float) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pair's word is known, and its log10 probability whatever the context."""
+        return (self.word_n > 0)[self.word], np.log10((self.word_n + 1.0) / room)[self.word]
 
 
 @dataclass
 class PitmanYor:
-    """A trained model: stored tables of word numbers, of blocks of pairs and of the numbered texts; the rest is small.
+    """A trained model: stored tables of word numbers, of blocks of pairs with what all blocks know of their words, and
+    of the texts and the pairs they met; the rest is small.
 
     ``words``, ``contexts`` and ``pairs`` show it row by row, with words as they are spelled.
     """
 
+    spark: SparkSession
     numbers: DataFrame
-    judged: DataFrame
+    seated: DataFrame
+    answers: DataFrame
     texts: DataFrame
+    met: DataFrame
     blocks: int
     totals: Totals
 
+    @cached_property
+    def judged(self) -> DataFrame:
+        """Blocks with all that the scores of their pairs need, stored when first asked for."""
+        totals = self.totals
+
+        def work(block: Block, words: Known, contexts: Known) -> pa.Table:
+            found = judge(block, words, contexts, totals)
+            return pa.table({"block": pa.array([block.number], pa.int32())} | {name: _packed([values]) for name, values in found.items()})
+
+        kind = f"block int, {', '.join(f'{name} binary' for name in _JUDGED)}"
+        return StoredTable(self.spark, _with_answers(self.seated, self.answers, self.blocks, work, kind), "pitman-yor").rows
+
     @property
     def train_tokens(self) -> int:
         return self.totals.tokens
@@ -520,7 +634,7 @@ class PitmanYor:
         def work(row: pa.RecordBatch) -> dict:
             return {"number": pa.array(unpack(row.column("numbers")[0]).astype(np.int64)), "spelled": row.column("words")[0].values}
 
-        spelled = _each(self.numbers.where("part is null").select("words", "numbers"), "number long, spelled binary", work)
+        spelled = _each(self.numbers, "number long, spelled binary", work)
         for name in names:
             rows = rows.withColumnRenamed(name, "number").join(spelled, "number").drop("number").withColumnRenamed("spelled", name)
         return rows
@@ -530,7 +644,7 @@ class PitmanYor:
         """(word, n, root, middles, likely): a word's probability at the root and in the middle restaurants it was in."""
 
         def work(row: pa.RecordBatch) -> dict:
-            block = Judged(row)
+            block = Judged(_numbers(row))
             word = block.place_word
             found = {"word": block.words[word], "n": block.word_n[word].astype(np.int64), "root": block.root[word]}
             return {name: pa.array(values) for name, values in (found | {"middle": block.place_middle.astype(np.int32), "likely": block.likely}).items()}
@@ -558,8 +672,8 @@ class PitmanYor:
         room = self.room
 
         def work(row: pa.RecordBatch) -> dict:
-            block = Judged(row)
-            found = block.words[block.word], block.contexts.astype(np.int64)[block.context], *block.scores(room)
+            block = Judged(_numbers(row))
+            found = block.words[block.word], block.contexts.astype(np.int64)[block.context], *block.alone(room), block.scores()
             return dict(zip(("word", "context", "known", "base", "score"), map(pa.array, found)))
 
         return self._spelled(_each(self.judged, "word long, context long, known boolean, base double, score double", work), "word", "context")
@@ -578,25 +692,30 @@ class PitmanYor:
         joined = new.join(self.words, "word", "left").join(self.contexts, "context", "left")
         return met.unionByName(joined.select(*new.columns, F.col("n").isNotNull().alias("known"), base.alias("base"), score.alias("score")))
 
+    def block_sums(self) -> DataFrame:
+        """What each block adds to the scores of the texts, in a row for each part of them however many texts it has."""
+        totals = self.totals
+
+        def add(block: Block, words: Known, contexts: Known, met: pa.Table) -> pa.Table:
+            return Met.read(met).sums(Judged(judge(block, words, contexts, totals)).scores())
+
+        return _with_answers(self.seated, self.answers, self.blocks, add, "part long, texts binary, score binary", self.met)
+
     def text_scores(self) -> DataFrame:
         """The columns of ``score`` for every text that training knew of, learnt or expected."""
-        room, names = self.room, ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+        room = self.room
 
-        def add(rows: pa.Table, judged: pa.Table) -> pa.Table:
-            """Sums for each document over the pairs of one block."""
-            block = Judged(judged)
-            size = len(block.contexts)
-            word, context = np.searchsorted(block.words, _all(rows, "word")), np.searchsorted(block.contexts, _all(rows, "context"))
-            pair = np.repeat(np.searchsorted(block.word * size + block.context, word * size + context), _all(rows, "n"))
-            lists = rows.column("ids").combine_chunks()
-            lengths = lists.value_lengths().to_numpy()
-            texts = np.concatenate([unpack(part) + start for part, start in zip(rows.column("text"), np.cumsum(lengths) - lengths)])
-            known, base, score = (np.bincount(texts, values[pair], lengths.sum()) for values in block.scores(room))
-            found = np.bincount(texts, minlength=lengths.sum()), known.astype(np.int64), base, score
-            return pa.table([lists.flatten(), *map(pa.array, found)], names)
+        def finish(part: pa.Table, sums: pa.Table) -> pa.Table:
+            """The texts of one part, with their sums over all blocks."""
+            lengths, known, logs = (unpack(part.column(name)[0]) for name in ("lengths", "known", "logs"))
+            score = np.zeros(len(lengths))
+            for texts, found in zip(sums.column("texts"), sums.column("score")):
+                score[np.cumsum(unpack(texts), dtype=np.int64)] += unpack(found)
+            found = lengths.astype(np.int64), known.astype(np.int64), logs - lengths * np.log10(room), score
+            return pa.table([part.column("ids")[0].values, *map(pa.array, found)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-        pairs = word_pairs(self.texts, self.blocks, listed=True).groupBy("block").cogroup(self.judged.groupBy("block"))
-        return _by_document(pairs.applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
+        scored = self.texts.groupBy("part").cogroup(self.block_sums().groupBy("part"))
+        return _by_document(scored.applyInArrow(finish, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
 
 
 def _by_document(scored: DataFrame) -> DataFrame:
@@ -615,10 +734,18 @@ def train(spark: SparkSession, docs: DataFrame, expected: DataFrame | None = Non
         texts = texts.union(expected.select("doc_id", "text", F.lit(False)))
     blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK
     parts = StoredTable(spark, split_texts(texts), "pitman-yor")
-    numbers = StoredTable(spark, number_words(parts.rows, blocks), "pitman-yor").rows
-    texts = StoredTable(spark, numbered_texts(parts.rows, numbers, blocks), "pitman-yor").rows
+    numbers = StoredTable(spark, number_words(parts.rows, blocks), "pitman-yor")
+    numbered = StoredTable(spark, numbered_texts(parts.rows, numbers.rows, blocks), "pitman-yor")
     parts.drop()
-    seated = StoredTable(spark, word_pairs(texts, blocks).groupBy("block").applyInArrow(first_seats, Block.KIND), "pitman-yor")
+    # Of the larger tables, only what is still needed is kept.
+    spelled = StoredTable(spark, numbers.rows.where("part is null").select("words", "numbers"), "pitman-yor").rows
+    numbers.drop()
+    kind = f"{Block.KIND}, {Met.KIND}"
+    seated = StoredTable(spark, word_pairs(numbered.rows, blocks).groupBy("block").applyInArrow(first_seats, kind), "pitman-yor")
+    texts = StoredTable(spark, numbered.rows.select("part", "ids", "lengths", "known", "logs"), "pitman-yor").rows
+    numbered.drop()
+    met = StoredTable(spark, seated.rows.select("block", "parts", *Met.PACKED), "pitman-yor").rows
+    seated.rows = seated.rows.drop("parts", *Met.PACKED)
     answers, totals = add_up(spark, seated.rows, blocks, None)
     for sweep in range(SWEEPS):
         last = seated, answers
@@ -626,10 +753,7 @@ def train(spark: SparkSession, docs: DataFrame, expected: DataFrame | None = Non
         for table in last:
             table.drop()
         answers, totals = add_up(spark, seated.rows, blocks, totals)
-    judged = StoredTable(spark, judge(seated.rows, answers.rows, blocks, totals), "pitman-yor").rows
-    seated.drop()
-    answers.drop()
-    return PitmanYor(numbers, judged, texts, blocks, totals)
+    return PitmanYor(spark, spelled, seated.rows, answers.rows, texts, met, blocks, totals)
 
 
 def score(spark: SparkSession, docs: DataFrame, model: PitmanYor, all_expected: bool = False) -> DataFrame:

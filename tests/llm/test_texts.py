@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 from corpus_pipeline import keep_known_languages
 from quakelake.llm import language_id, pitman_yor, toxicity
@@ -125,6 +126,29 @@ def test_a_model_takes_less_room_than_two_copies_of_its_texts(spark):
     assert 0 < stored < 2 * sum(map(len, texts))
 
 
+def test_scores_return_from_many_blocks_in_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "_BLOCK", 20_000)
+    rng = random.Random(7)
+    vocabulary = [words(rng, 1, size=5) + str(k) for k in range(500)]
+    texts = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(600)] + [None, ""]
+    docs = documents(spark, texts).coalesce(1)
+    model = pitman_yor.train(spark, docs)
+    assert model.blocks > 9
+    # A row for each block and part, not for each text in it.
+    assert model.block_sums().count() <= model.blocks * model.texts.count() < len(texts) / 9
+    quick, slow = ({r["doc_id"]: tuple(r)[1:] for r in pitman_yor.score(spark, docs, model, known).collect()} for known in (True, False))
+    assert quick.keys() == slow.keys() == set(range(len(texts)))
+    assert all(math.isclose(a, b, abs_tol=1e-9) for key in quick for a, b in zip(quick[key], slow[key]))
+
+
+def test_texts_are_split_as_bytes_are():
+    # Made up for the test: controls, wide spaces and letters that only some rules count as space or as upper case.
+    rng = random.Random(8)
+    texts = [None, "", " \n", "One", *("".join(rng.choices(" \t\n\x0b\x0c\r\x1c\x00\x85\xa0aBÉ", k=rng.randrange(15))) for _ in range(2000))]
+    found = pitman_yor.split_words(pa.array(texts)).to_pylist()
+    assert [[w.encode() for w in ws] for ws in found] == [pitman_yor.tokens(t)[:-1] for t in texts]
+
+
 def test_context_counts_are_whole_however_the_table_is_split(spark):
     # "often" has its share of the corpus from one text; in the others it is rare.
     texts = ["often x " * 60] + [f"often {'y ' * 400}"] * 7
